@@ -58,3 +58,45 @@ def source_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def talker_peer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return graph.peer_components(_flows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements computing the same answers over the same tables.
+
+_IP_NUMBER = """(TRY_CAST(split_part({c}, '.', 1) AS BIGINT) * 16777216 + TRY_CAST(split_part({c}, '.', 2) AS BIGINT) * 65536
+ + TRY_CAST(split_part({c}, '.', 3) AS BIGINT) * 256 + TRY_CAST(split_part({c}, '.', 4) AS BIGINT))"""
+
+REGION_TRAFFIC_SQL = f"""
+SELECT g.region, count(*) AS flows, CAST(sum(f.bytes) AS BIGINT) AS total_bytes, count(DISTINCT f.src_ip) AS sources
+FROM network_metrics f LEFT JOIN geo_ranges g ON {_IP_NUMBER.format(c='f.src_ip')} BETWEEN g.ip_from AND g.ip_to
+GROUP BY g.region
+"""
+
+TOP_FIVE_PER_PLACE_SQL = f"""
+WITH m AS (SELECT src_ip, CAST(sum(total_bytes) AS BIGINT) AS total_bytes FROM talker_rollup GROUP BY src_ip),
+j AS (SELECT g.region, g.country, m.src_ip, m.total_bytes FROM m
+      JOIN geo_ranges g ON {_IP_NUMBER.format(c='m.src_ip')} BETWEEN g.ip_from AND g.ip_to),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY region, country ORDER BY total_bytes DESC, src_ip) AS INTEGER) AS rank FROM j)
+SELECT region, country, rank, src_ip, total_bytes FROM r WHERE rank <= 5
+"""
+
+HOURLY_LOOKBACK_SPIKES_SQL = """
+WITH m AS (SELECT minute, CAST(sum(total_bytes) AS BIGINT) AS total_bytes FROM minute_rollup GROUP BY minute),
+w AS (
+  SELECT minute, total_bytes,
+    count(total_bytes) OVER lb AS n, avg(total_bytes) OVER lb AS baseline_mean, stddev_samp(total_bytes) OVER lb AS baseline_stddev
+  FROM m WINDOW lb AS (ORDER BY minute RANGE BETWEEN INTERVAL 60 MINUTES PRECEDING AND INTERVAL 1 SECOND PRECEDING))
+SELECT minute, total_bytes, baseline_mean, baseline_stddev, (total_bytes - baseline_mean) / baseline_stddev AS zscore
+FROM w WHERE n >= 2 AND baseline_stddev > 0 AND (total_bytes - baseline_mean) / baseline_stddev >= 3
+"""
+
+SMOOTHED_BYTES_SQL = """
+WITH RECURSIVE m AS (
+  SELECT minute, CAST(sum(total_bytes) AS BIGINT) AS total_bytes, row_number() OVER (ORDER BY minute) AS i
+  FROM minute_rollup GROUP BY minute),
+e AS (
+  SELECT i, minute, total_bytes, CAST(total_bytes AS DOUBLE) AS ewma_bytes FROM m WHERE i = 1
+  UNION ALL
+  SELECT m.i, m.minute, m.total_bytes, 0.1 * m.total_bytes + 0.9 * e.ewma_bytes FROM m JOIN e ON m.i = e.i + 1)
+SELECT minute, total_bytes, ewma_bytes FROM e ORDER BY minute
+"""

@@ -95,3 +95,49 @@ def collect_service_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_jobs.collect_service_logs(spark, read_table(spark, tables_dir, "service_logs"), root, REPORT_AS_OF, 168)
 
 
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements computing the same answers over the same tables.
+
+PER_BATCH_TALKER_DELTAS_SQL = """
+SELECT batch_id, src_ip, CAST(sum(bytes) AS BIGINT) AS total_bytes, CAST(sum(packets) AS BIGINT) AS total_packets,
+       max(ts) AS last_seen
+FROM network_metrics GROUP BY batch_id, src_ip
+"""
+
+FIRST_OF_MARCH_FLOWS_SQL = """
+SELECT * FROM network_metrics
+WHERE ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-02 00:00:00+00'
+"""
+
+RETAINED_FLOWS_SQL = """
+SELECT * FROM network_metrics
+WHERE NOT (date_trunc('second', ts) + INTERVAL 180 DAY <= TIMESTAMPTZ '2026-04-10 00:00:00+00')
+"""
+
+TRUNCATED_FLOWS_SQL = "SELECT 'flows' AS table_name, CAST(0 AS BIGINT) AS row_count"
+
+COMPACTED_TALKERS_SQL = """
+SELECT src_ip, CAST(sum(total_bytes) AS BIGINT) AS total_bytes, CAST(sum(total_packets) AS BIGINT) AS total_packets,
+       max(last_seen) AS last_seen, (SELECT max(batch_id) FROM talker_rollup) AS covered_through
+FROM talker_rollup GROUP BY src_ip
+"""
+
+COMPACTED_MINUTES_SQL = """
+SELECT minute, CAST(sum(total_bytes) AS BIGINT) AS total_bytes, CAST(sum(total_packets) AS BIGINT) AS total_packets,
+       (SELECT max(batch_id) FROM minute_rollup) AS covered_through
+FROM minute_rollup GROUP BY minute
+"""
+
+REBUILT_TALKERS_SQL = """
+SELECT src_ip, CAST(sum(bytes) AS BIGINT) AS total_bytes, CAST(sum(packets) AS BIGINT) AS total_packets, max(ts) AS last_seen
+FROM network_metrics GROUP BY src_ip
+"""
+
+COLLECTED_LOGS_SQL = """
+SELECT ts,
+       nullif(CASE WHEN starts_with(container_name, '/') THEN substr(container_name, 2) ELSE container_name END, '') AS container,
+       nullif(log_stream, '') AS stream, line
+FROM service_logs WHERE ts >= TIMESTAMPTZ '2026-04-03 00:00:00+00'
+"""
