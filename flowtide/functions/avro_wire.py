@@ -84,12 +84,35 @@ def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray, keep: np.nd
     )
 
 
+def _utf8_ok(data: np.ndarray, start: np.ndarray, length: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    """Rows whose string bytes are valid UTF-8 (rows not kept count as valid).
+
+    One array-level cast checks the whole batch; only a batch holding some
+    invalid text falls back to checking its rows one by one.
+    """
+    arr = _gather(data, start, length, keep)
+    try:
+        arr.cast(pa.large_string())
+        return np.ones(len(keep), dtype=bool)
+    except (pa.ArrowInvalid, UnicodeDecodeError):
+        pass
+    good = np.ones(len(keep), dtype=bool)
+    for i, raw in enumerate(arr.to_pylist()):
+        if raw is not None:
+            try:
+                raw.decode("utf-8")
+            except UnicodeDecodeError:
+                good[i] = False
+    return good
+
+
 def decode_batch(values: pa.Array) -> dict[str, pa.Array]:
     """Decode a batch of message values into schema_id, the eight fields and ``undecodable``.
 
-    String fields come back as binary; the caller checks UTF-8 with a native
-    expression.  A value is framed when it has at least 5 bytes and starts
-    with byte 0: bytes 2-5 are the big-endian unsigned schema id.
+    A value is framed when it has at least 5 bytes and starts with byte 0:
+    bytes 2-5 are the big-endian unsigned schema id.  Invalid UTF-8 in any
+    string makes the message undecodable, and all eight fields of an
+    undecodable message are null.
     """
     values = values.cast(pa.large_binary())
     n = len(values)
@@ -125,7 +148,10 @@ def decode_batch(values: pa.Array) -> dict[str, pa.Array]:
             numbers[name] = (value, kind)
     for name in STRING_FIELDS:
         s, length = spans[name]
-        out[name] = _gather(data, s, length, ok)
+        ok &= _utf8_ok(data, s, length, ok)
+    for name in STRING_FIELDS:
+        s, length = spans[name]
+        out[name] = _gather(data, s, length, ok).cast(pa.large_string())
     for name, (value, kind) in numbers.items():
         arr_type = pa.int32() if kind == "int" else pa.int64()
         out[name] = pa.array(value.astype(np.int32 if kind == "int" else np.int64), type=arr_type, mask=~ok)
@@ -160,7 +186,8 @@ def varint_hex(value: Column) -> Column:
     parts = []
     for k in range(10):
         group = F.shiftrightunsigned(zig, 7 * k).bitwiseAND(0x7F)
-        more = F.shiftrightunsigned(zig, 7 * (k + 1)) != 0
+        # Shifts are taken mod 64, so the tenth byte never has a successor.
+        more = (F.shiftrightunsigned(zig, 7 * (k + 1)) != 0) if k < 9 else F.lit(False)
         byte = group.bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         present = F.lit(k == 0) | (F.shiftrightunsigned(zig, 7 * k) != 0)
         parts.append(F.when(present, _hex_byte(byte)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from flowtide.functions import avro_wire
 from flowtide.functions.ipv4 import is_ipv4
@@ -18,7 +18,7 @@ from flowtide.functions.timestamps import iso_utc_text, parse_event_time
 
 REASONS = ["undecodable", "missing_field", "bad_ts", "bad_ip", "bad_port", "bad_counter"]
 
-_DECODED_TYPES = {"string": BinaryType(), "int": IntegerType(), "long": LongType()}
+_DECODED_TYPES = {"string": StringType(), "int": IntegerType(), "long": LongType()}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -38,20 +38,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     out_schema = StructType(keep + decoded_fields)
     decode = avro_wire.decode_batches
     raw = messages.mapInArrow(lambda it: decode(it, passthrough), out_schema)
-
-    utf8_ok = F.lit(True)
-    for name in avro_wire.STRING_FIELDS:
-        utf8_ok = utf8_ok & F.is_valid_utf8(F.col(name))
-    bad = F.col("undecodable") | ~F.coalesce(utf8_ok, F.lit(False))
-    fields = []
-    for name, kind in avro_wire.BODY_FIELDS:
-        value = F.col(name).cast("string") if kind == "string" else F.col(name)
-        fields.append(F.when(~bad, value).alias(name))
     return raw.select(
         *passthrough,
         "schema_id",
-        *fields,
-        F.when(bad, F.lit("undecodable")).alias("error"),
+        *[name for name, _ in avro_wire.BODY_FIELDS],
+        F.when(F.col("undecodable"), F.lit("undecodable")).alias("error"),
     )
 
 
@@ -61,29 +52,36 @@ def _integer_text(value: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
 
 
-def reject_reason(df: DataFrame) -> Column:
-    """First failing reason of a decoded record, or null when it becomes a flow.
+def _typed(df: DataFrame) -> DataFrame:
+    """Add the parsed values each check needs, computed once per record."""
+    return df.select(
+        "*",
+        parse_event_time(F.col("ts_text")).alias("_ts"),
+        _integer_text(F.col("src_port")).alias("_sp"),
+        _integer_text(F.col("dst_port")).alias("_dp"),
+        _integer_text(F.col("bytes")).alias("_b"),
+        _integer_text(F.col("packets")).alias("_p"),
+    )
+
+
+def reject_reason() -> Column:
+    """First failing reason of a typed record (see ``_typed``), or null when it becomes a flow.
 
     Order: undecodable, missing_field, bad_ts, bad_ip, bad_port, bad_counter.
-    Expects ``error``, ``ts_text``, the address, port, protocol and counter
-    columns (ports and counters may be numbers or text).
+    Ports and counters may arrive as numbers or as text.
     """
     missing = F.lit(False)
     for name in ["ts_text", "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "bytes", "packets"]:
         missing = missing | F.col(name).isNull()
-    ports = [_integer_text(F.col(c)) for c in ("src_port", "dst_port")]
-    port_bad = F.lit(False)
-    for p in ports:
-        port_bad = port_bad | F.coalesce(~p.between(0, 65535), F.lit(True))
-    counter_bad = F.lit(False)
-    for c in ("bytes", "packets"):
-        n = _integer_text(F.col(c))
-        counter_bad = counter_bad | F.coalesce(n < 0, F.lit(True))
+    port_bad = F.coalesce(~F.col("_sp").between(0, 65535), F.lit(True)) | F.coalesce(
+        ~F.col("_dp").between(0, 65535), F.lit(True)
+    )
+    counter_bad = F.coalesce(F.col("_b") < 0, F.lit(True)) | F.coalesce(F.col("_p") < 0, F.lit(True))
     ip_bad = ~F.coalesce(is_ipv4(F.col("src_ip")) & is_ipv4(F.col("dst_ip")), F.lit(False))
     return (
         F.when(F.col("error").isNotNull(), "undecodable")
         .when(missing, "missing_field")
-        .when(parse_event_time(F.col("ts_text")).isNull(), "bad_ts")
+        .when(F.col("_ts").isNull(), "bad_ts")
         .when(ip_bad, "bad_ip")
         .when(port_bad, "bad_port")
         .when(counter_bad, "bad_counter")
@@ -91,8 +89,8 @@ def reject_reason(df: DataFrame) -> Column:
 
 
 def classify(decoded: DataFrame) -> DataFrame:
-    """Add ``reason`` (null for an acceptable record) to decoded records."""
-    return decoded.withColumn("reason", reject_reason(decoded))
+    """Add ``reason`` (null for an acceptable record) and the typed values to decoded records."""
+    return _typed(decoded).withColumn("reason", reject_reason())
 
 
 def accepted(classified: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -103,14 +101,14 @@ def accepted(classified: DataFrame, keep: list[str] = ()) -> DataFrame:
     """
     return classified.filter(F.col("reason").isNull()).select(
         *keep,
-        parse_event_time(F.col("ts_text")).alias("ts"),
+        F.col("_ts").alias("ts"),
         "src_ip",
         "dst_ip",
-        _integer_text(F.col("src_port")).cast("int").alias("src_port"),
-        _integer_text(F.col("dst_port")).cast("int").alias("dst_port"),
+        F.col("_sp").cast("int").alias("src_port"),
+        F.col("_dp").cast("int").alias("dst_port"),
         F.col("protocol").cast("string").alias("protocol"),
-        _integer_text(F.col("bytes")).alias("bytes"),
-        _integer_text(F.col("packets")).alias("packets"),
+        F.col("_b").alias("bytes"),
+        F.col("_p").alias("packets"),
     )
 
 

@@ -93,6 +93,56 @@ def load_raw_flows(spark: SparkSession, flows: DataFrame, store_root: str) -> Fl
     return store
 
 
+# Backfilled days get batch ids in their own range: this base plus the day
+# number since 1970-01-01, so a day always maps to the same batch id.
+BACKFILL_BATCH_BASE = 1_000_000_000_000
+
+
+def backfill_batch_id(day) -> int:
+    if isinstance(day, str):
+        day = dt.date.fromisoformat(day)
+    return BACKFILL_BATCH_BASE + (day - dt.date(1970, 1, 1)).days
+
+
+def backfill_from_archive(spark: SparkSession, archive_root: str, days, store_root: str, at=None) -> DataFrame:
+    """Re-ingest archived message folders (``day=<UTC date>/``) for the chosen days.
+
+    Each day becomes one batch with a fixed id (see ``backfill_batch_id``),
+    all days in one job.  Running the backfill again for a day replaces
+    that day's raw rows, rejects and rollup deltas instead of adding to
+    them.  Returns per day: batch id, accepted and rejected messages and
+    accepted bytes, as the store now holds them.
+    """
+    wanted = sorted({dt.date.fromisoformat(d) if isinstance(d, str) else d for d in days})
+    if not wanted:
+        raise ValueError("choose at least one day")
+    store = FlowStore(spark, store_root)
+    archive = spark.read.schema(_archive_schema()).parquet(archive_root)
+    chosen = archive.filter(F.col("day").isin([d.isoformat() for d in wanted]))
+    batch = F.lit(BACKFILL_BATCH_BASE) + F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    stamped = classify(decode_messages(chosen)).withColumn("ingested_at", F.lit(_millis(at)))
+    store.ingest(stamped, batch, ["topic", "partition", "offset"])
+    ids = [backfill_batch_id(d) for d in wanted]
+    flows = store.flows().filter(F.col("batch_id").isin(ids)).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("accepted"), F.sum("bytes").cast("bigint").alias("total_bytes")
+    )
+    rejects = store.rejects().filter(F.col("batch_id").isin(ids)).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
+    days_df = spark.createDataFrame([(d, backfill_batch_id(d)) for d in wanted], "day date, batch_id long")
+    return days_df.join(flows, "batch_id", "left").join(rejects, "batch_id", "left").select(
+        "day",
+        "batch_id",
+        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+        F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"),
+    )
+
+
+def _archive_schema():
+    from pyspark.sql.types import DateType, StructField, StructType
+
+    return StructType(list(schemas.MESSAGE.fields) + [StructField("day", DateType())])
+
+
 def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 180) -> DataFrame:
     """Retention: remove raw rows whose ts cut to seconds plus ``days`` is at or before as_of.
 

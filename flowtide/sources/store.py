@@ -153,8 +153,10 @@ class FlowStore:
         return max(found) if found else None
 
     # ------------------------------------------------------------ rejects and rollups
-    def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
-        self._write_partitions(rejects.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), "rejects", ["batch_id"])
+    def write_rejects(self, rejects: DataFrame, batch_id: int | None = None) -> None:
+        if batch_id is not None:
+            rejects = rejects.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        self._write_partitions(rejects, "rejects", ["batch_id"])
 
     def rejects(self) -> DataFrame:
         return self.spark.read.option("basePath", self.path("rejects")).parquet(self.path("rejects"))
@@ -211,20 +213,24 @@ class FlowStore:
         return True
 
     # ------------------------------------------------------------ batch ingest
-    def ingest(self, classified: DataFrame, batch_id: int, reject_cols: list[str]) -> None:
-        """Write one classified batch: rejects, raw rows and both rollup deltas.
+    def ingest(self, classified: DataFrame, batch_id, reject_cols: list[str]) -> None:
+        """Write classified records: rejects, raw rows and both rollup deltas.
 
         ``classified`` holds decoded records with ``reason`` and
-        ``ingested_at``.  It is persisted once, since four outputs read it.
+        ``ingested_at``.  ``batch_id`` is one id for the whole batch, or a
+        Column giving each record's batch (several batches in one job).  The
+        input is persisted once, since four outputs read it.
         """
         from flowtide.operators.messages import accepted
 
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        if isinstance(batch_id, int):
+            batch_id = F.lit(batch_id)
+        classified = classified.withColumn("batch_id", batch_id.cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.write_rejects(classified.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason"), batch_id)
-            good = accepted(classified, ["ingested_at"])
-            self.append_flows(good, batch_id)
-            self.write_rollup_deltas(good, batch_id)
+            self.write_rejects(classified.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason", "batch_id"))
+            good = accepted(classified, ["ingested_at", "batch_id"])
+            self.append_flows(good)
+            self.write_rollup_deltas(good)
         finally:
             classified.unpersist()
 
