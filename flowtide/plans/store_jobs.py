@@ -11,13 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowtide import schemas
 from flowtide.operators.messages import classify, decode_messages, parse_agent_lines
 from flowtide.operators.rollups import merge_minute_partials, merge_talker_partials, minute_partials, talker_partials
 from flowtide.operators.traffic import as_of_seconds
 from flowtide.session import use_utc
-from flowtide.sources.store import FlowStore
+from flowtide.sources.store import SORT_KEY, FlowStore
 
 STORED_COLS = [f.name for f in schemas.STORED_FLOW.fields]
 
@@ -159,7 +160,7 @@ def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 1
     drop_before = keep_from.date().isoformat()
     if old_drop and old_drop > drop_before:
         drop_before = old_drop
-    boundary = {d: info for d, info in (state.get("boundary") or {}).items() if d >= drop_before}
+    boundary = {d: info for d, info in (state.get("rewritten") or {}).items() if d >= drop_before}
     if keep_from.time() != dt.time(0) and keep_from.date().isoformat() >= drop_before:
         day = keep_from.date().isoformat()
         current = store.flows().filter(F.to_date("ts") == F.lit(day).cast("date"))
@@ -172,17 +173,60 @@ def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 1
             store.path(f"flows_rewrites/day={day}/gen={gen}")
         )
         boundary[day] = {"batch_through": -1 if through is None else int(through), "gen": gen}
-    state.update({"drop_days_before": drop_before, "boundary": boundary})
+    state.update({"drop_days_before": drop_before, "rewritten": boundary})
     store._save_state(state)
     return store.flows()
 
 
+def compact_flow_days(spark: SparkSession, store_root: str, days=None, min_batches: int = 2) -> DataFrame:
+    """Merge each chosen UTC day's per-batch raw files into one new generation.
+
+    Continuous ingest leaves one file per day per batch.  This job rewrites
+    the current rows of every day holding at least ``min_batches`` batch
+    folders (or of the given ``days``) in one job, sorted by the table key,
+    and records the new generation in the store state; readers then skip
+    the day's older batch folders by partition filters.  Rows and rollups
+    are unchanged.  Returns the raw table.
+    """
+    store = FlowStore(spark, store_root)
+    state = store._state()
+    raw = store._read("flows", StructType(), [("day", "date"), ("batch_id", "long")])
+    per_day = raw.groupBy("day").agg(F.max("batch_id").alias("through"), F.countDistinct("batch_id").alias("batches"))
+    if days is not None:
+        per_day = per_day.filter(F.col("day").isin([str(d) for d in days]))
+    else:
+        per_day = per_day.filter(F.col("batches") >= min_batches)
+    if state.get("drop_days_before"):
+        per_day = per_day.filter(F.col("day") >= F.lit(state["drop_days_before"]).cast("date"))
+    if state.get("truncated_through") is not None:
+        per_day = per_day.filter(F.col("through") > int(state["truncated_through"]))
+    chosen = {r["day"].isoformat(): int(r["through"]) for r in per_day.collect()}
+    if chosen:
+        gen = int(state.get("version", 0)) + 1
+        current = store.flows().withColumn("day", F.to_date("ts")).filter(F.col("day").isin(list(chosen)))
+        (
+            current.withColumn("gen", F.lit(gen).cast("long"))
+            .repartitionByRange("day", "ts")
+            .sortWithinPartitions("day", *SORT_KEY)
+            .write.mode("append")
+            .option("compression", "zstd")
+            .partitionBy("day", "gen")
+            .parquet(store.path("flows_rewrites"))
+        )
+        rewritten = dict(state.get("rewritten") or {})
+        for day, through in chosen.items():
+            rewritten[day] = {"batch_through": through, "gen": gen}
+        state["rewritten"] = rewritten
+        store._save_state(state)
+    return store.flows()
+
+
 def truncate_flows(spark: SparkSession, store_root: str) -> DataFrame:
     """Empty the raw table only; rollups keep their totals.  One row: table name and row count."""
     store = FlowStore(spark, store_root)
     state = store._state()
     top = store.max_batch_id()
-    state.update({"truncated_through": -1 if top is None else int(top), "boundary": {}})
+    state.update({"truncated_through": -1 if top is None else int(top), "rewritten": {}})
     store._save_state(state)
     return store.flows().agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("flows").alias("table_name"), "row_count"

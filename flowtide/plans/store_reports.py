@@ -54,6 +54,11 @@ def expire_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_jobs.expire_flows(spark, store.root, REPORT_AS_OF, 180)
 
 
+def compact_flow_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _loaded_store(spark, tables_dir, "compact-days")
+    return store_jobs.compact_flow_days(spark, store.root)
+
+
 def truncate_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _loaded_store(spark, tables_dir, "truncate")
     return store_jobs.truncate_flows(spark, store.root)
@@ -116,6 +121,8 @@ SELECT * FROM network_metrics
 WHERE NOT (date_trunc('second', ts) + INTERVAL 180 DAY <= TIMESTAMPTZ '2026-04-10 00:00:00+00')
 """
 
+ALL_RAW_FLOWS_SQL = "SELECT * FROM network_metrics"
+
 TRUNCATED_FLOWS_SQL = "SELECT 'flows' AS table_name, CAST(0 AS BIGINT) AS row_count"
 
 COMPACTED_TALKERS_SQL = """

@@ -3,7 +3,7 @@
 Layout under the store root::
 
     flows/day=<UTC date>/batch_id=<n>/        raw rows, sorted by ts within files
-    flows_rewrites/day=<d>/gen=<g>/           boundary days rewritten by expiry
+    flows_rewrites/day=<d>/gen=<g>/           days rewritten by expiry or day compaction
     rejects/batch_id=<n>/                     quarantined messages or lines
     talker_deltas/batch_id=<n>/               per-source partial sums of one batch
     minute_deltas/batch_id=<n>/               per-minute partial sums of one batch
@@ -83,7 +83,7 @@ class FlowStore:
         state_df = self._read("_state", StructType().add("state", "string"), [("version", "long")])
         latest = state_df.orderBy(F.desc("version")).limit(1).collect()
         if not latest:
-            return {"version": 0, "drop_days_before": None, "boundary": {}, "truncated_through": None}
+            return {"version": 0, "drop_days_before": None, "rewritten": {}, "truncated_through": None}
         state = json.loads(latest[0]["state"])
         state["version"] = latest[0]["version"]
         return state
@@ -127,7 +127,7 @@ class FlowStore:
         keep_rw = F.lit(False)
         if state.get("drop_days_before"):
             keep_raw = keep_raw & (F.col("day") >= _day_literal(state["drop_days_before"]))
-        for day, info in (state.get("boundary") or {}).items():
+        for day, info in (state.get("rewritten") or {}).items():
             keep_raw = keep_raw & ~((F.col("day") == _day_literal(day)) & (F.col("batch_id") <= int(info["batch_through"])))
             keep_rw = keep_rw | ((F.col("day") == _day_literal(day)) & (F.col("gen") == int(info["gen"])))
         if state.get("truncated_through") is not None:

@@ -52,6 +52,7 @@ STORE_PAIRS = [
     (st.scan_flows_range, st.FIRST_OF_MARCH_FLOWS_SQL),
     (st.expire_flows, st.RETAINED_FLOWS_SQL),
     (st.truncate_flows, st.TRUNCATED_FLOWS_SQL),
+    (st.compact_flow_days, st.ALL_RAW_FLOWS_SQL),
     (st.compact_talker_rollup, st.COMPACTED_TALKERS_SQL),
     (st.compact_minute_rollup, st.COMPACTED_MINUTES_SQL),
     (st.rebuild_rollups_from_flows, st.REBUILT_TALKERS_SQL),

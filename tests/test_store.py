@@ -49,7 +49,7 @@ def test_expiry_rewrites_the_boundary_day(spark, scratch):
     kept = store_jobs.expire_flows(spark, scratch, as_of + dt.timedelta(seconds=1), 180)
     assert kept.count() == 6
     state = store._state()
-    assert state["drop_days_before"] == "2025-10-01" and "2025-10-01" in state["boundary"]
+    assert state["drop_days_before"] == "2025-10-01" and "2025-10-01" in state["rewritten"]
 
 
 def test_truncate_keeps_schema_and_rollups(spark, scratch):
@@ -120,3 +120,19 @@ def test_ingesting_a_batch_twice_changes_nothing(spark, scratch):
     assert _rows(traffic.top_talkers(store.talker_rollup(), 10).drop("last_seen")) == [
         ("10.0.0.1", 1600, 16), ("10.0.0.10", 1400, 2), ("10.0.0.2", 1400, 14), ("10.0.0.3", 64, 1)
     ]
+
+
+def test_day_compaction_keeps_rows_and_composes_with_expiry(spark, scratch):
+    store, flows = _loaded(spark, scratch)
+    more = flows.withColumn("batch_id", F.lit(10))
+    store.append_flows(more)
+    before = _rows(store.flows())
+    after = store_jobs.compact_flow_days(spark, scratch)
+    assert _rows(after) == before
+    assert set(store._state()["rewritten"]) == {"2026-04-10", "2025-10-01"}
+    assert _rows(store_jobs.compact_flow_days(spark, scratch)) == before
+    kept = store_jobs.expire_flows(spark, scratch, dt.datetime(2026, 4, 10, 10, 5, 30, tzinfo=UTC), 180)
+    assert kept.count() == 12
+    store.append_flows(flows.withColumn("batch_id", F.lit(11)))
+    # The new batch's row for an already expired day stays out of the table.
+    assert store.flows().count() == 18
