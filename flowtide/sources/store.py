@@ -36,6 +36,8 @@ from flowtide.operators.rollups import merge_minute_partials, merge_talker_parti
 from flowtide.session import use_utc
 
 SORT_KEY = ["ts", "src_ip", "dst_ip", "dst_port", "protocol"]
+# Ranged reads list the day folders of ranges up to this many days by name.
+MAX_LISTED_DAYS = 400
 TALKER_DELTA_COLS = ["src_ip", "total_bytes", "total_packets", "last_seen"]
 MINUTE_DELTA_COLS = ["minute", "total_bytes", "total_packets"]
 
@@ -56,16 +58,23 @@ class FlowStore:
         return f"{self.root}/{name}"
 
     # ------------------------------------------------------------ helpers
-    def _read(self, name: str, schema, partitions: list[tuple[str, str]]) -> DataFrame:
-        """Read a partitioned folder with a fixed schema; a missing folder reads as empty."""
+    def _read(self, name: str, schema, partitions: list[tuple[str, str]], days: list | None = None) -> DataFrame:
+        """Read a partitioned folder with a fixed schema; a missing folder reads as empty.
+
+        With ``days`` only the ``day=<d>`` folders of those days are listed,
+        so a ranged read never lists the rest of the table.
+        """
         full = StructType(list(schema.fields))
         for col, typ in partitions:
             if col not in full.fieldNames():
                 full.add(col, typ)
+        target = self.path(name)
+        if days is not None:
+            target = f"{target}/day={{{','.join(str(d) for d in days)}}}"
         try:
-            return self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
+            return self.spark.read.schema(full).option("basePath", self.path(name)).parquet(target)
         except Exception as exc:  # a store table that was never written is empty
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "matches 0 files" in str(exc):
                 return self.spark.createDataFrame([], full)
             raise
 
@@ -121,8 +130,13 @@ class FlowStore:
         a range touches are listed and read.
         """
         state = self._state()
-        raw = self._read("flows", schemas.RAW_FLOW, [("day", "date")])
-        rewrites = self._read("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "long")])
+        days = None
+        if start is not None and end is not None:
+            first, last = _as_utc(start).date(), _as_utc(end).date()
+            if (last - first).days <= MAX_LISTED_DAYS:
+                days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        raw = self._read("flows", schemas.RAW_FLOW, [("day", "date")], days)
+        rewrites = self._read("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "long")], days)
         keep_raw = F.lit(True)
         keep_rw = F.lit(False)
         if state.get("drop_days_before"):
