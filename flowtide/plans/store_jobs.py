@@ -87,6 +87,36 @@ def ingest_agent_lines(spark: SparkSession, lines_folder: str, store_root: str,
     return store.flows().filter(F.col("batch_id") == int(batch_id)).select(*STORED_COLS)
 
 
+def init_store(spark: SparkSession, store_root: str) -> FlowStore:
+    """Create an empty store (raw table, rejects, rollup deltas) if missing; safe to repeat."""
+    return FlowStore(spark, store_root).init()
+
+
+def audit_store_batches(spark: SparkSession, store_root: str) -> DataFrame:
+    """Per batch id in the store: stored rows, rejected records, bytes and time spans.
+
+    Batches that only rejected records appear with zero rows.
+    """
+    store = FlowStore(spark, store_root)
+    stored = store.flows().groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("bytes").cast("bigint").alias("total_bytes"),
+        F.min("ingested_at").alias("first_ingested"),
+        F.max("ingested_at").alias("last_ingested"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+    )
+    rejected = store._read("rejects", schemas.REJECT, [("batch_id", "long")]).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+    return stored.join(rejected, "batch_id", "full").select(
+        "batch_id",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+        "total_bytes", "first_ingested", "last_ingested", "min_ts", "max_ts",
+    )
+
+
 def load_raw_flows(spark: SparkSession, flows: DataFrame, store_root: str) -> FlowStore:
     """Bulk-load an existing raw flow table (with its batch ids) into a store."""
     store = FlowStore(spark, store_root)

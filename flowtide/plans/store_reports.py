@@ -36,6 +36,13 @@ def ingest_flow_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_jobs.ingest_flow_messages(spark, table_path(tables_dir, "flow_messages"), root, batch_id=1, at=INGEST_AT)
 
 
+def store_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every message as one batch into a new store, then audit stored and rejected counts."""
+    root = work_folder(spark, "audit")
+    store_jobs.ingest_flow_messages(spark, table_path(tables_dir, "flow_messages"), root, batch_id=1, at=INGEST_AT)
+    return store_jobs.audit_store_batches(spark, root)
+
+
 def maintain_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = FlowStore(spark, work_folder(spark, "maintain-rollups"))
     store.write_rollup_deltas(read_table(spark, tables_dir, "network_metrics"))

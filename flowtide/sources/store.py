@@ -87,6 +87,26 @@ class FlowStore:
             .parquet(self.path(name))
         )
 
+    # ------------------------------------------------------------ creation
+    def init(self) -> "FlowStore":
+        """Create the raw table, rejects and both rollup delta tables if missing.
+
+        Each is written once as an empty Parquet table with its fixed
+        schema; existing tables are left alone, so this is safe to repeat.
+        """
+        empty = {
+            "flows": StructType(list(schemas.RAW_FLOW.fields)).add("day", "date"),
+            "rejects": StructType(list(schemas.REJECT.fields)).add("batch_id", "long"),
+            "talker_deltas": schemas.TALKER_ROLLUP,
+            "minute_deltas": schemas.MINUTE_ROLLUP,
+        }
+        for name, schema in empty.items():
+            existing = self._read(name, StructType(), [])
+            if existing.inputFiles():
+                continue
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+        return self
+
     # ------------------------------------------------------------ state of the raw table
     def _state(self) -> dict:
         state_df = self._read("_state", StructType().add("state", "string"), [("version", "long")])

@@ -98,6 +98,13 @@ def test_range_scan_prunes_day_partitions(spark, scratch):
     assert "PartitionFilters" in plan and "day" in plan
 
 
+def test_init_store_is_repeatable_and_reads_empty(spark, scratch):
+    store = store_jobs.init_store(spark, scratch)
+    store_jobs.init_store(spark, scratch)
+    assert store.flows().count() == 0 and store.talker_rollup().count() == 0
+    assert store.max_batch_id() is None
+
+
 def test_ingesting_a_batch_twice_changes_nothing(spark, scratch):
     flows = _edge_flows(spark)
     encoded = encode_messages(flows).select(
@@ -117,6 +124,8 @@ def test_ingesting_a_batch_twice_changes_nothing(spark, scratch):
     store = FlowStore(spark, scratch)
     assert (_rows(again), _rows(store.rejects()), _rows(store.talker_rollup())) == snapshot
     assert len(snapshot[0]) == 7 and len(snapshot[1]) == 2
+    audit = store_jobs.audit_store_batches(spark, scratch).collect()
+    assert [(r["batch_id"], r["rows"], r["rejected"]) for r in audit] == [(7, 7, 2)]
     assert _rows(traffic.top_talkers(store.talker_rollup(), 10).drop("last_seen")) == [
         ("10.0.0.1", 1600, 16), ("10.0.0.10", 1400, 2), ("10.0.0.2", 1400, 14), ("10.0.0.3", 64, 1)
     ]
