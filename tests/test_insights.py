@@ -140,3 +140,15 @@ def test_forecast_uses_the_daily_profile(spark):
     hit = at[T0 + dt.timedelta(days=7, minutes=60)]
     assert hit["forecast_bytes"] == pytest.approx(sum(b for _, b in values) / 7) and hit["samples"] == 7
     assert at[T0 + dt.timedelta(days=7, minutes=61)]["forecast_bytes"] == 0
+
+
+def test_quantiles_stay_within_the_rank_bound(spark):
+    rng = random.Random(4)
+    rows = [("TCP" if i % 3 else "udp", rng.randint(0, 10**6)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "protocol string, bytes bigint")
+    for r in sketches.approx_flow_size_quantiles(df).collect():
+        values = sorted(b for p, b in rows if p == r["protocol"])
+        n = len(values)
+        for q, col in ((0.5, "p50_bytes"), (0.95, "p95_bytes"), (0.99, "p99_bytes")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1)

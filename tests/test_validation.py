@@ -133,3 +133,14 @@ def test_messages_partition_into_accepted_and_rejected(spark, sf01):
 def test_impossible_times_are_rejected(spark, bad):
     df = spark.createDataFrame([(bad,)], "t string")
     assert df.select(parse_event_time(F.col("t"))).first()[0] is None
+
+
+def test_reject_summary_matches_grouped_rejects(spark, sf01):
+    from flowtide.sources.tables import read_table
+
+    msgs = read_table(spark, sf01, "flow_messages")
+    got = {(r["day"], r["reason"]): (r["rejects"], r["messages"], r["share"]) for r in messages.reject_summary(msgs).collect()}
+    rejects = messages.flow_rejects(msgs).join(msgs.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"])
+    per = {(r["day"], r["reason"]): r["count"] for r in rejects.groupBy(F.to_date("timestamp").alias("day"), "reason").count().collect()}
+    days = {r["day"]: r["count"] for r in msgs.groupBy(F.to_date("timestamp").alias("day")).count().collect()}
+    assert got == {k: (n, days[k[0]], n / days[k[0]]) for k, n in per.items()}
