@@ -60,7 +60,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, store_root: str, b
     store = FlowStore(spark, store_root)
     stamped = classify(decode_messages(messages)).withColumn("ingested_at", F.lit(_millis(at)))
     store.ingest(stamped, batch_id, ["topic", "partition", "offset"])
-    return store.flows().filter(F.col("batch_id") == int(batch_id)).select(*STORED_COLS)
+    return store.batch_flows(batch_id).select(*STORED_COLS)
 
 
 def ingest_flow_messages(spark: SparkSession, source: str, store_root: str, batch_id: int, at=None) -> DataFrame:
@@ -84,7 +84,7 @@ def ingest_agent_lines(spark: SparkSession, lines_folder: str, store_root: str,
     lines = read_agent_lines(spark, lines_folder)
     stamped = classify(parse_agent_lines(lines)).withColumn("ingested_at", F.lit(_millis(at)))
     store.ingest(stamped, batch_id, ["agent", "line"])
-    return store.flows().filter(F.col("batch_id") == int(batch_id)).select(*STORED_COLS)
+    return store.batch_flows(batch_id).select(*STORED_COLS)
 
 
 def init_store(spark: SparkSession, store_root: str) -> FlowStore:

@@ -23,11 +23,13 @@ from flowtide.sources.tables import read_table, table_path
 INGEST_AT = REPORT_AS_OF
 
 
-def _loaded_store(spark: SparkSession, tables_dir: str, purpose: str) -> FlowStore:
-    """A new store holding the folder's raw flows and rollup rows with their batch ids."""
-    root = work_folder(spark, purpose)
-    store = store_jobs.load_raw_flows(spark, read_table(spark, tables_dir, "network_metrics"), root)
-    store.load_rollups(read_table(spark, tables_dir, "talker_rollup"), read_table(spark, tables_dir, "minute_rollup"))
+def _loaded_store(spark: SparkSession, tables_dir: str, purpose: str, raw: bool = True, rolled: bool = True) -> FlowStore:
+    """A new store holding the folder's raw flows and/or rollup rows with their batch ids."""
+    store = FlowStore(spark, work_folder(spark, purpose))
+    if raw:
+        store.append_flows(read_table(spark, tables_dir, "network_metrics"))
+    if rolled:
+        store.load_rollups(read_table(spark, tables_dir, "talker_rollup"), read_table(spark, tables_dir, "minute_rollup"))
     return store
 
 
@@ -50,19 +52,19 @@ def maintain_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_flows_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _loaded_store(spark, tables_dir, "scan-range")
+    store = _loaded_store(spark, tables_dir, "scan-range", rolled=False)
     start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     end = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     return store.flows(start, end)
 
 
 def expire_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _loaded_store(spark, tables_dir, "expire")
+    store = _loaded_store(spark, tables_dir, "expire", rolled=False)
     return store_jobs.expire_flows(spark, store.root, REPORT_AS_OF, 180)
 
 
 def compact_flow_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _loaded_store(spark, tables_dir, "compact-days")
+    store = _loaded_store(spark, tables_dir, "compact-days", rolled=False)
     return store_jobs.compact_flow_days(spark, store.root)
 
 
@@ -72,14 +74,14 @@ def truncate_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_talker_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _loaded_store(spark, tables_dir, "compact-talkers")
+    store = _loaded_store(spark, tables_dir, "compact-talkers", raw=False)
     return store_jobs.compact_rollup(spark, store.root, "talker").select(
         "src_ip", "total_bytes", "total_packets", "last_seen", "covered_through"
     )
 
 
 def compact_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _loaded_store(spark, tables_dir, "compact-minutes")
+    store = _loaded_store(spark, tables_dir, "compact-minutes", raw=False)
     return store_jobs.compact_rollup(spark, store.root, "minute").select(
         "minute", "total_bytes", "total_packets", "covered_through"
     )

@@ -177,6 +177,22 @@ class FlowStore:
             bounds = bounds & (F.col("day") <= _day_literal(e.date())) & (F.col("ts") < F.lit(e))
         return table.filter(bounds).drop("day")
 
+    def batch_flows(self, batch_id: int) -> DataFrame:
+        """Raw rows one batch wrote, listing only that batch's folders (``day=*/batch_id=<n>``)."""
+        full = StructType(list(schemas.RAW_FLOW.fields)).add("day", "date")
+        cols = [f.name for f in schemas.RAW_FLOW.fields]
+        try:
+            rows = (
+                self.spark.read.schema(full)
+                .option("basePath", self.path("flows"))
+                .parquet(self.path(f"flows/day=*/batch_id={int(batch_id)}"))
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "matches 0 files" in str(exc):
+                return self.spark.createDataFrame([], schemas.RAW_FLOW)
+            raise
+        return rows.select(*cols)
+
     def max_batch_id(self) -> int | None:
         """Largest batch id in the raw table, rejects or rollup deltas (partition values only)."""
         found = []
