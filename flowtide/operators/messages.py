@@ -7,6 +7,8 @@ validation, the reject reason -- is a native column expression.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
@@ -112,6 +114,28 @@ def accepted(classified: DataFrame, keep: list[str] = ()) -> DataFrame:
     )
 
 
+def split_rejects(classified: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(typed flows, rejects with ``reason``) of classified records; ``keep`` columns ride along."""
+    return accepted(classified, keep), rejected(classified, keep)
+
+
+def stamp_ingest_time(df: DataFrame, at=None) -> DataFrame:
+    """Add ``ingested_at``: the given instant, or the query clock, cut to milliseconds.
+
+    In a streaming query the clock is the micro-batch's recorded time, so a
+    replayed batch gets the same stamp.
+    """
+    if at is None:
+        value = F.current_timestamp()
+    else:
+        if isinstance(at, str):
+            at = dt.datetime.fromisoformat(at)
+        if at.tzinfo is None:
+            at = at.replace(tzinfo=dt.timezone.utc)
+        value = F.lit(at.astimezone(dt.timezone.utc))
+    return df.withColumn("ingested_at", F.date_trunc("millisecond", value))
+
+
 def rejected(classified: DataFrame, keep: list[str]) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*keep, "reason")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowtide import schemas
-from flowtide.operators.messages import classify, decode_messages, parse_agent_lines
+from flowtide.operators.messages import classify, decode_messages, parse_agent_lines, stamp_ingest_time
 from flowtide.operators.rollups import merge_minute_partials, merge_talker_partials, minute_partials, talker_partials
 from flowtide.operators.traffic import as_of_seconds
 from flowtide.session import use_utc
@@ -58,7 +58,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, store_root: str, b
     ``batch_id``; running the same batch id again replaces its output.
     """
     store = FlowStore(spark, store_root)
-    stamped = classify(decode_messages(messages)).withColumn("ingested_at", F.lit(_millis(at)))
+    stamped = stamp_ingest_time(classify(decode_messages(messages)), _millis(at))
     store.ingest(stamped, batch_id, ["topic", "partition", "offset"])
     return store.batch_flows(batch_id).select(*STORED_COLS)
 
@@ -82,7 +82,7 @@ def ingest_agent_lines(spark: SparkSession, lines_folder: str, store_root: str,
     """Batch job: parse agent JSON lines, quarantine bad ones, store the accepted flows."""
     store = FlowStore(spark, store_root)
     lines = read_agent_lines(spark, lines_folder)
-    stamped = classify(parse_agent_lines(lines)).withColumn("ingested_at", F.lit(_millis(at)))
+    stamped = stamp_ingest_time(classify(parse_agent_lines(lines)), _millis(at))
     store.ingest(stamped, batch_id, ["agent", "line"])
     return store.batch_flows(batch_id).select(*STORED_COLS)
 
@@ -151,7 +151,7 @@ def backfill_from_archive(spark: SparkSession, archive_root: str, days, store_ro
     archive = spark.read.schema(_archive_schema()).parquet(archive_root)
     chosen = archive.filter(F.col("day").isin([d.isoformat() for d in wanted]))
     batch = F.lit(BACKFILL_BATCH_BASE) + F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
-    stamped = classify(decode_messages(chosen)).withColumn("ingested_at", F.lit(_millis(at)))
+    stamped = stamp_ingest_time(classify(decode_messages(chosen)), _millis(at))
     store.ingest(stamped, batch, ["topic", "partition", "offset"])
     ids = [backfill_batch_id(d) for d in wanted]
     flows = store.flows().filter(F.col("batch_id").isin(ids)).groupBy("batch_id").agg(

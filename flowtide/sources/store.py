@@ -32,7 +32,7 @@ from pyspark.storagelevel import StorageLevel
 from pyspark.sql.types import StructType
 
 from flowtide import schemas
-from flowtide.operators.rollups import merge_minute_partials, merge_talker_partials, minute_partials, talker_partials
+from flowtide.operators.rollups import minute_partials, talker_partials
 from flowtide.session import use_utc
 
 SORT_KEY = ["ts", "src_ip", "dst_ip", "dst_port", "protocol"]
@@ -128,9 +128,11 @@ class FlowStore:
     def append_flows(self, flows: DataFrame, batch_id: int | None = None) -> None:
         """Append flows (ts .. ingested_at) under ``batch_id``; a rerun replaces that batch.
 
-        Rows are range-partitioned on (day, ts), so a large day is spread over
-        several tasks and each file covers a narrow ts range for row-group
-        skipping.  When ``batch_id`` is None the rows carry their own.
+        Rows are rebalanced by day: adaptive execution splits a day that is
+        too large for one task and packs small days together, without a
+        sampling pass.  Files are sorted by the table key, so row-group
+        statistics skip on ``ts``.  When ``batch_id`` is None the rows carry
+        their own.
         """
         if batch_id is not None:
             flows = flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -138,8 +140,8 @@ class FlowStore:
         out = (
             flows.select(*cols)
             .withColumn("day", F.to_date("ts"))
-            .repartitionByRange("day", "ts")
-            .sortWithinPartitions(*SORT_KEY)
+            .hint("rebalance", "day")
+            .sortWithinPartitions("day", *SORT_KEY)
         )
         self._write_partitions(out, "flows", ["day", "batch_id"])
 

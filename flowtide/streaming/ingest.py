@@ -13,11 +13,10 @@ stamps the same value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtide import schemas
-from flowtide.operators.messages import classify, decode_messages
+from flowtide.operators.messages import classify, decode_messages, stamp_ingest_time
 from flowtide.session import use_utc
 from flowtide.sources.store import FlowStore
 
@@ -73,7 +72,7 @@ def start_ingest_stream(
     """
     store = FlowStore(spark, store_root)
     base = _batch_base(spark, store, checkpoint)
-    stamped = messages.withColumn("ingested_at", F.date_trunc("millisecond", F.current_timestamp()))
+    stamped = stamp_ingest_time(messages)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         FlowStore(batch.sparkSession, store_root).ingest(
