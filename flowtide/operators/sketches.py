@@ -46,13 +46,13 @@ def approx_heavy_hitters(flows: DataFrame, phi: float = 0.01) -> DataFrame:
 
     Per-source byte sums are a partial/final hash aggregate (spilling, so
     memory per task stays bounded); the grand total is a scalar subquery
-    over the same scan.  Shares are exact, which satisfies any
-    approximation bound.
+    over those sums, so the raw rows are read once.  Shares are exact,
+    which satisfies any approximation bound.
     """
     if not 0 < phi <= 1:
         raise ValueError("phi must be in (0, 1]")
     per_source = flows.groupBy("src_ip").agg(checked_sum("bytes").alias("b"))
-    total = flows.agg(checked_sum("bytes").alias("t")).scalar()
+    total = per_source.agg(checked_sum("b").alias("t")).scalar()
     return per_source.filter(F.col("b") >= F.lit(phi) * total).select(
         "src_ip", (F.col("b") / total).cast("double").alias("est_share")
     )

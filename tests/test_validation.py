@@ -144,3 +144,15 @@ def test_reject_summary_matches_grouped_rejects(spark, sf01):
     per = {(r["day"], r["reason"]): r["count"] for r in rejects.groupBy(F.to_date("timestamp").alias("day"), "reason").count().collect()}
     days = {r["day"]: r["count"] for r in msgs.groupBy(F.to_date("timestamp").alias("day")).count().collect()}
     assert got == {k: (n, days[k[0]], n / days[k[0]]) for k, n in per.items()}
+
+
+def test_exported_table_parses_back_whole(spark, sf001):
+    from flowtide.schemas import FLOW_FIELDS
+    from flowtide.sources.tables import read_table
+
+    flows = read_table(spark, sf001, "network_metrics")
+    lines = messages.export_json_lines(flows, topic="flow-telemetry").withColumn("agent", F.lit("edge"))
+    back = messages.accepted(messages.classify(messages.parse_agent_lines(lines)))
+    assert sorted(tuple(r) for r in back.select(*FLOW_FIELDS).collect()) == sorted(
+        tuple(r) for r in flows.select(*FLOW_FIELDS).collect()
+    )
