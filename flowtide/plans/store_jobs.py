@@ -106,7 +106,7 @@ def audit_store_batches(spark: SparkSession, store_root: str) -> DataFrame:
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
-    rejected = store._read("rejects", schemas.REJECT, [("batch_id", "long")]).groupBy("batch_id").agg(
+    rejected = store.read_folder("rejects", schemas.REJECT, [("batch_id", "long")]).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rejected")
     )
     return stored.join(rejected, "batch_id", "full").select(
@@ -185,7 +185,7 @@ def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 1
         raise ValueError("days must be positive")
     store = FlowStore(spark, store_root)
     keep_from = as_of_seconds(as_of) - dt.timedelta(days=days) + dt.timedelta(seconds=1)
-    state = store._state()
+    state = store.retention_state()
     old_drop = state.get("drop_days_before")
     drop_before = keep_from.date().isoformat()
     if old_drop and old_drop > drop_before:
@@ -194,7 +194,7 @@ def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 1
     if keep_from.time() != dt.time(0) and keep_from.date().isoformat() >= drop_before:
         day = keep_from.date().isoformat()
         current = store.flows().filter(F.to_date("ts") == F.lit(day).cast("date"))
-        through = store._read("flows", schemas.RAW_FLOW, [("day", "date")]).filter(
+        through = store.read_folder("flows", schemas.RAW_FLOW, [("day", "date")]).filter(
             F.col("day") == F.lit(day).cast("date")
         ).agg(F.max("batch_id")).first()[0]
         gen = int(state.get("version", 0)) + 1
@@ -204,7 +204,7 @@ def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 1
         )
         boundary[day] = {"batch_through": -1 if through is None else int(through), "gen": gen}
     state.update({"drop_days_before": drop_before, "rewritten": boundary})
-    store._save_state(state)
+    store.save_retention_state(state)
     return store.flows()
 
 
@@ -219,8 +219,8 @@ def compact_flow_days(spark: SparkSession, store_root: str, days=None, min_batch
     are unchanged.  Returns the raw table.
     """
     store = FlowStore(spark, store_root)
-    state = store._state()
-    raw = store._read("flows", StructType(), [("day", "date"), ("batch_id", "long")])
+    state = store.retention_state()
+    raw = store.read_folder("flows", StructType(), [("day", "date"), ("batch_id", "long")])
     per_day = raw.groupBy("day").agg(F.max("batch_id").alias("through"), F.countDistinct("batch_id").alias("batches"))
     if days is not None:
         per_day = per_day.filter(F.col("day").isin([str(d) for d in days]))
@@ -247,17 +247,17 @@ def compact_flow_days(spark: SparkSession, store_root: str, days=None, min_batch
         for day, through in chosen.items():
             rewritten[day] = {"batch_through": through, "gen": gen}
         state["rewritten"] = rewritten
-        store._save_state(state)
+        store.save_retention_state(state)
     return store.flows()
 
 
 def truncate_flows(spark: SparkSession, store_root: str) -> DataFrame:
     """Empty the raw table only; rollups keep their totals.  One row: table name and row count."""
     store = FlowStore(spark, store_root)
-    state = store._state()
+    state = store.retention_state()
     top = store.max_batch_id()
     state.update({"truncated_through": -1 if top is None else int(top), "rewritten": {}})
-    store._save_state(state)
+    store.save_retention_state(state)
     return store.flows().agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("flows").alias("table_name"), "row_count"
     )

@@ -58,7 +58,7 @@ class FlowStore:
         return f"{self.root}/{name}"
 
     # ------------------------------------------------------------ helpers
-    def _read(self, name: str, schema, partitions: list[tuple[str, str]], days: list | None = None) -> DataFrame:
+    def read_folder(self, name: str, schema, partitions: list[tuple[str, str]], days: list | None = None) -> DataFrame:
         """Read a partitioned folder with a fixed schema; a missing folder reads as empty.
 
         With ``days`` only the ``day=<d>`` folders of those days are listed,
@@ -101,15 +101,15 @@ class FlowStore:
             "minute_deltas": schemas.MINUTE_ROLLUP,
         }
         for name, schema in empty.items():
-            existing = self._read(name, StructType(), [])
+            existing = self.read_folder(name, StructType(), [])
             if existing.inputFiles():
                 continue
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
         return self
 
     # ------------------------------------------------------------ state of the raw table
-    def _state(self) -> dict:
-        state_df = self._read("_state", StructType().add("state", "string"), [("version", "long")])
+    def retention_state(self) -> dict:
+        state_df = self.read_folder("_state", StructType().add("state", "string"), [("version", "long")])
         latest = state_df.orderBy(F.desc("version")).limit(1).collect()
         if not latest:
             return {"version": 0, "drop_days_before": None, "rewritten": {}, "truncated_through": None}
@@ -117,7 +117,7 @@ class FlowStore:
         state["version"] = latest[0]["version"]
         return state
 
-    def _save_state(self, state: dict) -> None:
+    def save_retention_state(self, state: dict) -> None:
         version = int(state.get("version", 0)) + 1
         body = json.dumps({k: v for k, v in state.items() if k != "version"}, sort_keys=True)
         self.spark.createDataFrame([(body,)], "state string").coalesce(1).write.mode("errorifexists").parquet(
@@ -151,14 +151,14 @@ class FlowStore:
         Time bounds also become ``day`` predicates, so only the day partitions
         a range touches are listed and read.
         """
-        state = self._state()
+        state = self.retention_state()
         days = None
         if start is not None and end is not None:
             first, last = _as_utc(start).date(), _as_utc(end).date()
             if (last - first).days <= MAX_LISTED_DAYS:
                 days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-        raw = self._read("flows", schemas.RAW_FLOW, [("day", "date")], days)
-        rewrites = self._read("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "long")], days)
+        raw = self.read_folder("flows", schemas.RAW_FLOW, [("day", "date")], days)
+        rewrites = self.read_folder("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "long")], days)
         keep_raw = F.lit(True)
         keep_rw = F.lit(False)
         if state.get("drop_days_before"):
@@ -199,7 +199,7 @@ class FlowStore:
         """Largest batch id in the raw table, rejects or rollup deltas (partition values only)."""
         found = []
         for name, schema in (("flows", schemas.RAW_FLOW), ("talker_deltas", None), ("minute_deltas", None), ("rejects", None)):
-            df = self._read(name, schema or StructType(), [("batch_id", "long")])
+            df = self.read_folder(name, schema or StructType(), [("batch_id", "long")])
             found.append(df.agg(F.max("batch_id")).first()[0])
         found = [f for f in found if f is not None]
         return max(found) if found else None
@@ -229,9 +229,9 @@ class FlowStore:
     def _rollup(self, kind: str) -> DataFrame:
         schema = schemas.TALKER_ROLLUP if kind == "talker" else schemas.MINUTE_ROLLUP
         cols = [f.name for f in schema.fields]
-        base = self._read(f"{kind}_base", schema, [("covered_through", "long")])
+        base = self.read_folder(f"{kind}_base", schema, [("covered_through", "long")])
         covered = base.agg(F.max("covered_through")).first()[0]
-        deltas = self._read(f"{kind}_deltas", schema, [("batch_id", "long")]).select(*cols)
+        deltas = self.read_folder(f"{kind}_deltas", schema, [("batch_id", "long")]).select(*cols)
         if covered is None:
             return deltas
         newest = base.filter(F.col("covered_through") == covered).select(*cols)
@@ -256,7 +256,7 @@ class FlowStore:
         base may keep one partial row per batch (``keep_batch_ids``).
         """
         path = self.path(f"{kind}_base/covered_through={int(covered_through)}")
-        existing = self._read(f"{kind}_base", StructType(), [("covered_through", "long")])
+        existing = self.read_folder(f"{kind}_base", StructType(), [("covered_through", "long")])
         if existing.filter(F.col("covered_through") == int(covered_through)).limit(1).count():
             return False
         if not keep_batch_ids:

@@ -48,7 +48,7 @@ def test_expiry_rewrites_the_boundary_day(spark, scratch):
     assert kept.count() == 7
     kept = store_jobs.expire_flows(spark, scratch, as_of + dt.timedelta(seconds=1), 180)
     assert kept.count() == 6
-    state = store._state()
+    state = store.retention_state()
     assert state["drop_days_before"] == "2025-10-01" and "2025-10-01" in state["rewritten"]
 
 
@@ -138,7 +138,7 @@ def test_day_compaction_keeps_rows_and_composes_with_expiry(spark, scratch):
     before = _rows(store.flows())
     after = store_jobs.compact_flow_days(spark, scratch)
     assert _rows(after) == before
-    assert set(store._state()["rewritten"]) == {"2026-04-10", "2025-10-01"}
+    assert set(store.retention_state()["rewritten"]) == {"2026-04-10", "2025-10-01"}
     assert _rows(store_jobs.compact_flow_days(spark, scratch)) == before
     kept = store_jobs.expire_flows(spark, scratch, dt.datetime(2026, 4, 10, 10, 5, 30, tzinfo=UTC), 180)
     assert kept.count() == 12
