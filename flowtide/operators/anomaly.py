@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 from flowtide.functions import ewma_blocks
 from flowtide.functions.shipping import ship_by_value
 from flowtide.operators.rollups import checked_sum, merge_minute_partials
+from flowtide.operators.scans import prefix_compose
 from flowtide.operators.traffic import as_of_seconds, ts_literal
 
 DAY = 86400
@@ -76,36 +77,6 @@ def spikes_from_totals(totals: DataFrame, lookback_minutes: int = 60, z: float =
     ).select("minute", "total_bytes", "baseline_mean", "baseline_stddev", "zscore")
 
 
-def _doubling_scan(spark, blocks: DataFrame, first: int, last: int) -> DataFrame:
-    """Prefix-compose affine maps s -> a*s + b over consecutive block numbers.
-
-    ``blocks`` has (block, a, b) for present blocks; absent blocks are the
-    identity.  Hillis-Steele doubling: after round r each block holds the
-    composition of the 2^r blocks ending at it, so ceil(log2(span)) rounds
-    of equi-joins suffice.  Each round is checkpointed to keep the plan flat.
-    """
-    all_blocks = spark.range(first, last + 1).select(F.col("id").alias("block"))
-    cur = (
-        all_blocks.join(blocks, "block", "left")
-        .select("block", F.coalesce("a", F.lit(1.0)).alias("a"), F.coalesce("b", F.lit(0.0)).alias("b"))
-        .checkpoint()
-    )
-    step = 1
-    while step <= last - first:
-        prev = cur.select((F.col("block") + step).alias("block"), F.col("a").alias("pa"), F.col("b").alias("pb"))
-        cur = (
-            cur.join(prev, "block", "left")
-            .select(
-                "block",
-                (F.col("a") * F.coalesce("pa", F.lit(1.0))).alias("a"),
-                (F.col("a") * F.coalesce("pb", F.lit(0.0)) + F.col("b")).alias("b"),
-            )
-            .checkpoint()
-        )
-        step *= 2
-    return cur
-
-
 def ewma_bandwidth_baseline(minute_rollup: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponentially smoothed merged bytes per present minute, in minute order.
 
@@ -134,7 +105,7 @@ def ewma_bandwidth_baseline(minute_rollup: DataFrame, alpha: float = 0.1) -> Dat
     if bounds["lo"] is None:
         return local.select("minute", "total_bytes", F.col("local").alias("ewma_bytes"))
     lo, hi, x0 = int(bounds["lo"]), int(bounds["hi"]), float(bounds["x0"])
-    scanned = _doubling_scan(spark, summary, lo, hi)
+    scanned = prefix_compose(spark, summary, lo, hi)
     # State entering block k is the composition through block k-1 applied to x0.
     carry = scanned.select(
         (F.col("block") + 1).alias("block"), (F.col("a") * F.lit(x0) + F.col("b")).alias("carry")

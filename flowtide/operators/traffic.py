@@ -212,19 +212,26 @@ def running_total(series: DataFrame, order_col: str, value_col: str, step_second
 
     Rows are grouped into blocks (UTC days, or whole multiples of the step
     when it exceeds a day).  Within a block a window partitioned by block
-    runs in parallel; each block adds the sum of all earlier blocks, taken
-    from a small per-block total table with its own ordered window.
+    runs in parallel; each block adds the sum of all earlier blocks, found
+    by a log-depth doubling scan over the per-block totals, so no task
+    orders the whole series.
     """
+    from flowtide.operators.scans import prefix_compose
+
     block_seconds = max(86400, step_seconds)
     blocked = series.withColumn("_block", F.floor(F.unix_seconds(F.col(order_col)) / block_seconds))
     within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = blocked.withColumn("_local", F.sum(value_col).over(within))
-    block_totals = blocked.groupBy("_block").agg(F.sum(value_col).alias("_block_total"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_totals.select("_block", F.coalesce(F.sum("_block_total").over(earlier), F.lit(0)).alias("_carry"))
+    totals = blocked.groupBy("_block").agg(F.sum(value_col).alias("_total")).checkpoint()
+    bounds = totals.agg(F.min("_block").alias("lo"), F.max("_block").alias("hi")).first()
+    if bounds["lo"] is None:
+        return local.withColumn("backlog", F.col("_local").cast("bigint")).drop("_block", "_local")
+    blocks = totals.select(F.col("_block").alias("block"), F.lit(1.0).alias("a"), F.col("_total").cast("double").alias("b"))
+    scanned = prefix_compose(series.sparkSession, blocks, int(bounds["lo"]), int(bounds["hi"]))
+    carried = scanned.select((F.col("block") + 1).alias("_block"), F.col("b").cast("bigint").alias("_carry"))
     return (
-        local.join(carried, "_block")
-        .withColumn("backlog", (F.col("_local") + F.col("_carry")).cast("bigint"))
+        local.join(carried, "_block", "left")
+        .withColumn("backlog", (F.col("_local") + F.coalesce("_carry", F.lit(0))).cast("bigint"))
         .drop("_block", "_local", "_carry")
     )
 
