@@ -5,6 +5,10 @@ filtered stream).  No watermark is set, so late rows always count; the
 price is state that grows with the number of keys, which is why the stored
 rollups are maintained per batch instead (see ``ingest``).  Pass
 ``watermark`` to bound state when dropping very late rows is acceptable.
+
+A streaming aggregate's state is split into ``spark.sql.shuffle.partitions``
+parts when its checkpoint is first used and keeps that split afterwards, so
+size it for the cluster before the first start.
 """
 
 from __future__ import annotations
