@@ -236,6 +236,24 @@ def running_total(series: DataFrame, order_col: str, value_col: str, step_second
     )
 
 
+def late_flow_report(flows: DataFrame, late_after: str = "1 day") -> DataFrame:
+    """Per written batch: rows, rows later than ``late_after``, rows from the future, and the worst lateness.
+
+    Lateness is write time minus event time in whole milliseconds; a row is
+    late when it exceeds the interval and from the future when negative.
+    Late rows are what make a batch touch many day partitions.
+    """
+    limit_ms = interval_seconds(late_after) * 1000
+    delay = F.unix_millis("ingested_at") - F.unix_millis("ts")
+    return flows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(delay > limit_ms, 1)).alias("late_rows"),
+        F.count(F.when(delay < 0, 1)).alias("future_rows"),
+        F.max(delay).alias("max_lateness_ms"),
+        F.min("ts").alias("oldest_ts"),
+    )
+
+
 def batch_audit(flows: DataFrame) -> DataFrame:
     """Per written batch: rows, bytes and the span of write and event times."""
     return flows.groupBy("batch_id").agg(

@@ -110,6 +110,10 @@ def ingest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.ingest_rate(_flows(spark, tables_dir), "1 minute")
 
 
+def late_flow_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.late_flow_report(_flows(spark, tables_dir), "1 day")
+
+
 def backlog_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The bundled tables are small, so the alert threshold is 20 queued flows.
     checkpoint_root(spark)
@@ -248,6 +252,14 @@ SELECT to_timestamp(epoch_us(ingested_at) // 60000000 * 60) AS window_start, cou
 FROM network_metrics GROUP BY 1
 """
 
+LATE_ROWS_PER_BATCH_SQL = """
+SELECT batch_id, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_ms(ingested_at) - epoch_ms(ts) > 86400000) AS late_rows,
+       count(*) FILTER (WHERE epoch_ms(ingested_at) - epoch_ms(ts) < 0) AS future_rows,
+       max(epoch_ms(ingested_at) - epoch_ms(ts)) AS max_lateness_ms, min(ts) AS oldest_ts
+FROM network_metrics GROUP BY batch_id
+"""
+
 BACKLOG_OVER_20_SQL = """
 WITH b AS (
   SELECT bucket_start, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(i) AS BIGINT) AS inserts FROM (

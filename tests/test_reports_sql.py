@@ -30,6 +30,7 @@ PAIRS = [
     (tr.latency_heatmap, tr.DELAY_HEATMAP_SQL, False),
     (tr.ingest_rate, tr.INGEST_RATE_PER_MINUTE_SQL, False),
     (tr.backlog_alerts, tr.BACKLOG_OVER_20_SQL, False),
+    (tr.late_flow_report, tr.LATE_ROWS_PER_BATCH_SQL, False),
     (lg.label_logs, lg.LABELLED_LOGS_SQL, False),
     (lg.select_logs, lg.SINK_STD_STREAM_LOGS_SQL, False),
     (lg.search_logs, lg.FLUSH_ROWS_TRACE_LOGS_SQL, False),

@@ -125,3 +125,8 @@ def test_latency_buckets_floor_below_zero(spark):
     )
     got = sorted(r["bucket_ms_start"] for r in traffic.latency_heatmap(df, "1 hour", 1000).collect())
     assert got == [-2000, 2000]
+
+
+def test_late_flow_report_counts_late_and_future_rows(flows):
+    got = {r["batch_id"]: (r["rows"], r["late_rows"], r["future_rows"]) for r in traffic.late_flow_report(flows).collect()}
+    assert got == {1: (4, 0, 0), 2: (2, 0, 0), 3: (1, 1, 0)}
