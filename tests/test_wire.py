@@ -124,3 +124,59 @@ def test_publish_key_and_value(spark):
 def test_frame_header_rejects_out_of_range_ids():
     with pytest.raises(ValueError):
         avro_wire.frame_header(2**32)
+
+
+def _decode_one(value):
+    """Plain per-record reading of a framed or bare body, for comparison only."""
+    if not value:
+        return None, None
+    schema_id, pos = None, 0
+    if len(value) >= 5 and value[0] == 0:
+        schema_id, pos = int.from_bytes(value[1:5], "big"), 5
+
+    def varint(p):
+        acc = 0
+        for k in range(10):
+            if p + k >= len(value):
+                raise ValueError("truncated")
+            b = value[p + k]
+            if k == 9 and b > 1:
+                raise ValueError("too long")
+            acc |= (b & 0x7F) << (7 * k)
+            if not b & 0x80:
+                return (acc >> 1) ^ -(acc & 1), p + k + 1
+        raise ValueError("too long")
+
+    out = []
+    try:
+        for _, kind in avro_wire.BODY_FIELDS:
+            v, pos = varint(pos)
+            if kind == "string":
+                if v < 0 or pos + v > len(value):
+                    raise ValueError("length")
+                out.append(value[pos:pos + v].decode("utf-8"))
+                pos += v
+            else:
+                if kind == "int" and not -(2**31) <= v < 2**31:
+                    raise ValueError("int range")
+                out.append(v)
+    except (ValueError, UnicodeDecodeError):
+        return schema_id, None
+    return schema_id, tuple(out)
+
+
+def test_every_bundled_message_decodes_like_a_plain_reader(spark, sf01):
+    from flowtide.sources.tables import read_table
+
+    msgs = read_table(spark, sf01, "flow_messages")
+    got = {(r["partition"], r["offset"]): r for r in messages.decode_messages(msgs).collect()}
+    raw = {(r["partition"], r["offset"]): r["value"] for r in msgs.select("partition", "offset", "value").collect()}
+    assert len(got) == len(raw)
+    for key, value in raw.items():
+        schema_id, fields = _decode_one(bytes(value) if value is not None else None)
+        row = got[key]
+        assert row["schema_id"] == schema_id, key
+        if fields is None:
+            assert row["error"] == "undecodable" and _fields(row) == (None,) * 8, key
+        else:
+            assert row["error"] is None and _fields(row) == fields, key
