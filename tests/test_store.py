@@ -103,6 +103,11 @@ def test_init_store_is_repeatable_and_reads_empty(spark, scratch):
     store_jobs.init_store(spark, scratch)
     assert store.flows().count() == 0 and store.talker_rollup().count() == 0
     assert store.max_batch_id() is None
+    flows = _edge_flows(spark)
+    store.append_flows(flows)
+    store.write_rollup_deltas(flows)
+    assert store.flows().count() == 7 and store.max_batch_id() == 3
+    assert _rows(rollups.merge_talker_partials(store.talker_rollup())) == _rows(rollups.talker_partials(flows))
 
 
 def test_ingesting_a_batch_twice_changes_nothing(spark, scratch):
