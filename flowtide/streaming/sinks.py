@@ -28,12 +28,49 @@ class LatestValueSink:
             .parquet(self.path)
         )
 
+    @property
+    def base_path(self) -> str:
+        return f"{self.path}-base"
+
+    def _newest_base(self, spark: SparkSession):
+        try:
+            bases = spark.read.parquet(self.base_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None, None
+            raise
+        through = bases.agg(F.max("through")).first()[0]
+        return through, bases.filter(F.col("through") == through).drop("through")
+
     def read(self, spark: SparkSession) -> DataFrame:
+        """Per key, the newest value: from the newest base or any later change set."""
         changes = spark.read.parquet(self.path)
+        through, base = self._newest_base(spark)
+        if base is not None:
+            changes = changes.filter(F.col("epoch") > through).unionByName(
+                base.withColumn("epoch", F.lit(int(through)).cast("long"))
+            )
         values = [c for c in changes.columns if c not in self.keys and c != "epoch"]
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold all change sets into a new base named for the newest epoch it covers.
+
+        Readers then merge only later change sets.  The base goes to a new
+        folder, so a reader of the previous base is never disturbed; running
+        it again without new epochs writes nothing.  Returns the epoch covered.
+        """
+        through = spark.read.parquet(self.path).agg(F.max("epoch")).first()[0]
+        if through is None:
+            return None
+        current, _ = self._newest_base(spark)
+        if current is not None and current >= through:
+            return current
+        snapshot = self.read(spark)
+        snapshot.write.mode("errorifexists").parquet(f"{self.base_path}/through={int(through)}")
+        return int(through)
+
 
 class SnapshotSink:
     """Complete-mode results (small, e.g. a top-k) written whole per epoch; readers take the newest."""

@@ -78,3 +78,21 @@ def test_stream_ingest_equals_batch_ingest_and_survives_a_replay(spark, scratch)
 
     merged = rollups.merge_talker_partials(FlowStore(spark, store).talker_rollup())
     assert _rows(merged) == _rows(rollups.talker_partials(flows))
+
+
+def test_live_sink_compaction_keeps_the_latest_values(spark, scratch):
+    flows = _flows(spark)
+    folder = _as_files(flows, os.path.join(scratch, "in"))
+    sink = sinks.LatestValueSink(os.path.join(scratch, "out"), ["src_ip"])
+    ckpt = os.path.join(scratch, "ckpt")
+    half = flows.filter(F.col("batch_id") < 3)
+    query = sinks.start(live.stream_talkers(stream_table(spark, folder, "network_metrics", 1)), sink, ckpt, trigger={"availableNow": True})
+    query.awaitTermination()
+    before = _rows(sink.read(spark))
+    covered = sink.compact(spark)
+    assert covered is not None and sink.compact(spark) == covered
+    assert _rows(sink.read(spark)) == before == _rows(rollups.talker_partials(flows))
+    half.write.mode("append").parquet(folder)
+    query = sinks.start(live.stream_talkers(stream_table(spark, folder, "network_metrics", 1)), sink, ckpt, trigger={"availableNow": True})
+    query.awaitTermination()
+    assert _rows(sink.read(spark)) == _rows(rollups.talker_partials(flows.unionByName(half)))
