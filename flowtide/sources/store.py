@@ -208,7 +208,7 @@ class FlowStore:
     def write_rejects(self, rejects: DataFrame, batch_id: int | None = None) -> None:
         if batch_id is not None:
             rejects = rejects.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        self._write_partitions(rejects, "rejects", ["batch_id"])
+        self._write_partitions(rejects.hint("rebalance", "batch_id"), "rejects", ["batch_id"])
 
     def rejects(self) -> DataFrame:
         return self.spark.read.option("basePath", self.path("rejects")).parquet(self.path("rejects"))
@@ -221,8 +221,10 @@ class FlowStore:
         """
         if batch_id is not None:
             flows = flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        talkers = talker_partials(flows, by_batch=True)
-        minutes = minute_partials(flows, by_batch=True)
+        # Rebalancing by batch keeps each batch's deltas in one file (split only
+        # when a batch is large), instead of one file per batch per task.
+        talkers = talker_partials(flows, by_batch=True).hint("rebalance", "batch_id")
+        minutes = minute_partials(flows, by_batch=True).hint("rebalance", "batch_id")
         self._write_partitions(talkers.select(*TALKER_DELTA_COLS, "batch_id"), "talker_deltas", ["batch_id"])
         self._write_partitions(minutes.select(*MINUTE_DELTA_COLS, "batch_id"), "minute_deltas", ["batch_id"])
 
@@ -246,8 +248,10 @@ class FlowStore:
 
     def load_rollups(self, talker_rollup: DataFrame, minute_rollup: DataFrame) -> None:
         """Store existing rollup partial rows as deltas, keeping their batch ids."""
-        self._write_partitions(talker_rollup.select(*TALKER_DELTA_COLS, "batch_id"), "talker_deltas", ["batch_id"])
-        self._write_partitions(minute_rollup.select(*MINUTE_DELTA_COLS, "batch_id"), "minute_deltas", ["batch_id"])
+        talkers = talker_rollup.select(*TALKER_DELTA_COLS, "batch_id").hint("rebalance", "batch_id")
+        minutes = minute_rollup.select(*MINUTE_DELTA_COLS, "batch_id").hint("rebalance", "batch_id")
+        self._write_partitions(talkers, "talker_deltas", ["batch_id"])
+        self._write_partitions(minutes, "minute_deltas", ["batch_id"])
 
     def write_base(self, kind: str, merged: DataFrame, covered_through: int, keep_batch_ids: bool = False) -> bool:
         """Write a rollup base under a new path; False when that base already exists.
