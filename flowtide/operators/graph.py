@@ -1,12 +1,11 @@
-"""Connected components of the source-destination graph.
-
-Nodes are addresses, numbered by their 32-bit value so the component label
-(the smallest address) is a plain ``min``.  Min-label propagation with
-pointer jumping: each round every node takes the smallest label among
-itself and its neighbours, then jumps to its label's label.  Rounds are
-joins and aggregates over the distinct edge list, checkpointed to the
-shared checkpoint folder so lineage stays short and a lost executor only
-redoes one round.
+"""Connected components of undirected graphs, such as hosts linked by flows.
+
+Every node points to a parent.  Each round passes the smallest grandparent among
+a node's neighbours to the node and to its parent, then shortens the pointers,
+so whole groups merge at once and long chains need few rounds.  Rounds are joins
+and aggregates whose inputs are checkpointed to the shared folder: lineage stays
+short, a lost executor only redoes one round, and Spark can split the joins of
+nodes with very many neighbours.
 """
 
 from __future__ import annotations
@@ -15,47 +14,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtide.functions.ipv4 import ipv4_to_long, long_to_ipv4
+from flowtide.session import checkpoint_root
 
-MAX_ROUNDS = 64
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Node and component (its smallest node) for every node of ``edges``.
 
-def peer_components(flows: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per address: its component (smallest address in it) and the component size."""
-    pairs = flows.select(ipv4_to_long(F.col("src_ip")).alias("u"), ipv4_to_long(F.col("dst_ip")).alias("v")).filter(
-        F.col("u").isNotNull() & F.col("v").isNotNull()
-    )
-    edges = (
-        pairs.filter(F.col("u") != F.col("v"))
-        .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-        .distinct()
-    )
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).checkpoint()
-    nodes = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
-    labels = nodes.join(
-        both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m")), "node", "left"
-    ).select("node", F.least("node", F.coalesce("m", "node")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "v"), "v")
-            .groupBy(F.col("u").alias("node"))
-            .agg(F.min("label").alias("nl"))
-        )
-        stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+    ``edges`` has two columns of one ordered type, such as numbers; their names
+    do not matter.  Rows with a null are ignored, and a row that links a node to
+    itself gives the node a component of its own.
+    """
+    sc = edges.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(edges.sparkSession))
+    pairs = edges.toDF("u", "v").dropna()
+    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    nodes = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("least"))
+    parents = nodes.select("node", F.least("node", "least").alias("parent")).checkpoint()
+    changed = True
+    while changed:
+        up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
+        tree = parents.join(up, "parent").select("node", "parent", "top").checkpoint()
+        near = both.join(tree.select(F.col("node").alias("v"), "top"), "v").groupBy(F.col("u").alias("node")).agg(F.min("top").alias("near"))
+        offers = tree.join(near, "node")
+        offers = offers.select("node", F.least("parent", "top", "near").alias("parent")).unionByName(
+            offers.select(F.col("parent").alias("node"), F.col("near").alias("parent"))
         )
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        long_to_ipv4(F.col("node")).alias("ip"), long_to_ipv4(F.col("label")).alias("component"), "component_size"
+        lower = offers.groupBy("node").agg(F.min("parent").alias("parent")).checkpoint()
+        old = tree.select("node", F.col("parent").alias("old"), "top")
+        changed = not lower.join(old, "node").filter((F.col("parent") != F.col("old")) | (F.col("top") != F.col("old"))).isEmpty()
+        parents = lower
+    return parents.withColumnRenamed("parent", "component")
+
+
+def peer_components(flows: DataFrame) -> DataFrame:
+    """One row per address: its component (smallest address in it) and the component size."""
+    edges = flows.select(ipv4_to_long(F.col("src_ip")).alias("u"), ipv4_to_long(F.col("dst_ip")).alias("v"))
+    labels = connected_components(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        long_to_ipv4(F.col("node")).alias("ip"), long_to_ipv4(F.col("component")).alias("component"), "component_size"
     )
