@@ -8,9 +8,10 @@ left out, and all pairs within that distance meet under some key.  Pairs as
 similar as the threshold that meet nowhere are about five in a million.
 
 Documents with equal shingle sets count once.  Pairs that meet are confirmed on
-their full sets.  Where many documents share a key, they are first compared with
-one of them; whoever joins its group needs no further comparison with it, and
-only pairs that still lie in different groups are compared after that.
+their full sets.  Where documents share a key, they are first compared with one of
+them.  Those that still lie in different groups after that are compared only if
+they also share a rare shingle, which every similar pair does; so neither large
+groups of copies nor common passages lead to all pairs of a key.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtide.llm.arrow_text import Words, mix, text_slices
@@ -29,8 +30,6 @@ from flowtide.operators.graph import connected_components
 SHINGLE = 5
 CHUNKS, CHUNK = 12, 5
 VALUES = CHUNKS * CHUNK
-LEADER_ROUNDS = 4
-PAIRS_PER_MEMBER = 2
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64))[:, None]
 _FACTORS = mix(_SEEDS) | np.uint64(1)
 _PLACES = mix(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -108,37 +107,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _similar_sizes(pairs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) whose set sizes allow the similarity."""
+    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    return pairs.filter(alike).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
+
+
+def _pairs_with_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """Each member of a key with one other member; half of the keys choose by another order, so that groups get several."""
+    order = F.xxhash64("doc", F.pmod("key", F.lit(2)))
+    leader = F.min(F.struct(order, "doc", "size")).alias("leader")
+    leaders = staged(members.groupBy("key").agg(leader).select("key", F.col("leader")["doc"].alias("doc_a"), F.col("leader")["size"].alias("size_a")), "leaders")
+    return _similar_sizes(members.toDF("key", "doc_b", "size_b").join(leaders, "key").filter("doc_a != doc_b"), percent)
+
+
+def _pairs_with_rare_shingles(open_docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``open_docs`` (doc, group) from different groups that share one of their rarest shingles.
+
+    A document of n shingles shares at least ``percent`` of them with any partner,
+    so some shared one is among the rest plus one that are rarest in both.  Passages
+    that many documents have in common are not rare and bring no pairs together.
+    """
+    rows = staged(open_docs.join(sets, "doc").select("doc", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "open-shingles")
+    shared = staged(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1"), "shared-shingles")
+    of_doc = Window.partitionBy("doc")
+    unshared = F.col("size") - F.count(F.lit(1)).over(of_doc)
+    reach = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - unshared
+    rank = F.row_number().over(of_doc.orderBy("documents", "shingle"))
+    rare = rows.join(shared, "shingle").withColumns({"reach": reach, "rank": rank}).filter("rank <= reach")
+    rare = staged(rare.select("shingle", "doc", "size", "group"), "rare-shingles")
+    one, other = (rare.toDF("shingle", *[f"{c}_{side}" for c in ("doc", "size", "group")]) for side in "ab")
+    return _similar_sizes(one.join(other, "shingle").filter("group_a < group_b"), percent)
+
+
+def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Groups of the linked documents among ``members`` (key, doc, size): node and component."""
-    links, labels = None, None
-    for step in range(LEADER_ROUNDS + 1):
-        now = members.withColumn("group", F.col("doc"))
-        if labels is not None:
-            known = labels.select(F.col("node").alias("doc"), F.col("component"))
-            now = members.join(known, "doc", "left").select("key", "doc", "size", F.coalesce("component", "doc").alias("group"))
-        per_group = now.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-        leader = F.min(F.struct(F.xxhash64("doc", F.lit(step)), "doc", "size", "group")).alias("leader")
-        per_key = per_group.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).filter("n * n > within")
-        open_keys = staged(per_key, "open-keys")
-        pending, count = open_keys.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
-        if not pending:
-            break
-        now = staged(now.join(open_keys.select("key"), "key"), "open-members")
-        last = step == LEADER_ROUNDS or pending <= PAIRS_PER_MEMBER * count
-        if last:
-            one, other = (now.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "size", "group")]) for side in "ab")
-            met = one.join(other, "key").filter("group_a < group_b")
-        else:
-            leaders = staged(now.groupBy("key").agg(leader).select("key", *[F.col("leader")[c].alias(f"{c}_a") for c in ("doc", "size", "group")]), "leaders")
-            met = now.toDF("key", "doc_b", "size_b", "group_b").join(leaders, "key").filter("group_a != group_b")
-        alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        pairs = met.filter(alike).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
-        found = staged(_confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
-        if last:
-            break
-    return labels
+    links = staged(_confirmed(_pairs_with_leaders(members, percent), sets, percent), "links")
+    labels = connected_components(links).toDF("doc", "component")
+    now = members.join(labels, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("group"))
+    open_keys = staged(now.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("key"), "open-keys")
+    open_docs = staged(now.join(open_keys, "key").select("doc", "group").distinct(), "open-documents")
+    more = staged(_confirmed(_pairs_with_rare_shingles(open_docs, sets, percent), sets, percent), "links")
+    return labels if more.isEmpty() else connected_components(links.unionByName(more)).toDF("doc", "component")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -161,11 +171,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         docs.join(wanted, "doc_id", "left_semi").withColumnRenamed("doc_id", "doc").mapInArrow(_hash_sets, "doc bigint, shingles array<bigint>"),
         "shingle-sets",
     )
-    labels = _groups(members, sets, percent)
-    groups = classes.select("set_a", "set_b", "doc")
-    if labels is not None:
-        groups = groups.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("doc", F.coalesce("component", "doc"))
-    groups = staged(groups.select("set_a", "set_b", F.col("doc").alias("component")), "groups")
+    groups = classes.join(_groups(members, sets, percent), "doc", "left")
+    groups = staged(groups.select("set_a", "set_b", F.coalesce("component", "doc").alias("component")), "groups")
     own = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
     return sketches.join(groups, ["set_a", "set_b"], "left").select(
         "doc_id",

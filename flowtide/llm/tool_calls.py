@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.session import checkpoint_root
+from flowtide.llm.staging import staged
 
 REFERENCE = '"@([^"]+)"'
 CALL = ["conv_id", "call_id"]
@@ -69,19 +69,20 @@ def call_steps(calls: DataFrame) -> DataFrame:
     step.  Every round settles one more step, so the rounds follow the longest
     chain of calls and not the number of rows.
     """
-    needs = calls.select(*CALL, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed")).checkpoint()
-    steps = calls.select(*CALL).distinct().join(needs, CALL, "left_anti").withColumn("step", F.lit(0)).checkpoint()
+    named = F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))
+    needs = staged(calls.select(*CALL, F.explode(named).alias("needed")), "needed-calls")
+    steps = staged(calls.select(*CALL).distinct().join(needs, CALL, "left_anti").withColumn("step", F.lit(0)), "call-steps")
     waiting = needs
     while not waiting.isEmpty():
         ready = steps.select("conv_id", F.col("call_id").alias("needed"), "step")
         met = waiting.join(ready, ["conv_id", "needed"], "left").groupBy(*CALL).agg(
             F.max("step").alias("step"), F.min(F.col("step").isNotNull()).alias("all_met")
         )
-        settled = met.filter("all_met").select(*CALL, (F.col("step") + 1).alias("step")).checkpoint()
+        settled = staged(met.filter("all_met").select(*CALL, (F.col("step") + 1).alias("step")), "call-steps")
         if settled.isEmpty():
             break
-        steps = steps.unionByName(settled).checkpoint()
-        waiting = waiting.join(settled, CALL, "left_anti").checkpoint()
+        steps = steps.unionByName(settled)
+        waiting = staged(waiting.join(settled, CALL, "left_anti"), "needed-calls")
     return steps
 
 
@@ -96,11 +97,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     without blanks and with sorted keys.  Sort by step and turn to replay a
     conversation.
     """
-    sc = calls.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(calls.sparkSession))
     first = F.min(F.struct("turn", "name", "arguments")).alias("call")
-    calls = calls.dropna(subset=CALL).groupBy(*CALL).agg(first).select(*CALL, "call.*").checkpoint()
+    calls = calls.dropna(subset=CALL).groupBy(*CALL).agg(first).select(*CALL, "call.*")
+    calls = staged(calls, "calls")
     answer = F.min(F.struct("turn", "content")).alias("answer")
     answers = results.dropna(subset=CALL).groupBy(*CALL).agg(answer).select(*CALL, F.col("answer")["content"].alias("result"), F.lit(True).alias("answered"))
     linked = check_arguments(calls, tools).join(call_steps(calls), CALL, "left").join(answers.hint("shuffle_hash"), CALL, "left")
