@@ -121,18 +121,22 @@ def ewma_bandwidth_baseline(minute_rollup: DataFrame, alpha: float = 0.1) -> Dat
     )
 
 
-def bandwidth_forecast(minute_rollup: DataFrame, as_of=None, hours: int = 6, history_days: int = 7) -> DataFrame:
+def bandwidth_forecast(minute_rollup: DataFrame, as_of=None, hours: int = 6, history_days: int | None = None) -> DataFrame:
     """Per-minute bytes forecast for the ``hours`` after ``as_of``.
 
     Seasonal profile: for each minute of the day, the mean and sample
     deviation of merged bytes at that minute over the ``history_days``
-    before ``as_of`` (minutes without traffic count as zero).  A future
+    before ``as_of``, or all history without it (minutes without traffic count as zero).  A future
     minute gets the profile of its minute of day; ``samples`` says how many
     days had traffic then.
     """
-    if hours <= 0 or history_days <= 0:
+    if hours <= 0 or (history_days is not None and history_days <= 0):
         raise ValueError("hours and history_days must be positive")
     start = as_of_seconds(as_of).replace(second=0)
+    if history_days is None:
+        span = F.timestamp_diff("MINUTE", F.min("minute"), ts_literal(start))
+        minutes = minute_rollup.filter(F.col("minute") < ts_literal(start)).agg(span).first()[0] or 1
+        history_days = -(-minutes // 1440)
     hist_from = start - dt.timedelta(days=history_days)
     totals = minute_bytes(
         minute_rollup.filter((F.col("minute") >= ts_literal(hist_from)) & (F.col("minute") < ts_literal(start)))
@@ -163,19 +167,20 @@ def bandwidth_forecast(minute_rollup: DataFrame, as_of=None, hours: int = 6, his
     )
 
 
-def source_anomaly_scores(flows: DataFrame, as_of=None, recent_hours: int = 24, history_days: int = 14) -> DataFrame:
+def source_anomaly_scores(flows: DataFrame, as_of=None, recent_hours: int = 24, history_days: int | None = None) -> DataFrame:
     """Score each source's last ``recent_hours`` against its own hourly history.
 
     Model: per source, the mean and sample deviation of log(1 + bytes per
-    hour) over its active hours in the ``history_days`` before the recent
-    window.  Score: how many deviations the recent hourly mean of
+    hour) over its active hours before the recent window (of the last
+    ``history_days``, if given).  Score: how many deviations the recent hourly mean of
     log(1 + bytes) lies above the source's mean.  Sources new in the recent
     window get no score (null) but are listed.
     """
     end = as_of_seconds(as_of)
     recent_from = end - dt.timedelta(hours=recent_hours)
-    hist_from = recent_from - dt.timedelta(days=history_days)
-    window = flows.filter((F.col("ts") >= ts_literal(hist_from)) & (F.col("ts") < ts_literal(end)))
+    window = flows.filter(F.col("ts") < ts_literal(end))
+    if history_days is not None:
+        window = window.filter(F.col("ts") >= ts_literal(recent_from - dt.timedelta(days=history_days)))
     hourly = window.groupBy("src_ip", F.date_trunc("hour", "ts").alias("hour")).agg(checked_sum("bytes").alias("b"))
     is_recent = F.col("hour") >= ts_literal(recent_from)
     logb = F.log1p(F.col("b").cast("double"))

@@ -67,10 +67,14 @@ def search_logs(logs: DataFrame, contains=(), pattern: str | None = None) -> Dat
     return out
 
 
-def _json_object(line: Column) -> Column:
-    """The trimmed line when it looks like one JSON object, else null."""
-    trimmed = F.trim(line, F.lit(" \t\r\n"))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), trimmed)
+def json_object(text: Column) -> Column:
+    """The text if it is one strict JSON object and nothing else, else null.
+
+    Within brackets, a second value or other text after the object shows as a
+    longer or broken array.  Objects that repeat a name count as broken.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+    return F.when(text.startswith("{") & text.endswith("}") & (F.size(items) == 1), text)
 
 
 def json_whole_number(line: Column, field: str) -> Column:
@@ -79,7 +83,7 @@ def json_whole_number(line: Column, field: str) -> Column:
     ``get_json_object`` returns numbers and strings as text; the text must be
     an optional sign and decimal digits that fit a bigint.
     """
-    raw = F.get_json_object(_json_object(line), f"$.{field}")
+    raw = F.get_json_object(json_object(F.trim(line, F.lit(" \t\r\n"))), f"$.{field}")
     return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("bigint"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
+from flowtide.operators.logs import json_object
 from flowtide.functions import avro_wire
 from flowtide.functions.ipv4 import is_ipv4
 from flowtide.functions.shipping import ship_by_value
@@ -229,7 +230,7 @@ def parse_agent_lines(lines: DataFrame) -> DataFrame:
     strings both survive to the integer checks.
     """
     body = F.regexp_replace(F.trim(F.col("line"), F.lit(" \t\r\n\f\u000b")), AGENT_PREFIX, "")
-    is_object = body.startswith("{") & body.endswith("}") & F.json_object_keys(body).isNotNull()
+    is_object = json_object(body).isNotNull()
     parsed = F.from_json(body, _AGENT_FIELDS)
     return lines.select(
         "*",

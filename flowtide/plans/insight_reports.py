@@ -48,11 +48,11 @@ def ewma_bandwidth_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bandwidth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomaly.bandwidth_forecast(read_table(spark, tables_dir, "minute_rollup"), REPORT_AS_OF, hours=6, history_days=7)
+    return anomaly.bandwidth_forecast(read_table(spark, tables_dir, "minute_rollup"), REPORT_AS_OF, hours=6)
 
 
 def source_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomaly.source_anomaly_scores(_flows(spark, tables_dir), REPORT_AS_OF, recent_hours=24, history_days=14)
+    return anomaly.source_anomaly_scores(_flows(spark, tables_dir), REPORT_AS_OF, recent_hours=24)
 
 
 def talker_peer_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,21 +12,21 @@ from flowtide.operators.traffic import as_of_seconds, ts_literal
 from flowtide.session import use_utc
 
 
-def collect_service_logs(spark: SparkSession, raw_logs: DataFrame, log_root: str, as_of=None, hours: int = 168) -> DataFrame:
+def collect_service_logs(spark: SparkSession, raw_logs: DataFrame, log_root: str, as_of=None, hours: int = 168, collection: str = "all") -> DataFrame:
     """Label raw container lines and store the last ``hours`` of them by UTC day.
 
-    Rows older than the cutoff are never written; days are written with
-    dynamic partition overwrite, so collecting the same lines again
-    replaces them.  Returns the stored table as readers see it.
+    Rows older than the cutoff are never written.  ``collection`` names the
+    piece of the log that ``raw_logs`` holds: a new name adds lines to their
+    days, and the same name again replaces that piece only.  Returns the stored table as readers see it.
     """
     use_utc(spark)
     kept = label_logs(expire_logs(raw_logs, as_of, hours))
     (
-        kept.withColumn("day", F.to_date("ts"))
+        kept.withColumns({"day": F.to_date("ts"), "collection": F.lit(collection)})
         .repartitionByRange("day", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("day", "collection")
         .parquet(log_root)
     )
     return read_logs(spark, log_root, as_of, hours)
@@ -35,5 +35,5 @@ def collect_service_logs(spark: SparkSession, raw_logs: DataFrame, log_root: str
 def read_logs(spark: SparkSession, log_root: str, as_of=None, hours: int = 168) -> DataFrame:
     """The stored log table within retention; older days are pruned as partitions."""
     cutoff = as_of_seconds(as_of) - dt.timedelta(hours=hours)
-    logs = spark.read.schema("ts timestamp, container string, stream string, line string, day date").parquet(log_root)
-    return logs.filter((F.col("day") >= F.lit(cutoff.date().isoformat()).cast("date")) & (F.col("ts") >= ts_literal(cutoff))).drop("day")
+    logs = spark.read.schema("ts timestamp, container string, stream string, line string, day date, collection string").parquet(log_root)
+    return logs.filter((F.col("day") >= F.lit(cutoff.date().isoformat()).cast("date")) & (F.col("ts") >= ts_literal(cutoff))).drop("day", "collection")

@@ -18,7 +18,7 @@ from flowtide.operators.messages import classify, decode_messages, parse_agent_l
 from flowtide.operators.rollups import merge_minute_partials, merge_talker_partials, minute_partials, talker_partials
 from flowtide.operators.traffic import as_of_seconds
 from flowtide.session import use_utc
-from flowtide.sources.store import SORT_KEY, FlowStore
+from flowtide.sources.store import BACKFILL_BATCH_BASE, SORT_KEY, FlowStore
 
 STORED_COLS = [f.name for f in schemas.STORED_FLOW.fields]
 
@@ -124,12 +124,8 @@ def load_raw_flows(spark: SparkSession, flows: DataFrame, store_root: str) -> Fl
     return store
 
 
-# Backfilled days get batch ids in their own range: this base plus the day
-# number since 1970-01-01, so a day always maps to the same batch id.
-BACKFILL_BATCH_BASE = 1_000_000_000_000
-
-
 def backfill_batch_id(day) -> int:
+    """A day's own batch id: the start of the backfill range plus the days since 1970-01-01."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return BACKFILL_BATCH_BASE + (day - dt.date(1970, 1, 1)).days
@@ -152,8 +148,8 @@ def backfill_from_archive(spark: SparkSession, archive_root: str, days, store_ro
     chosen = archive.filter(F.col("day").isin([d.isoformat() for d in wanted]))
     batch = F.lit(BACKFILL_BATCH_BASE) + F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
     stamped = stamp_ingest_time(classify(decode_messages(chosen)), _millis(at))
-    store.ingest(stamped, batch, ["topic", "partition", "offset"])
     ids = [backfill_batch_id(d) for d in wanted]
+    store.ingest(stamped, batch, ["topic", "partition", "offset"], ids)
     flows = store.flows().filter(F.col("batch_id").isin(ids)).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("accepted"), F.sum("bytes").cast("bigint").alias("total_bytes")
     )
@@ -193,16 +189,14 @@ def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 1
     boundary = {d: info for d, info in (state.get("rewritten") or {}).items() if d >= drop_before}
     if keep_from.time() != dt.time(0) and keep_from.date().isoformat() >= drop_before:
         day = keep_from.date().isoformat()
-        current = store.flows().filter(F.to_date("ts") == F.lit(day).cast("date"))
-        through = store.read_folder("flows", schemas.RAW_FLOW, [("day", "date")]).filter(
-            F.col("day") == F.lit(day).cast("date")
-        ).agg(F.max("batch_id")).first()[0]
+        midnight = dt.datetime.combine(keep_from.date(), dt.time(0), dt.timezone.utc)
+        current = store.flows(midnight, midnight + dt.timedelta(days=1))
         gen = int(state.get("version", 0)) + 1
         kept = current.filter(F.col("ts") >= F.lit(keep_from))
         kept.write.mode("errorifexists").option("compression", "zstd").parquet(
             store.path(f"flows_rewrites/day={day}/gen={gen}")
         )
-        boundary[day] = {"batch_through": -1 if through is None else int(through), "gen": gen}
+        boundary[day] = store.coverage("flows", day) | {"gen": gen}
     state.update({"drop_days_before": drop_before, "rewritten": boundary})
     store.save_retention_state(state)
     return store.flows()
@@ -221,31 +215,31 @@ def compact_flow_days(spark: SparkSession, store_root: str, days=None, min_batch
     store = FlowStore(spark, store_root)
     state = store.retention_state()
     raw = store.read_folder("flows", StructType(), [("day", "date"), ("batch_id", "long")])
-    per_day = raw.groupBy("day").agg(F.max("batch_id").alias("through"), F.countDistinct("batch_id").alias("batches"))
+    per_day = raw.groupBy("day").agg(F.countDistinct("batch_id").alias("batches"))
     if days is not None:
         per_day = per_day.filter(F.col("day").isin([str(d) for d in days]))
     else:
         per_day = per_day.filter(F.col("batches") >= min_batches)
     if state.get("drop_days_before"):
         per_day = per_day.filter(F.col("day") >= F.lit(state["drop_days_before"]).cast("date"))
-    if state.get("truncated_through") is not None:
-        per_day = per_day.filter(F.col("through") > int(state["truncated_through"]))
-    chosen = {r["day"].isoformat(): int(r["through"]) for r in per_day.collect()}
+    chosen = sorted(r["day"].isoformat() for r in per_day.collect())
     if chosen:
         gen = int(state.get("version", 0)) + 1
-        current = store.flows().withColumn("day", F.to_date("ts")).filter(F.col("day").isin(list(chosen)))
+        covered = {day: store.coverage("flows", day) for day in chosen}
+        after = dt.date.fromisoformat(chosen[-1]) + dt.timedelta(days=1)
+        current = store.flows(chosen[0], after.isoformat()).withColumn("day", F.to_date("ts")).filter(F.col("day").isin(chosen))
         (
             current.withColumn("gen", F.lit(gen).cast("long"))
             .repartitionByRange("day", "ts")
-            .sortWithinPartitions("day", *SORT_KEY)
+            .sortWithinPartitions("day", "gen", *SORT_KEY)
             .write.mode("append")
             .option("compression", "zstd")
             .partitionBy("day", "gen")
             .parquet(store.path("flows_rewrites"))
         )
         rewritten = dict(state.get("rewritten") or {})
-        for day, through in chosen.items():
-            rewritten[day] = {"batch_through": through, "gen": gen}
+        for day in chosen:
+            rewritten[day] = covered[day] | {"gen": gen}
         state["rewritten"] = rewritten
         store.save_retention_state(state)
     return store.flows()
@@ -255,8 +249,7 @@ def truncate_flows(spark: SparkSession, store_root: str) -> DataFrame:
     """Empty the raw table only; rollups keep their totals.  One row: table name and row count."""
     store = FlowStore(spark, store_root)
     state = store.retention_state()
-    top = store.max_batch_id()
-    state.update({"truncated_through": -1 if top is None else int(top), "rewritten": {}})
+    state.update({"truncated": store.coverage("flows"), "rewritten": {}})
     store.save_retention_state(state)
     return store.flows().agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("flows").alias("table_name"), "row_count"
@@ -264,7 +257,7 @@ def truncate_flows(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def compact_rollup(spark: SparkSession, store_root: str, kind: str) -> DataFrame:
-    """Collapse a rollup to one row per key as a new base named for the last batch covered.
+    """Collapse a rollup to one row per key as a new base, stamped with the last batch covered.
 
     Deltas up to that batch are retired: readers skip them once the base
     exists.  Compacting again without new deltas writes nothing.
@@ -277,7 +270,7 @@ def compact_rollup(spark: SparkSession, store_root: str, kind: str) -> DataFrame
     if covered is None:
         covered = -1
     merged = merge_talker_partials(partials) if kind == "talker" else merge_minute_partials(partials)
-    store.write_base(kind, merged, covered)
+    store.write_base(kind, merged.withColumn("batch_id", F.lit(covered).cast("long")))
     base = store.talker_rollup() if kind == "talker" else store.minute_rollup()
     return base.withColumnRenamed("batch_id", "covered_through")
 
@@ -291,8 +284,6 @@ def rebuild_rollups_from_flows(spark: SparkSession, store_root: str) -> DataFram
     """
     store = FlowStore(spark, store_root)
     flows = store.flows()
-    top = store.max_batch_id()
-    covered = -1 if top is None else int(top)
-    store.write_base("talker", talker_partials(flows, by_batch=True), covered, keep_batch_ids=True)
-    store.write_base("minute", minute_partials(flows, by_batch=True), covered, keep_batch_ids=True)
+    store.write_base("talker", talker_partials(flows, by_batch=True), is_merged=False)
+    store.write_base("minute", minute_partials(flows, by_batch=True), is_merged=False)
     return merge_talker_partials(store.talker_rollup())

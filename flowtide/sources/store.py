@@ -7,14 +7,16 @@ Layout under the store root::
     rejects/batch_id=<n>/                     quarantined messages or lines
     talker_deltas/batch_id=<n>/               per-source partial sums of one batch
     minute_deltas/batch_id=<n>/               per-minute partial sums of one batch
-    talker_base/covered_through=<n>/          compacted per-source rollup
-    minute_base/covered_through=<n>/          compacted per-minute rollup
-    _state/version=<v>/                       raw-table retention state (tiny JSON)
+    talker_base/version=<v>/                  compacted or rebuilt per-source rollup
+    minute_base/version=<v>/                  compacted or rebuilt per-minute rollup
+    _state/version=<v>/                       what bases, rewrites and truncation cover (tiny JSON)
 
 Every write of a batch uses dynamic partition overwrite keyed by its batch
-id, so replaying a batch replaces its own output and never adds to it.
-Readers take the newest rollup base plus the deltas after it, so compaction
-writes a new base path and never overwrites one that may be read.  Retention
+id, so replaying a batch replaces its own output and never adds to it; what an
+earlier run of the batch wrote and the new one does not is excluded in
+``_state``.  Readers take the current rollup base plus the deltas it does not
+cover, so compaction writes a new base path and never overwrites one that may be
+read.  Retention
 and truncation are recorded as partition-level exclusions in ``_state``;
 readers turn them into partition filters, so expired days are never read.
 No maintenance job deletes files.
@@ -36,8 +38,11 @@ from flowtide.operators.rollups import minute_partials, talker_partials
 from flowtide.session import use_utc
 
 SORT_KEY = ["ts", "src_ip", "dst_ip", "dst_port", "protocol"]
+# Batches of backfilled days have ids from here on, all others below.
+BACKFILL_BATCH_BASE = 1_000_000_000_000
 # Ranged reads list the day folders of ranges up to this many days by name.
 MAX_LISTED_DAYS = 400
+REJECT_COLUMNS = "topic string, partition int, offset bigint, agent string, line string, reason string"
 TALKER_DELTA_COLS = ["src_ip", "total_bytes", "total_packets", "last_seen"]
 MINUTE_DELTA_COLS = ["minute", "total_bytes", "total_packets"]
 
@@ -46,6 +51,17 @@ def _day_literal(day) -> F.Column:
     return F.to_date(F.lit(str(day)))
 
 
+def _is_covered(covered: dict) -> F.Column:
+    """Whether ``batch_id`` is covered: ordinary batches up to the last one, backfilled days one by one."""
+    batch = F.col("batch_id")
+    return F.when(batch < BACKFILL_BATCH_BASE, batch <= int(covered["through"])).otherwise(batch.isin(covered["backfills"]))
+
+
+def _join_covered(one: dict, other: dict | None) -> dict:
+    other = other or {"through": -1, "backfills": []}
+    return {"through": max(one["through"], other["through"]), "backfills": sorted({*one["backfills"], *other["backfills"]})}
+
+
 class FlowStore:
     """A flow store rooted at ``root`` (any Hadoop-compatible folder)."""
 
@@ -112,7 +128,7 @@ class FlowStore:
         state_df = self.read_folder("_state", StructType().add("state", "string"), [("version", "long")])
         latest = state_df.orderBy(F.desc("version")).limit(1).collect()
         if not latest:
-            return {"version": 0, "drop_days_before": None, "rewritten": {}, "truncated_through": None}
+            return {"version": 0, "drop_days_before": None, "rewritten": {}, "truncated": None}
         state = json.loads(latest[0]["state"])
         state["version"] = latest[0]["version"]
         return state
@@ -141,7 +157,7 @@ class FlowStore:
             flows.select(*cols)
             .withColumn("day", F.to_date("ts"))
             .hint("rebalance", "day")
-            .sortWithinPartitions("day", *SORT_KEY)
+            .sortWithinPartitions("day", "batch_id", *SORT_KEY)
         )
         self._write_partitions(out, "flows", ["day", "batch_id"])
 
@@ -154,7 +170,7 @@ class FlowStore:
         state = self.retention_state()
         days = None
         if start is not None and end is not None:
-            first, last = _as_utc(start).date(), _as_utc(end).date()
+            first, last = _as_utc(start).date(), _last_day(end)
             if (last - first).days <= MAX_LISTED_DAYS:
                 days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
         raw = self.read_folder("flows", schemas.RAW_FLOW, [("day", "date")], days)
@@ -164,10 +180,12 @@ class FlowStore:
         if state.get("drop_days_before"):
             keep_raw = keep_raw & (F.col("day") >= _day_literal(state["drop_days_before"]))
         for day, info in (state.get("rewritten") or {}).items():
-            keep_raw = keep_raw & ~((F.col("day") == _day_literal(day)) & (F.col("batch_id") <= int(info["batch_through"])))
+            keep_raw = keep_raw & ~((F.col("day") == _day_literal(day)) & _is_covered(info))
             keep_rw = keep_rw | ((F.col("day") == _day_literal(day)) & (F.col("gen") == int(info["gen"])))
-        if state.get("truncated_through") is not None:
-            keep_raw = keep_raw & (F.col("batch_id") > int(state["truncated_through"]))
+        if state.get("truncated"):
+            keep_raw = keep_raw & ~_is_covered(state["truncated"])
+        for day, batch in (state.get("replaced") or {}).get("flows", []):
+            keep_raw = keep_raw & ~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch))
         cols = [f.name for f in schemas.RAW_FLOW.fields] + ["day"]
         table = raw.filter(keep_raw).select(*cols).unionByName(rewrites.filter(keep_rw).select(*cols))
         bounds = F.lit(True)
@@ -176,7 +194,7 @@ class FlowStore:
             bounds = bounds & (F.col("day") >= _day_literal(s.date())) & (F.col("ts") >= F.lit(s))
         if end is not None:
             e = _as_utc(end)
-            bounds = bounds & (F.col("day") <= _day_literal(e.date())) & (F.col("ts") < F.lit(e))
+            bounds = bounds & (F.col("day") <= _day_literal(_last_day(end))) & (F.col("ts") < F.lit(e))
         return table.filter(bounds).drop("day")
 
     def batch_flows(self, batch_id: int) -> DataFrame:
@@ -193,16 +211,24 @@ class FlowStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "matches 0 files" in str(exc):
                 return self.spark.createDataFrame([], schemas.RAW_FLOW)
             raise
+        for day, batch in (self.retention_state().get("replaced") or {}).get("flows", []):
+            rows = rows.filter(~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch)))
         return rows.select(*cols)
 
+    def coverage(self, name: str, day=None) -> dict:
+        """All batches a table holds: the last ordinary id, and every backfilled day's id."""
+        partitions = [("day", "date"), ("batch_id", "long")] if name == "flows" else [("batch_id", "long")]
+        ids = self.read_folder(name, StructType(), partitions)
+        if day is not None:
+            ids = ids.filter(F.col("day") == _day_literal(day))
+        is_backfill = F.col("batch_id") >= BACKFILL_BATCH_BASE
+        found = ids.agg(F.max(F.when(~is_backfill, F.col("batch_id"))).alias("through"), F.collect_set(F.when(is_backfill, F.col("batch_id"))).alias("backfills")).first()
+        return {"through": -1 if found["through"] is None else found["through"], "backfills": sorted(found["backfills"])}
+
     def max_batch_id(self) -> int | None:
-        """Largest batch id in the raw table, rejects or rollup deltas (partition values only)."""
-        found = []
-        for name, schema in (("flows", schemas.RAW_FLOW), ("talker_deltas", None), ("minute_deltas", None), ("rejects", None)):
-            df = self.read_folder(name, schema or StructType(), [("batch_id", "long")])
-            found.append(df.agg(F.max("batch_id")).first()[0])
-        found = [f for f in found if f is not None]
-        return max(found) if found else None
+        """Largest id of an ordinary batch in the raw table, rejects or rollup deltas (partition values only)."""
+        top = max(self.coverage(name)["through"] for name in ("flows", "talker_deltas", "minute_deltas", "rejects"))
+        return None if top < 0 else top
 
     # ------------------------------------------------------------ rejects and rollups
     def write_rejects(self, rejects: DataFrame, batch_id: int | None = None) -> None:
@@ -211,7 +237,35 @@ class FlowStore:
         self._write_partitions(rejects.hint("rebalance", "batch_id"), "rejects", ["batch_id"])
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.path("rejects")).parquet(self.path("rejects"))
+        """Quarantined messages (topic, partition, offset) and agent lines (agent, line) with their reasons."""
+        rows = self.read_folder("rejects", StructType.fromDDL(REJECT_COLUMNS), [("batch_id", "long")])
+        return rows.filter(~F.col("batch_id").isin(self._replaced("rejects")))
+
+    def _replaced(self, name: str) -> list[int]:
+        return [batch for _, batch in (self.retention_state().get("replaced") or {}).get(name, [])]
+
+    def _record_replaced(self, written: dict[str, DataFrame], batch_ids: list[int]) -> None:
+        """Exclude partitions of ``batch_ids`` that an earlier run wrote and this one did not."""
+        state = self.retention_state()
+        replaced = {}
+        for name, rows in written.items():
+            keys = ["day", "batch_id"] if name == "flows" else ["batch_id"]
+            stored = self.read_folder(name, StructType(), [(k, "date" if k == "day" else "long") for k in keys])
+            old = stored.filter(F.col("batch_id").isin(batch_ids)).select(*keys).distinct().join(rows.select(*keys).distinct(), keys, "left_anti")
+            others = [x for x in (state.get("replaced") or {}).get(name, []) if x[1] not in batch_ids]
+            replaced[name] = others + [[str(r["day"]) if name == "flows" else None, r["batch_id"]] for r in old.collect()]
+        if replaced != (state.get("replaced") or {name: [] for name in written}):
+            self.save_retention_state(state | {"replaced": replaced})
+
+    def _was_written(self, batch_id: int) -> bool:
+        for pattern in (f"rejects/batch_id={batch_id}", f"talker_deltas/batch_id={batch_id}"):
+            try:
+                if self.spark.read.schema("reason string").parquet(self.path(pattern)).inputFiles():
+                    return True
+            except Exception as exc:  # never written
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+        return False
 
     def write_rollup_deltas(self, flows: DataFrame, batch_id: int | None = None) -> None:
         """Per-source and per-minute partial sums of one batch, stored under its id.
@@ -231,16 +285,16 @@ class FlowStore:
     def _rollup(self, kind: str) -> DataFrame:
         schema = schemas.TALKER_ROLLUP if kind == "talker" else schemas.MINUTE_ROLLUP
         cols = [f.name for f in schema.fields]
-        base = self.read_folder(f"{kind}_base", schema, [("covered_through", "long")])
-        covered = base.agg(F.max("covered_through")).first()[0]
         deltas = self.read_folder(f"{kind}_deltas", schema, [("batch_id", "long")]).select(*cols)
-        if covered is None:
+        deltas = deltas.filter(~F.col("batch_id").isin(self._replaced(f"{kind}_deltas")))
+        base = (self.retention_state().get("bases") or {}).get(kind)
+        if base is None:
             return deltas
-        newest = base.filter(F.col("covered_through") == covered).select(*cols)
-        return newest.unionByName(deltas.filter(F.col("batch_id") > covered))
+        current = self.spark.read.schema(schema).parquet(self.path(f"{kind}_base/version={base['version']}"))
+        return current.select(*cols).unionByName(deltas.filter(~_is_covered(base)))
 
     def talker_rollup(self) -> DataFrame:
-        """Partial per-source rows: newest base plus the deltas it does not cover."""
+        """Partial per-source rows: current base plus the deltas it does not cover."""
         return self._rollup("talker")
 
     def minute_rollup(self) -> DataFrame:
@@ -253,44 +307,58 @@ class FlowStore:
         self._write_partitions(talkers, "talker_deltas", ["batch_id"])
         self._write_partitions(minutes, "minute_deltas", ["batch_id"])
 
-    def write_base(self, kind: str, merged: DataFrame, covered_through: int, keep_batch_ids: bool = False) -> bool:
-        """Write a rollup base under a new path; False when that base already exists.
+    def write_base(self, kind: str, merged: DataFrame, is_merged: bool = True) -> bool:
+        """Make ``merged`` the rollup's base in place of all batches stored so far.
 
-        A compacted base stamps every row with ``covered_through``; a rebuilt
-        base may keep one partial row per batch (``keep_batch_ids``).
+        A merged base has one row per key; a rebuilt one may keep a row per batch.
+        Returns False, without writing, where a merged base covers the same batches
+        already.
         """
-        path = self.path(f"{kind}_base/covered_through={int(covered_through)}")
-        existing = self.read_folder(f"{kind}_base", StructType(), [("covered_through", "long")])
-        if existing.filter(F.col("covered_through") == int(covered_through)).limit(1).count():
+        state = self.retention_state()
+        bases = state.get("bases") or {}
+        now = bases.get(kind)
+        covered = _join_covered(self.coverage(f"{kind}_deltas"), now)
+        if is_merged and now and now["is_merged"] and _join_covered(now, None) == covered:
             return False
-        if not keep_batch_ids:
-            merged = merged.withColumn("batch_id", F.lit(int(covered_through)).cast("long"))
-        merged.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        version = int(state["version"]) + 1
+        merged.write.mode("errorifexists").option("compression", "zstd").parquet(self.path(f"{kind}_base/version={version}"))
+        self.save_retention_state(state | {"bases": bases | {kind: covered | {"version": version, "is_merged": is_merged}}})
         return True
 
     # ------------------------------------------------------------ batch ingest
-    def ingest(self, classified: DataFrame, batch_id, reject_cols: list[str]) -> None:
+    def ingest(self, classified: DataFrame, batch_id, reject_cols: list[str], batch_ids: list[int] | None = None) -> None:
         """Write classified records: rejects, raw rows and both rollup deltas.
 
         ``classified`` holds decoded records with ``reason`` and
         ``ingested_at``.  ``batch_id`` is one id for the whole batch, or a
-        Column giving each record's batch (several batches in one job).  The
+        Column giving each record's batch (several batches in one job, whose
+        ids are ``batch_ids``).  A batch that ran before is replaced whole.  The
         input is persisted once, since four outputs read it.
         """
         from flowtide.operators.messages import accepted
 
         if isinstance(batch_id, int):
-            batch_id = F.lit(batch_id)
+            batch_ids, batch_id = [batch_id], F.lit(batch_id)
+        ran_before = [b for b in batch_ids or [] if self._was_written(b)]
         classified = classified.withColumn("batch_id", batch_id.cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.write_rejects(classified.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason", "batch_id"))
+            bad = classified.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason", "batch_id")
+            self.write_rejects(bad)
             good = accepted(classified, ["ingested_at", "batch_id"])
             self.append_flows(good)
             self.write_rollup_deltas(good)
+            if ran_before:
+                good = good.withColumn("day", F.to_date("ts"))
+                self._record_replaced({"flows": good, "rejects": bad, "talker_deltas": good, "minute_deltas": good}, ran_before)
         finally:
             classified.unpersist()
 
 
+def _last_day(end) -> dt.date:
+    """The last UTC day with instants before ``end``."""
+    return (_as_utc(end) - dt.timedelta(microseconds=1)).date()
+
+
 def _as_utc(value) -> dt.datetime:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
