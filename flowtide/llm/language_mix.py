@@ -84,10 +84,11 @@ def train(labelled: DataFrame) -> LanguageModel:
             yield pa.record_batch({"lang": pa.array([name] * len(seen), pa.string()), "bucket": pa.array(seen, pa.int32()), "n": pa.array(total[seen], pa.int64())})
 
     texts = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    counts = texts.mapInArrow(count, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(set(counts["lang"]))
+    counts = texts.mapInArrow(count, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    names = counts.column("lang").to_pylist()
+    languages = sorted(set(names))
     table = np.full((1 << BUCKET_BITS, len(languages)), 0.5)
-    table[counts["bucket"], [languages.index(x) for x in counts["lang"]]] += counts["n"]
+    table[counts.column("bucket").to_numpy(), np.array([languages.index(x) for x in names], dtype=np.int64)] += counts.column("n").to_numpy()
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 

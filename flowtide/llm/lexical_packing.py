@@ -44,9 +44,9 @@ def term_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
         seen = np.flatnonzero(sums)
         yield pa.record_batch({"term": pa.array(seen, pa.int32()), "n": pa.array(sums[seen])})
 
-    found = docs.select("text").mapInArrow(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((1 << TERM_BITS) + 2)
-    counts[found["term"]] = found["n"]
+    counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
     n, total = counts[-2:]
     return np.log1p((n - counts[:-2] + 0.5).clip(0.5) / (counts[:-2] + 0.5)).astype(np.float32), float(total / max(n, 1))
 

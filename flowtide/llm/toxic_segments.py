@@ -59,6 +59,7 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, texts: np.ndarray) -> np.nda
     feature's share of toxic texts differs from the average must exceed the log of
     the number of features; without it the log-odds are 0, or NaN in rare features.
     """
+    toxic, clean = toxic.astype(np.float64), clean.astype(np.float64)
     total = toxic + clean
     average = texts[1] / texts.sum()
     prior = PRIOR_TEXTS * (total + 0.5) / texts.sum()
@@ -95,10 +96,11 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
     rows = labelled.filter("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")).dropDuplicates()
     sums = rows.mapInArrow(count, "bucket int, clean int, toxic int").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    found = sums.toPandas()
-    counts = np.zeros((2, width + 1))
-    counts[:, found["bucket"]] = found[["clean", "toxic"]].to_numpy().T
-    texts, counts = counts[:, width] + 1, counts[:, :width]
+    found = sums.toArrow()
+    counts = np.zeros((2, width + 1), dtype=np.float32)
+    for row, name in zip(counts, ("clean", "toxic")):
+        row[found.column("bucket").to_numpy()] = found.column(name).to_numpy()
+    texts, counts = counts[:, width].astype(np.float64) + 1, counts[:, :width]
     counts = counts.reshape(2, TABLES, -1)
     scores = np.array([_log_odds(toxic, clean, texts) for clean, toxic in zip(*counts)]) - DRIFT
     rate, factor = _extreme_values(scores[0], counts[0, 0])
