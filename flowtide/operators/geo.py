@@ -40,12 +40,16 @@ def match_ranges(df: DataFrame, ranges: DataFrame, ip_col: str = "src_ip", keep:
 
 
 def geo_heatmap(flows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Flows, bytes and distinct sources per region; unmatched flows under region null."""
-    matched = match_ranges(flows.select("src_ip", "bytes"), ranges, keep=["region"])
-    return matched.groupBy("region").agg(
-        F.count(F.lit(1)).alias("flows"),
+    """Flows, bytes and distinct sources per region; unmatched flows under region null.
+
+    Flows are summed per source first, so each source is matched once however
+    many flows it has.
+    """
+    sources = flows.groupBy("src_ip").agg(F.count(F.lit(1)).alias("flows"), checked_sum("bytes").alias("bytes"))
+    return match_ranges(sources, ranges, keep=["region"]).groupBy("region").agg(
+        F.sum("flows").alias("flows"),
         checked_sum("bytes").alias("total_bytes"),
-        F.countDistinct("src_ip").alias("sources"),
+        F.count("src_ip").alias("sources"),
     )
 
 

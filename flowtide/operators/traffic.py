@@ -194,11 +194,11 @@ def backlog_alerts(flows: DataFrame, interval: str = "1 minute", threshold: int
     task orders the whole history.
     """
     seconds = interval_seconds(interval)
-    one = F.lit(1).cast("bigint")
-    arrivals = flows.select(floor_time(F.col("ts"), seconds).alias("bucket_start"), one.alias("a"), (one * 0).alias("i"))
-    inserts = flows.select(floor_time(F.col("ingested_at"), seconds).alias("bucket_start"), (one * 0).alias("a"), one.alias("i"))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    arrival = F.struct(floor_time(F.col("ts"), seconds).alias("bucket_start"), one.alias("a"), zero.alias("i"))
+    insert = F.struct(floor_time(F.col("ingested_at"), seconds).alias("bucket_start"), zero.alias("a"), one.alias("i"))
     buckets = (
-        arrivals.unionByName(inserts)
+        flows.select(F.inline(F.array(arrival, insert)))
         .groupBy("bucket_start")
         .agg(F.sum("a").alias("arrivals"), F.sum("i").alias("inserts"))
         .withColumn("net", F.col("arrivals") - F.col("inserts"))
@@ -214,15 +214,16 @@ def running_total(series: DataFrame, order_col: str, value_col: str, step_second
     when it exceeds a day).  Within a block a window partitioned by block
     runs in parallel; each block adds the sum of all earlier blocks, found
     by a log-depth doubling scan over the per-block totals, so no task
-    orders the whole series.
+    orders the whole series.  The series is checkpointed, so what it is made
+    from is read once.
     """
     from flowtide.operators.scans import prefix_compose
 
     block_seconds = max(86400, step_seconds)
-    blocked = series.withColumn("_block", F.floor(F.unix_seconds(F.col(order_col)) / block_seconds))
+    blocked = series.withColumn("_block", F.floor(F.unix_seconds(F.col(order_col)) / block_seconds)).checkpoint()
     within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = blocked.withColumn("_local", F.sum(value_col).over(within))
-    totals = blocked.groupBy("_block").agg(F.sum(value_col).alias("_total")).checkpoint()
+    totals = blocked.groupBy("_block").agg(F.sum(value_col).alias("_total"))
     bounds = totals.agg(F.min("_block").alias("lo"), F.max("_block").alias("hi")).first()
     if bounds["lo"] is None:
         return local.withColumn("backlog", F.col("_local").cast("bigint")).drop("_block", "_local")

@@ -15,7 +15,8 @@ def publish_messages(messages: DataFrame, target: str, topic: str = "flow-teleme
     ``kafka.bootstrap.servers`` and any ``kafka.*`` options; the connector
     must be on the classpath).  Any other target is a folder whose
     ``partition=<n>`` sub-folders follow pmod(hash(key), partitions), the
-    same spread a keyed producer gives.
+    same spread a keyed producer gives.  Spark splits large partitions among
+    several tasks, so their number does not limit the write.
     """
     if target == "kafka":
         writer = messages.select("key", "value").write.format("kafka").option("topic", topic)
@@ -26,7 +27,7 @@ def publish_messages(messages: DataFrame, target: str, topic: str = "flow-teleme
     part = F.pmod(F.hash("key"), F.lit(int(partitions)))
     (
         messages.select("key", "value", F.lit(topic).alias("topic"), part.alias("partition"))
-        .repartition(int(partitions), "partition")
+        .hint("rebalance", "partition")
         .write.mode("errorifexists")
         .partitionBy("partition")
         .parquet(target)

@@ -1,7 +1,9 @@
 """Custom operators checked against brute-force versions on small built rows."""
 
 import datetime as dt
+import math
 import random
+import statistics
 
 import pandas as pd
 import pytest
@@ -69,7 +71,9 @@ def test_components_match_union_find(spark):
             x = parent[x]
         return x
 
-    num = lambda s: tuple(int(p) for p in s.split("."))
+    def num(s):
+        return tuple(int(p) for p in s.split("."))
+
     for a, b in edges:
         ra, rb = find(a), find(b)
         if ra != rb:
@@ -142,6 +146,24 @@ def test_forecast_uses_the_daily_profile(spark):
     assert at[T0 + dt.timedelta(days=7, minutes=61)]["forecast_bytes"] == 0
 
 
+def test_source_scores_compare_recent_hours_with_all_history(spark):
+    as_of = T0 + dt.timedelta(days=40)
+    history, recent = [100, 300, 200], [5000, 7000]
+    rows = [(T0 + dt.timedelta(hours=h), "a", b) for h, b in enumerate(history)]
+    rows += [(as_of - dt.timedelta(hours=h + 1), "a", b) for h, b in enumerate(recent)] + [(as_of - dt.timedelta(hours=1), "new", 5), (T0, "gone", 5)]
+    flows = spark.createDataFrame(rows, "ts timestamp, src_ip string, bytes bigint")
+    got = {r["src_ip"]: (r["recent_bytes"], r["history_hours"], r["score"]) for r in anomaly.source_anomaly_scores(flows, as_of, 24).collect()}
+    past, now = ([math.log1p(b) for b in x] for x in (history, recent))
+    want = (statistics.mean(now) - statistics.mean(past)) / statistics.stdev(past)
+    assert got == {"a": (12000, 3, pytest.approx(want)), "new": (5, 0, None)}
+
+
+def test_few_sources_per_minute_are_counted_exactly(spark):
+    rows = [(T0 + dt.timedelta(seconds=s), f"s{s % 7}") for s in range(90)]
+    got = sketches.approx_distinct_sources_per_minute(spark.createDataFrame(rows, "ts timestamp, src_ip string")).collect()
+    assert {r["minute"].astimezone(UTC): r["sources_estimate"] for r in got} == {T0: 7, T0 + dt.timedelta(minutes=1): 7}
+
+
 def test_quantiles_stay_within_the_rank_bound(spark):
     rng = random.Random(4)
     rows = [("TCP" if i % 3 else "udp", rng.randint(0, 10**6)) for i in range(5000)]

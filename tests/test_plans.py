@@ -46,6 +46,6 @@ def test_decoder_is_the_only_python_stage(spark, sf001):
     assert plan.count("MapInArrow") == 1
 
 
-def test_geo_join_broadcasts_the_small_prefix_table(spark, sf001):
+def test_geo_join_broadcasts_the_small_prefix_table_to_summed_sources(spark, sf001):
     plan = _plan(insight_reports.geo_heatmap(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "BroadcastHashJoin" in plan and "HashAggregate(keys=[src_ip" in plan[plan.index("BroadcastHashJoin"):]
