@@ -14,7 +14,7 @@ UTC = dt.timezone.utc
 
 
 def _edge_flows(spark):
-    rows = [(_t(ts), ip, "172.16.0.1", 1234, 443, "TCP", b, p, _t("2026-04-10 10:08:00"), batch) for ts, ip, b, p, batch in EDGE_ROWS]
+    rows = [(_t(ts), ip, "198.51.100.9", 51514, 8443, "UDP", b, p, _t("2026-04-10 10:08:00"), batch) for ts, ip, b, p, batch in EDGE_ROWS]
     return spark.createDataFrame(rows, FLOW_SCHEMA)
 
 
@@ -132,7 +132,7 @@ def test_ingesting_a_batch_twice_changes_nothing(spark, scratch):
     audit = store_jobs.audit_store_batches(spark, scratch).collect()
     assert [(r["batch_id"], r["rows"], r["rejected"]) for r in audit] == [(7, 7, 2)]
     assert _rows(traffic.top_talkers(store.talker_rollup(), 10).drop("last_seen")) == [
-        ("10.0.0.1", 1600, 16), ("10.0.0.10", 1400, 2), ("10.0.0.2", 1400, 14), ("10.0.0.3", 64, 1)
+        ("192.0.2.1", 1600, 16), ("192.0.2.10", 1400, 2), ("192.0.2.2", 1400, 14), ("192.0.2.3", 64, 1)
     ]
 
 

@@ -24,7 +24,7 @@ def _flows(spark, n=400):
         ts = base + dt.timedelta(seconds=rng.randint(0, 7200))
         if i % 17 == 0:
             ts -= dt.timedelta(days=40)  # late row
-        rows.append((ts, f"10.0.0.{rng.randint(1, 9)}", "172.16.0.1", 1000, 443, "TCP", rng.randint(0, 5000), 1, ts, i // 50))
+        rows.append((ts, f"192.0.2.{rng.randint(1, 9)}", "198.51.100.9", 51514, 8443, "UDP", rng.randint(0, 5000), 1, ts, i // 50))
     rows += rows[:10]  # exact duplicates
     return spark.createDataFrame(rows, SCHEMA)
 

@@ -19,19 +19,19 @@ def _t(s):
 # (ts, src_ip, bytes, packets, batch): before the cutoff, in the cut bucket, a bucket boundary,
 # its exact duplicate, a tie after an empty minute, a future row, and a late row past retention.
 EDGE_ROWS = [
-    ("2026-04-10 10:00:10.000", "10.0.0.1", 1000, 10, 1),
-    ("2026-04-10 10:00:59.999", "10.0.0.1", 500, 5, 1),
-    ("2026-04-10 10:01:00.000", "10.0.0.2", 700, 7, 1),
-    ("2026-04-10 10:01:00.000", "10.0.0.2", 700, 7, 1),
-    ("2026-04-10 10:03:20.000", "10.0.0.10", 1400, 2, 2),
-    ("2026-04-10 10:07:00.000", "10.0.0.3", 64, 1, 2),
-    ("2025-10-01 00:00:00.000", "10.0.0.1", 100, 1, 3),
+    ("2026-04-10 10:00:10.000", "192.0.2.1", 1000, 10, 1),
+    ("2026-04-10 10:00:59.999", "192.0.2.1", 500, 5, 1),
+    ("2026-04-10 10:01:00.000", "192.0.2.2", 700, 7, 1),
+    ("2026-04-10 10:01:00.000", "192.0.2.2", 700, 7, 1),
+    ("2026-04-10 10:03:20.000", "192.0.2.10", 1400, 2, 2),
+    ("2026-04-10 10:07:00.000", "192.0.2.3", 64, 1, 2),
+    ("2025-10-01 00:00:00.000", "192.0.2.1", 100, 1, 3),
 ]
 
 
 @pytest.fixture()
 def flows(spark):
-    rows = [(_t(ts), ip, "172.16.0.1", 1234, 443, "TCP", b, p, _t("2026-04-10 10:08:00"), batch) for ts, ip, b, p, batch in EDGE_ROWS]
+    rows = [(_t(ts), ip, "198.51.100.9", 51514, 8443, "UDP", b, p, _t("2026-04-10 10:08:00"), batch) for ts, ip, b, p, batch in EDGE_ROWS]
     return spark.createDataFrame(rows, FLOW_SCHEMA)
 
 
@@ -42,9 +42,9 @@ def _tuples(df, cols):
 def test_top_talkers_sum_duplicates_and_break_ties_by_text(flows):
     rollup = rollups.talker_partials(flows, by_batch=True)
     got = _tuples(traffic.top_talkers(rollup, 10), ["src_ip", "total_bytes", "total_packets"])
-    assert got == [("10.0.0.1", 1600, 16), ("10.0.0.10", 1400, 2), ("10.0.0.2", 1400, 14), ("10.0.0.3", 64, 1)]
+    assert got == [("192.0.2.1", 1600, 16), ("192.0.2.10", 1400, 2), ("192.0.2.2", 1400, 14), ("192.0.2.3", 64, 1)]
     last = {r["src_ip"]: r["last_seen"] for r in traffic.top_talkers(rollup, 10).collect()}
-    assert last["10.0.0.1"].astimezone(UTC) == _t("2026-04-10 10:00:59.999")
+    assert last["192.0.2.1"].astimezone(UTC) == _t("2026-04-10 10:00:59.999")
 
 
 def test_bandwidth_cutoff_is_not_floored(flows):
@@ -94,9 +94,9 @@ def test_reconcile_flags_only_differences(flows):
     rollup = rollups.talker_partials(flows, by_batch=True)
     assert rollups.reconcile_talker_rollup(flows, rollup).count() == 0
     assert rollups.reconcile_minute_rollup(flows, rollups.minute_partials(flows, by_batch=True)).count() == 0
-    tampered = rollup.withColumn("total_bytes", F.when(F.col("src_ip") == "10.0.0.3", 1).otherwise(F.col("total_bytes")))
+    tampered = rollup.withColumn("total_bytes", F.when(F.col("src_ip") == "192.0.2.3", 1).otherwise(F.col("total_bytes")))
     diff = rollups.reconcile_talker_rollup(flows, tampered).collect()
-    assert [(r["src_ip"], r["bytes_diff"]) for r in diff] == [("10.0.0.3", -63)]
+    assert [(r["src_ip"], r["bytes_diff"]) for r in diff] == [("192.0.2.3", -63)]
 
 
 def test_throughput_and_range(flows):
@@ -104,7 +104,7 @@ def test_throughput_and_range(flows):
     first = [r for r in rows if r["window_start"].astimezone(UTC) == _t("2026-04-10 10:00:00")][0]
     assert first["bits_per_second"] == pytest.approx((1000 + 500 + 700 + 700 + 1400) * 8 / 300)
     between = traffic.top_talkers_between(flows, _t("2026-04-10 10:01:00"), _t("2026-04-10 10:07:00"), 10)
-    assert _tuples(between, ["src_ip", "total_bytes"]) == [("10.0.0.10", 1400), ("10.0.0.2", 1400)]
+    assert _tuples(between, ["src_ip", "total_bytes"]) == [("192.0.2.10", 1400), ("192.0.2.2", 1400)]
 
 
 def test_backlog_runs_across_day_blocks(spark):

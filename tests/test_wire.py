@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from flowtide.functions import avro_wire
 from flowtide.operators import messages
 
-# Body of the record (2026-04-10T10:00:00Z, 10.0.0.1, 172.16.0.1, 1234, 443, TCP, 1000, 10)
+# Body of the record (2026-03-17T08:41:12Z, 192.0.2.44, 198.51.100.9, 51514, 8443, UDP, 73512, 61)
 # as the Apache Avro Java library writes it, with ts passed as text.
 GOLDEN_BODY = bytes.fromhex(
-    "28323032362d30342d31305431303a30303a30305a1031302e302e302e31143137322e31362e302e31a413f60606544350d00f14"
+    "28323032362d30332d31375430383a34313a31325a143139322e302e322e3434183139382e35312e3130302e39f4a406f6830106554450d0fc087a"
 )
-GOLDEN_FIELDS = ("2026-04-10T10:00:00Z", "10.0.0.1", "172.16.0.1", 1234, 443, "TCP", 1000, 10)
+GOLDEN_FIELDS = ("2026-03-17T08:41:12Z", "192.0.2.44", "198.51.100.9", 51514, 8443, "UDP", 73512, 61)
 
 MSG_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 
@@ -63,7 +63,7 @@ def test_corrupt_bodies_are_undecodable(spark):
     negative_len = b"\x01" + GOLDEN_BODY[1:]
     overlong = b"\x7e" + GOLDEN_BODY[1:]
     bad_utf8 = b"\x04\xc3\x28" + GOLDEN_BODY[21:]
-    big_port = GOLDEN_BODY[:35] + b"\xff\xff\xff\xff\x7f" + GOLDEN_BODY[37:]
+    big_port = GOLDEN_BODY[:45] + b"\xff\xff\xff\xff\x7f" + GOLDEN_BODY[48:]
     out = _decode(spark, [b"", negative_len, overlong, bad_utf8, big_port, b"\x05" * 3])
     assert [out[i]["error"] for i in range(6)] == ["undecodable"] * 6
 
@@ -104,20 +104,20 @@ def test_decode_batch_handles_sliced_arrays():
     arr = pa.array([b"junk", GOLDEN_BODY, None, GOLDEN_BODY], type=pa.binary()).slice(1)
     out = avro_wire.decode_batch(arr)
     assert out["undecodable"].to_pylist() == [False, True, False]
-    assert out["src_ip"].to_pylist() == ["10.0.0.1", None, "10.0.0.1"]
+    assert out["src_ip"].to_pylist() == ["192.0.2.44", None, "192.0.2.44"]
 
 
 def test_publish_key_and_value(spark):
     flows = spark.createDataFrame(
-        [(dt.datetime(2026, 4, 10, 10, 0, 0, tzinfo=dt.timezone.utc), "10.0.0.1", "172.16.0.1", 1234, 443, "TCP", 1000, 10)],
+        [(dt.datetime(2026, 3, 17, 8, 41, 12, tzinfo=dt.timezone.utc), "192.0.2.44", "198.51.100.9", 51514, 8443, "UDP", 73512, 61)],
         "ts timestamp, src_ip string, dst_ip string, src_port int, dst_port int, protocol string, bytes bigint, packets bigint",
     )
     row = messages.encode_messages(flows, schema_id=1).first()
-    assert bytes(row["key"]) == b"10.0.0.1-172.16.0.1"
+    assert bytes(row["key"]) == b"192.0.2.44-198.51.100.9"
     value = bytes(row["value"])
     assert value[:5] == b"\x00\x00\x00\x00\x01"
     decoded = _decode(spark, [value])[0]
-    assert decoded["ts_text"] == "2026-04-10T10:00:00.000Z"
+    assert decoded["ts_text"] == "2026-03-17T08:41:12.000Z"
     assert _fields(decoded)[1:] == GOLDEN_FIELDS[1:]
 
 
