@@ -28,6 +28,8 @@ from flowtide.session import work_folder
 LEXICON_WORDS = 1 << 17
 REMEMBERED_WORDS = 1 << 18
 LONGEST_LEXICON_WORD = 64
+WORDS_AT_ONCE = 1 << 12
+NUMBERS_AT_ONCE = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -78,21 +80,24 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
             yield pa.record_batch({"word": pa.array(found, pa.binary()), "n": pa.array(n[many], pa.int64())})
 
     counted = docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(bytes(row["word"]) for row in counted.orderBy(F.desc("n"), "word").limit(limit).select("word").collect())
+    return sorted(counted.orderBy(F.desc("n"), "word").limit(limit).select("word").toArrow().column("word").to_pylist())
 
 
 def publish_lexicon(spark: SparkSession, words: list[bytes], tokenizer: Tokenizer) -> str:
     """Save the transducer with the words' ids in the shared folder, have every executor fetch it, and return its name."""
     words = [w for w in words if b"<|" not in w]
-    codings = tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-    sizes = np.array([len(c.ids) for c in codings], dtype=np.int32)
-    ids = np.array([i for c in codings for i in c.ids], dtype=np.int32)
-    offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-    block = np.concatenate(([len(offsets), len(ids)], offsets, ids, WordLexicon.compile(words))).astype("<i4")
+    ids_of = []
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        codings = tokenizer.encode_batch([w.decode() for w in words[start : start + WORDS_AT_ONCE]], add_special_tokens=False)
+        ids_of += [np.array(c.ids, dtype="<i4") for c in codings]
+    ids = np.concatenate([*ids_of, np.zeros(0, dtype="<i4")])
+    offsets = np.cumsum([0, *map(len, ids_of)]).astype("<i4")
     target = work_folder(spark, "word-lexicon") + ".bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(target)
     stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
-    stream.write(bytearray(block.tobytes()))
+    for part in (np.array([len(offsets), len(ids)], dtype="<i4"), offsets, ids, WordLexicon.compile(words)):
+        for start in range(0, len(part), NUMBERS_AT_ONCE):
+            stream.write(bytearray(part[start : start + NUMBERS_AT_ONCE].tobytes()))
     stream.close()
     spark.sparkContext.addFile(target)
     return target.rsplit("/", 1)[1]

@@ -70,15 +70,17 @@ class WordLexicon:
         used = sorted({byte for out in edges for byte, _ in out})
         classes = np.zeros(256, dtype=np.int32)
         classes[used] = np.arange(1, len(used) + 1)
-        targets = np.zeros((len(finals) + 1, len(used) + 1), dtype=np.int32)
-        skipped, flags = np.zeros_like(targets), np.zeros(len(targets), dtype=np.int32)
+        shape = (len(finals) + 1, len(used) + 1)
+        block = np.zeros(258 + shape[0] + 2 * shape[0] * shape[1], dtype="<i4")
+        block[:2], block[2:258] = shape, classes
+        flags, (targets, skipped) = block[258 : 258 + shape[0]], block[258 + shape[0] :].reshape(2, *shape)
         for state, out in enumerate(edges):
             row, before = place[state], finals[state]
             flags[row] = finals[state]
             for byte, to in out:
                 targets[row, classes[byte]], skipped[row, classes[byte]] = place[to], before
                 before += sizes[to]
-        return np.concatenate((targets.shape, classes, flags, targets.ravel(), skipped.ravel())).astype(np.int32)
+        return block
 
     def numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each word data[start:end], or -1 for words that the lexicon lacks."""
