@@ -30,6 +30,7 @@ from flowtide.operators.graph import connected_components
 SHINGLE = 5
 CHUNKS, CHUNK = 12, 5
 VALUES = CHUNKS * CHUNK
+RECENT = 4
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64))[:, None]
 _FACTORS = mix(_SEEDS) | np.uint64(1)
 _PLACES = mix(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -127,17 +128,28 @@ def _pairs_with_rare_shingles(open_docs: DataFrame, sets: DataFrame, percent: in
     A document of n shingles shares at least ``percent`` of them with any partner,
     so some shared one is among the rest plus one that are rarest in both.  Passages
     that many documents have in common are not rare and bring no pairs together.
+    The first shared shingle must also leave enough shingles after it on both sides
+    for the similarity.  At each shingle, the group with most documents there is
+    only compared with the others, never with itself.  A pair that also shares one
+    of the last few rarer shingles has met there already.
     """
     rows = staged(open_docs.join(sets, "doc").select("doc", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "open-shingles")
     shared = staged(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1"), "shared-shingles")
     of_doc = Window.partitionBy("doc")
     unshared = F.col("size") - F.count(F.lit(1)).over(of_doc)
-    reach = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - unshared
-    rank = F.row_number().over(of_doc.orderBy("documents", "shingle"))
-    rare = rows.join(shared, "shingle").withColumns({"reach": reach, "rank": rank}).filter("rank <= reach")
-    rare = staged(rare.select("shingle", "doc", "size", "group"), "rare-shingles")
-    one, other = (rare.toDF("shingle", *[f"{c}_{side}" for c in ("doc", "size", "group")]) for side in "ab")
-    return _similar_sizes(one.join(other, "shingle").filter("group_a < group_b"), percent)
+    rarest_first = of_doc.orderBy("documents", "shingle")
+    place = unshared + F.row_number().over(rarest_first)
+    recent = F.collect_list("shingle").over(rarest_first.rowsBetween(-RECENT, -1))
+    reach = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    rare = rows.join(shared, "shingle").withColumns({"reach": reach, "place": place, "recent": recent}).filter("place <= reach")
+    rare = staged(rare.select("shingle", "doc", "size", "group", "recent", (F.col("size") - F.col("place") + 1).alias("left")), "rare-shingles")
+    crowds = rare.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"))
+    outside = rare.join(crowds.select("shingle", F.col("top")["group"].alias("main")), "shingle").filter("group != main")
+    one = outside.toDF("shingle", *[f"{c}_a" for c in rare.columns[1:]], "main")
+    other = rare.toDF("shingle", *[f"{c}_b" for c in rare.columns[1:]])
+    once = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main")) | (F.col("doc_a") < F.col("doc_b")))
+    enough = F.least("left_a", "left_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    return _similar_sizes(one.join(other, "shingle").filter(once & enough & ~F.arrays_overlap("recent_a", "recent_b")), percent)
 
 
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
