@@ -144,7 +144,8 @@ def _pairs_with_rare_shingles(open_docs: DataFrame, sets: DataFrame, percent: in
     rare = rows.join(shared, "shingle").withColumns({"reach": reach, "place": place, "recent": recent}).filter("place <= reach")
     rare = staged(rare.select("shingle", "doc", "size", "group", "recent", (F.col("size") - F.col("place") + 1).alias("left")), "rare-shingles")
     crowds = rare.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"))
-    outside = rare.join(crowds.select("shingle", F.col("top")["group"].alias("main")), "shingle").filter("group != main")
+    main = staged(crowds.select("shingle", F.col("top")["group"].alias("main")), "main-groups")
+    outside = staged(rare.join(main, "shingle").filter("group != main"), "outside-main-groups")  # plain tables: Spark can split joins of very common shingles
     one = outside.toDF("shingle", *[f"{c}_a" for c in rare.columns[1:]], "main")
     other = rare.toDF("shingle", *[f"{c}_b" for c in rare.columns[1:]])
     once = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main")) | (F.col("doc_a") < F.col("doc_b")))
