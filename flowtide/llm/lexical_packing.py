@@ -1,6 +1,7 @@
 """Packing of documents into full training windows, each filled with related texts.
 
-Documents are indexed in shards of bounded size.  A BM25 inverted index over a
+Documents are sorted by their heaviest common words, so that related ones come to
+lie together, and indexed in that order in shards of bounded size.  A BM25 inverted index over a
 shard returns the neighbours of a seed document that no window has used yet; they
 fill its window in the order of their scores.  The document cut at the window's
 end continues in the next one and is its seed.  What remains at the end of a task
@@ -13,15 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.llm.arrow_text import Words, text_slices
+from flowtide.llm.arrow_text import Words, text_slices, with_columns, with_fields
 from flowtide.llm.bpe_codec import encoder_factory
+from flowtide.llm.staging import staged
 
 TERM_BITS = 18
 SHARD_TOKENS = 1 << 20
+KEY_TERMS = 3
+COMMON = 0.01
 K1, B = 1.2, 0.75
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -30,8 +34,16 @@ def _terms(words: Words) -> np.ndarray:
     return (words.hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
-def term_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of every hashed word, and the mean number of words, over all documents."""
+def _bm25(weights: np.ndarray, times: np.ndarray, sizes: np.ndarray, mean_words: float) -> np.ndarray:
+    """The weight of words found so many times in documents of these sizes."""
+    return weights * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes / max(mean_words, 1)))
+
+
+def term_weights(docs: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
+    """Inverse document frequency of every hashed word, the mean number of words, and which words are common, over all documents.
+
+    Common words are in as many documents as fill a shard, or in the share ``COMMON`` of all if that is less.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((1 << TERM_BITS) + 2, dtype=np.int64)
@@ -48,7 +60,42 @@ def term_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
     counts = np.zeros((1 << TERM_BITS) + 2)
     counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
     n, total = counts[-2:]
-    return np.log1p((n - counts[:-2] + 0.5).clip(0.5) / (counts[:-2] + 0.5)).astype(np.float32), float(total / max(n, 1))
+    mean_words = float(total / max(n, 1))
+    common = counts[:-2] >= max(2, min(SHARD_TOKENS / max(mean_words, 1), COMMON * n))
+    return np.log1p((n - counts[:-2] + 0.5).clip(0.5) / (counts[:-2] + 0.5)).astype(np.float32), mean_words, common
+
+
+def topic_keys(words: Words, weights: np.ndarray, mean_words: float, common: np.ndarray) -> np.ndarray:
+    """The heaviest common words of each text, packed into one number with the heaviest first; 0 for missing ones."""
+    sizes = np.diff(words.first)
+    terms = _terms(words)
+    chosen = common[terms]
+    pairs, times = np.unique((np.repeat(np.arange(len(sizes)), sizes) << TERM_BITS | terms)[chosen], return_counts=True)
+    owner, term = pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
+    heaviest = np.lexsort((-_bm25(weights[term], times, sizes[owner], mean_words), owner))
+    first = np.searchsorted(owner, np.arange(len(sizes) + 1))
+    keys = np.zeros(len(sizes), dtype=np.int64)
+    for k in range(KEY_TERMS):
+        has = np.flatnonzero(first[:-1] + k < first[1:])
+        keys[has] |= term[heaviest[first[has] + k]] << TERM_BITS * (KEY_TERMS - 1 - k)
+    return keys
+
+
+def by_topic(docs: DataFrame, weights: Broadcast) -> DataFrame:
+    """Sort ``docs`` (doc_id, text) over all tasks by their topic keys.
+
+    Rows with equal keys also have a running number, so that Spark can deal a very common key to several tasks.
+    """
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = 0
+        for part in text_slices(batches):
+            keys = topic_keys(Words(part.column("text")), *weights.value)
+            yield with_columns(part, {"topic": pa.array(keys), "row": pa.array(np.arange(n, n + len(keys)))})
+            n += len(keys)
+
+    keyed = staged(docs.mapInArrow(add_keys, with_fields(docs, "topic bigint, row bigint")), "topic-keys")
+    return keyed.sort("topic", "row").select("doc_id", "text")
 
 
 class Shard:
@@ -59,7 +106,7 @@ class Shard:
         owner = np.repeat(np.arange(len(terms)), sizes)
         pairs, times = np.unique(np.concatenate(terms) * len(terms) + owner, return_counts=True)
         term, self.documents = np.divmod(pairs, len(terms))
-        self.weights = weights[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[self.documents] / max(mean_words, 1)))
+        self.weights = _bm25(weights[term], times, sizes[self.documents], mean_words)
         starts = np.flatnonzero(np.diff(term, prepend=-1))
         lengths = np.diff(np.append(starts, len(term)))
         by_document = np.argsort(self.documents, kind="stable")
@@ -132,7 +179,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
     shipped = docs.sparkSession.sparkContext.broadcast(term_weights(docs))
 
     def fill(windows: _Windows, ids: list, tokens: list[np.ndarray], terms: list[np.ndarray]) -> None:
-        shard = Shard(terms, *shipped.value)
+        shard = Shard(terms, *shipped.value[:2])
         unused = np.ones(len(ids), dtype=bool)
         seed = 0
         while True:
@@ -169,4 +216,4 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
             fill(windows, ids, tokens, terms)
         yield windows.finished(close=True)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
+    return by_topic(docs.select(F.col("doc_id").cast("long"), "text"), shipped).mapInArrow(run, PIECE_SCHEMA)

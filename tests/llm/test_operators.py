@@ -83,6 +83,17 @@ def test_encoding_decoding_and_packing_keep_every_token(spark):
         assert [a for a, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 512 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_windows_hold_related_texts_from_all_partitions(spark):
+    """Every partition of the input holds one text of each topic."""
+    text = lambda topic, s: " ".join(random.Random(s).choices([f"{w}{chr(97 + topic)}" for w in "river stone light under paper".split()], k=100))
+    docs = _docs(spark, [text(i % 8, i) for i in range(64)]).repartitionByRange(8, "doc_id")
+    windows = {}
+    for r in lexical_packing.pack(docs, WORD_BPE, end_id=2, window=512).collect():
+        windows.setdefault(r["sequence_id"], []).append(r["doc_id"] % 8)
+    together = [len(set(topics)) <= 2 for topics in windows.values() if len(topics) > 2]
+    assert len(together) > 8 and np.mean(together) > 0.8
+
+
 def test_exact_duplicates_within_and_across_batches(spark, scratch):
     index = exact_dedup.DigestIndex(spark, scratch + "/index", buckets=4)
     first = exact_dedup.deduplicate(_docs(spark, ["a b", "a  b", "ab", None, " ", "c"]), index).collect()
