@@ -28,6 +28,7 @@ PRIOR_TEXTS = 2.0
 KNOWN_TEXTS = 30
 DRIFT = 0.25
 CHANCE = 0.05
+MOST_UNSEEN = 0.2
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,9 @@ def train(labelled: DataFrame) -> ToxicityModel:
     """Learn from all distinct texts of ``labelled`` (text, toxic 0 or 1).
 
     Features count once per text, so neither copies nor a long text that repeats
-    its words make them look typical of a class.  Tasks send back sums per class and hashed feature, a number of rows that is
+    its words make them look typical of a class.  The share of toxic texts sets the
+    score of a text without any toxic segment, but at most to ``MOST_UNSEEN``: labels
+    are often picked to be balanced, or missing, which says nothing against such a text.  Tasks send back sums per class and hashed feature, a number of rows that is
     bounded by the number of buckets.
     """
     width = TABLES << BUCKET_BITS
@@ -104,7 +107,8 @@ def train(labelled: DataFrame) -> ToxicityModel:
     counts = counts.reshape(2, TABLES, -1)
     scores = np.array([_log_odds(toxic, clean, texts) for clean, toxic in zip(*counts)]) - DRIFT
     rate, factor = _extreme_values(scores[0], counts[0, 0])
-    return ToxicityModel(scores.astype(np.float32), rate, factor, float(np.log(texts[1] / texts[0])))
+    prior = min(np.log(texts[1] / texts[0]), np.log(MOST_UNSEEN / (1 - MOST_UNSEEN)))
+    return ToxicityModel(scores.astype(np.float32), rate, factor, float(prior))
 
 
 def _extreme_values(scores: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
