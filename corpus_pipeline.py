@@ -19,9 +19,14 @@ TOXIC = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents at least half of which is in one of the languages of the labelled documents."""
-    found = language_mix.identify(docs, language_mix.train(docs))
-    return found.filter((F.col("lang_pred") != language_mix.UNDETERMINED) & (F.col("score") >= LEAST_SHARE)).select(docs.columns)
+    """Keep documents at least half of which is in the languages of the labelled documents together; all if none is labelled."""
+    model = language_mix.train(docs)
+    if not model.languages:
+        return docs
+    found = language_mix.identify(docs, language_mix.with_background(model))
+    unknown = F.filter("languages", lambda x: x["lang"] == language_mix.UNDETERMINED)
+    unknown_share = F.coalesce(F.get(unknown, F.lit(0))["share"], F.lit(0.0))
+    return found.filter((F.size("languages") > 0) & (unknown_share <= 1 - LEAST_SHARE)).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from flowtide.llm.arrow_text import text_slices, with_columns, with_fields
 BUCKET_BITS = 16
 WINDOW = 48
 STEPS = 12
+FLATTENED = 0.5
 UNDETERMINED = "und"
 PREDICTION_SCHEMA = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
@@ -92,6 +93,17 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
+def with_background(model: LanguageModel) -> LanguageModel:
+    """The model with ``und`` as a further language, which takes text that fits none of the others.
+
+    Its trigrams are those of all languages together, with their probabilities
+    flattened.  Text in a known language is likelier under that language, and
+    text whose trigrams are rare in all of them is likelier under this one.
+    """
+    flat = np.exp(model.log_probability.astype(np.float64)).mean(axis=1, keepdims=True) ** FLATTENED
+    return LanguageModel([*model.languages, UNDETERMINED], np.hstack([model.log_probability, np.log(flat / flat.sum()).astype(np.float32)]))
+
+
 def _mixture(windows: np.ndarray, owner: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the allowed languages in each text, and the log likelihood they reach."""
     size = np.diff(np.append(starts, len(windows)))[:, None]
