@@ -103,7 +103,7 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = (part.column(c).to_numpy().view(np.uint64) for c in ("a", "b"))
             number = index.numbers(a, b)
             drop = (number >= 0) & (prints[number] == b) & (keepers[number] != part.column("doc_id").to_numpy())
-            yield pa.record_batch({c: part.column(c).filter(pa.array(drop)) for c in ("doc_id", "position")})
+            yield pa.record_batch({c: part.column(c).filter(pa.array(drop)) for c in ("doc_id", "version", "position")})
 
 
 def _line_key(line: Column) -> Column:
@@ -117,18 +117,22 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     keys shorter than ``min_length`` code points always stay.  Returns the
     columns of ``docs`` with ``text`` replaced by the lines that stay (a null
     text becomes empty), plus n_lines and n_dropped (which replace columns of those names).  Rows with the same doc_id
-    count as one document; rows without an id are left as they are.
+    count as one document, and each loses lines by its own text; rows without an id are left as they are.
     """
+    repeats_ids = not docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1").isEmpty()
+    version = (F.xxhash64("text") if repeats_ids else F.lit(0).cast("long")).alias("version")
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     keys = F.transform(lines, _line_key)
     hashes = (F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b"))
-    known = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", keys.alias("keys"))
+    known = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", version, keys.alias("keys"))
     known = known.withColumn("doc_id", F.col("doc_id").cast("long"))
     counted = (
         known.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
         .filter(F.length("key") >= min_length)
         .select("doc_id", *hashes)
     )
+    if repeats_ids:
+        counted = counted.distinct()
     repeated = staged(
         counted.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
         .filter(F.col("documents") >= min_documents),
@@ -138,9 +142,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     shard = F.pmod(F.col("a"), F.lit(n_shards)).cast("int").alias("shard")
     shards = repeated.select(shard, "*").groupBy("shard").applyInArrow(_build_shard, SHARD_SCHEMA)
     probes = (
-        known.select("doc_id", F.posexplode("keys").alias("position", "key"))
+        known.select("doc_id", "version", F.posexplode("keys").alias("position", "key"))
         .filter(F.length("key") >= min_length)
-        .select("doc_id", "position", *hashes)
+        .select("doc_id", "version", "position", *hashes)
         .select(shard, F.pmod(F.xxhash64("doc_id"), F.lit(COPIES_PER_SHARD)).cast("int").alias("copy"), "*")
     )
     copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES_PER_SHARD - 1))))
@@ -148,11 +152,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
         copies.unionByName(probes, allowMissingColumns=True)
         .repartition("shard", "copy")
         .sortWithinPartitions("shard", "copy", F.col("bits").isNull())
-        .mapInArrow(_probe, "doc_id bigint, position int")
-        .groupBy("doc_id").agg(F.collect_set("position").alias("dropped_lines"))
+        .mapInArrow(_probe, "doc_id bigint, version bigint, position int")
+        .groupBy("doc_id", "version").agg(F.collect_set("position").alias("dropped_lines"))
     )
-    rows = docs.select("doc_id", "text", F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("row"))
-    joined = rows.join(drops.withColumnRenamed("doc_id", "dropped_from"), F.col("doc_id") == F.col("dropped_from"), "left")
+    rows = docs.select("doc_id", version, "text", F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("row"))
+    joined = rows.join(drops.toDF("dropped_from", "dropped_version", "dropped_lines"), (F.col("doc_id") == F.col("dropped_from")) & (F.col("version") == F.col("dropped_version")), "left")
     every = F.sequence(F.lit(0), F.size(lines) - 1)
     left = F.array_except(every, F.coalesce("dropped_lines", F.array().cast("array<int>")))
     kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")

@@ -51,6 +51,13 @@ def test_shared_lines_stay_in_the_largest_document_only(spark):
     assert got[3][0] == texts[3] and got[4] == ("", 1, 0, "k")
 
 
+def test_repeated_rows_count_as_one_document_and_keep_their_own_lines(spark):
+    two, three = "This line is in two documents only", "This line is in three documents"
+    rows = [(1, f"{two}\na"), (1, f"{two}\na"), (2, two), (3, f"b\n{three}"), (3, f"{three}\nc"), (4, three), (5, three)]
+    got = line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == [(1, f"{two}\na"), (1, f"{two}\na"), (2, two), (3, "b"), (3, "c"), (4, ""), (5, three)]
+
+
 def test_perfect_hash_numbers_every_key_once():
     a, b = (np.random.default_rng(s).integers(0, 2**63, 5000, dtype=np.uint64) for s in (1, 2))
     assert sorted(line_dedup.PerfectHash.build(a, b).numbers(a, b)) == list(range(5000))
