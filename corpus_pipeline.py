@@ -43,7 +43,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
+    """Keep one document of every group of near duplicates.
+
+    Where ids are missing or repeated, rows are compared and kept by a number of their own.
+    """
+    unclear = docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1")
+    if not unclear.isEmpty():
+        rows = staged(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+        numbered = rows.select(F.col("row_number").alias("doc_id"), "text")
+        kept = near_dedup.near_duplicates(numbered).filter("kept").select(F.col("doc_id").alias("row_number"))
+        return rows.join(kept, "row_number", "left_semi").select(docs.columns)
     kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 

@@ -38,3 +38,10 @@ def test_documents_in_known_languages_stay(spark, scratch):
     assert kept == {r[0] for r in rows[:90]} | {1000}
     unlabelled = docs.selectExpr("doc_id", "text", "CAST(NULL AS STRING) AS lang")
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, scratch).count() == len(rows)
+
+
+def test_rows_without_or_with_repeated_ids_keep_one_of_each_group(spark, scratch):
+    rows = [(None, _prose(1)), (None, _prose(2)), (7, _prose(3)), (7, _prose(3)), (7, _prose(4)), (8, _prose(4)), (9, _prose(5))]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], SCHEMA)
+    left = [r["text"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect()]
+    assert sorted(left) == sorted(_prose(s) for s in range(1, 6))
