@@ -148,11 +148,10 @@ def trace_log_lookup(logs: DataFrame, trace: str | DataFrame) -> DataFrame:
 
 def log_level(line: Column) -> Column:
     """Severity of a line: JSON 'level' or else 'levelname', upper-cased; else a [LEVEL] word."""
-    obj = _json_object(line)
+    obj = json_object(F.trim(line, F.lit(" \t\r\n")))
     json_level = F.upper(F.coalesce(F.get_json_object(obj, "$.level"), F.get_json_object(obj, "$.levelname")))
     bracket = F.regexp_extract(line, r"\[([^\]]*)\]", 1)
-    text_level = F.when(bracket.isin(LEVEL_NAMES), bracket)
-    return F.when(obj.isNotNull() & F.get_json_object(obj, "$").isNotNull(), json_level).otherwise(text_level)
+    return F.when(obj.isNotNull(), json_level).when(bracket.isin(LEVEL_NAMES), bracket)
 
 
 def error_log_counts(logs: DataFrame) -> DataFrame:
