@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from flowtide.llm import (
     bpe_codec,
     exact_dedup,
+    fill_in_middle,
     language_mix,
     lexical_packing,
     line_dedup,
     near_dedup,
+    piece_codec,
+    repeated_runs,
     token_counts,
     toxic_segments,
     vector_search,
@@ -62,18 +65,54 @@ def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256"))
 
 
-def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document and the text they decode to, as digests."""
-    file = tokenizer_file("word_bpe_49k.json")
-    coded = bpe_codec.decode(bpe_codec.encode(read_documents(spark, folder), file), file)
+def _coding_digests(coded: DataFrame, separator: str) -> DataFrame:
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _digest(F.array_join(F.col("ids").cast("array<string>"), separator)).alias("ids_sha256"),
         _digest(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    file = tokenizer_file("word_bpe_49k.json")
+    return _coding_digests(bpe_codec.decode(bpe_codec.encode(read_documents(spark, folder), file), file), " ")
+
+
+def documents_in_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    file = tokenizer_file("piece_bpe_32k.model")
+    return _coding_digests(piece_codec.decode(piece_codec.encode(read_documents(spark, folder), file), file), ",")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle training, with digests of the new text and of the text restored from it."""
+    cut = fill_in_middle.transform(read_documents(spark, folder).select("doc_id", "text"), seed=7, percent=100, suffix_first_percent=50)
+    return cut.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        _digest(F.col("output")).alias("output_sha256"),
+        _digest(fill_in_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def longest_repeats(docs: DataFrame) -> DataFrame:
+    """Per document, how many runs of repeated words it has, the longest (then first, then with the smallest period), and what is left without them."""
+    found = repeated_runs.repeated_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        _digest(F.array_join(lines, "")).alias("runs_sha256"),
+        _digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The main language of every document, by a model that has not seen the held-out third."""
     docs = read_documents(spark, folder)
