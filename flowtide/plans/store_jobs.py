@@ -11,14 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowtide import schemas
 from flowtide.operators.messages import classify, decode_messages, parse_agent_lines, stamp_ingest_time
 from flowtide.operators.rollups import merge_minute_partials, merge_talker_partials, minute_partials, talker_partials
 from flowtide.operators.traffic import as_of_seconds
 from flowtide.session import use_utc
-from flowtide.sources.store import BACKFILL_BATCH_BASE, SORT_KEY, FlowStore
+from flowtide.sources.batch_ranges import joined, without
+from flowtide.sources.store import BACKFILL_BATCH_BASE, ROLLUPS, FlowStore
 
 STORED_COLS = [f.name for f in schemas.STORED_FLOW.fields]
 
@@ -33,7 +33,6 @@ def _millis(at: dt.datetime | str | None) -> dt.datetime:
     at = at.astimezone(dt.timezone.utc)
     return at.replace(microsecond=at.microsecond // 1000 * 1000)
 
-
 def read_messages(spark: SparkSession, source: str, **options) -> DataFrame:
     """Read a topic's messages in batch: a Kafka topic or a folder of Parquet files.
 
@@ -49,7 +48,6 @@ def read_messages(spark: SparkSession, source: str, **options) -> DataFrame:
         return reader.load()
     return spark.read.schema(schemas.MESSAGE).parquet(source)
 
-
 def ingest_messages(spark: SparkSession, messages: DataFrame, store_root: str, batch_id: int, at=None) -> DataFrame:
     """Decode, validate and store one batch of messages; returns the appended raw rows.
 
@@ -62,12 +60,10 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, store_root: str, b
     store.ingest(stamped, batch_id, ["topic", "partition", "offset"])
     return store.batch_flows(batch_id).select(*STORED_COLS)
 
-
 def ingest_flow_messages(spark: SparkSession, source: str, store_root: str, batch_id: int, at=None) -> DataFrame:
     """Batch job: ingest every message of a folder (or topic) as one batch."""
     return ingest_messages(spark, read_messages(spark, source), store_root, batch_id, at)
 
-
 def read_agent_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text lines from a folder laid out as ``agent=<name>/...``; columns agent, line.
 
@@ -77,7 +73,6 @@ def read_agent_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(folder)
     return lines.select(F.col("agent").cast("string").alias("agent"), F.col("value").alias("line"))
 
-
 def ingest_agent_lines(spark: SparkSession, lines_folder: str, store_root: str, batch_id: int, at=None) -> DataFrame:
     """Batch job: parse agent JSON lines, quarantine bad ones, store the accepted flows."""
     store = FlowStore(spark, store_root)
@@ -86,12 +81,10 @@ def ingest_agent_lines(spark: SparkSession, lines_folder: str, store_root: str,
     store.ingest(stamped, batch_id, ["agent", "line"])
     return store.batch_flows(batch_id).select(*STORED_COLS)
 
-
 def init_store(spark: SparkSession, store_root: str) -> FlowStore:
     """Create an empty store (raw table, rejects, rollup deltas) if missing; safe to repeat."""
     return FlowStore(spark, store_root).init()
 
-
 def audit_store_batches(spark: SparkSession, store_root: str) -> DataFrame:
     """Per batch id in the store: stored rows, rejected records, bytes and time spans.
 
@@ -106,9 +99,7 @@ def audit_store_batches(spark: SparkSession, store_root: str) -> DataFrame:
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
-    rejected = store.read_folder("rejects", schemas.REJECT, [("batch_id", "long")]).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
+    rejected = store.rejects().groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
     return stored.join(rejected, "batch_id", "full").select(
         "batch_id",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
@@ -116,21 +107,18 @@ def audit_store_batches(spark: SparkSession, store_root: str) -> DataFrame:
         "total_bytes", "first_ingested", "last_ingested", "min_ts", "max_ts",
     )
 
-
 def load_raw_flows(spark: SparkSession, flows: DataFrame, store_root: str) -> FlowStore:
     """Bulk-load an existing raw flow table (with its batch ids) into a store."""
     store = FlowStore(spark, store_root)
     store.append_flows(flows)
     return store
 
-
 def backfill_batch_id(day) -> int:
     """A day's own batch id: the start of the backfill range plus the days since 1970-01-01."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return BACKFILL_BATCH_BASE + (day - dt.date(1970, 1, 1)).days
 
-
 def backfill_from_archive(spark: SparkSession, archive_root: str, days, store_root: str, at=None) -> DataFrame:
     """Re-ingest archived message folders (``day=<UTC date>/``) for the chosen days.
 
@@ -163,13 +151,11 @@ def backfill_from_archive(spark: SparkSession, archive_root: str, days, store_ro
         F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"),
     )
 
-
 def _archive_schema():
     from pyspark.sql.types import DateType, StructField, StructType
 
     return StructType(list(schemas.MESSAGE.fields) + [StructField("day", DateType())])
 
-
 def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 180) -> DataFrame:
     """Retention: remove raw rows whose ts cut to seconds plus ``days`` is at or before as_of.
 
@@ -180,101 +166,71 @@ def expire_flows(spark: SparkSession, store_root: str, as_of=None, days: int = 1
     if days <= 0:
         raise ValueError("days must be positive")
     store = FlowStore(spark, store_root)
+    state = store.state()
     keep_from = as_of_seconds(as_of) - dt.timedelta(days=days) + dt.timedelta(seconds=1)
-    state = store.retention_state()
-    old_drop = state.get("drop_days_before")
-    drop_before = keep_from.date().isoformat()
-    if old_drop and old_drop > drop_before:
-        drop_before = old_drop
-    boundary = {d: info for d, info in (state.get("rewritten") or {}).items() if d >= drop_before}
-    if keep_from.time() != dt.time(0) and keep_from.date().isoformat() >= drop_before:
-        day = keep_from.date().isoformat()
-        midnight = dt.datetime.combine(keep_from.date(), dt.time(0), dt.timezone.utc)
-        current = store.flows(midnight, midnight + dt.timedelta(days=1))
-        gen = int(state.get("version", 0)) + 1
-        kept = current.filter(F.col("ts") >= F.lit(keep_from))
-        kept.write.mode("errorifexists").option("compression", "zstd").parquet(
-            store.path(f"flows_rewrites/day={day}/gen={gen}")
-        )
-        boundary[day] = store.coverage("flows", day) | {"gen": gen}
-    state.update({"drop_days_before": drop_before, "rewritten": boundary})
-    store.save_retention_state(state)
+    if state["keep_from"] and dt.datetime.fromisoformat(state["keep_from"]) >= keep_from:
+        return store.flows()
+    midnight = keep_from.replace(hour=0, minute=0, second=0)
+    after = midnight + dt.timedelta(days=1)
+    state["rewrites"] = [r | {"days": [d for d in r["days"] if d >= midnight.date().isoformat()]} for r in state["rewrites"]]
+    if keep_from > midnight:
+        kept = store.flows(midnight, after).filter(F.col("ts") >= F.lit(keep_from))
+        state = store.rewrite_days(state, [midnight.date().isoformat()], kept)
+    store.save_state(state | {"keep_from": keep_from.isoformat()})
     return store.flows()
 
-
 def compact_flow_days(spark: SparkSession, store_root: str, days=None, min_batches: int = 2) -> DataFrame:
     """Merge each chosen UTC day's per-batch raw files into one new generation.
 
-    Continuous ingest leaves one file per day per batch.  This job rewrites
-    the current rows of every day holding at least ``min_batches`` batch
-    folders (or of the given ``days``) in one job, sorted by the table key,
-    and records the new generation in the store state; readers then skip
-    the day's older batch folders by partition filters.  Rows and rollups
-    are unchanged.  Returns the raw table.
+    Continuous ingest leaves one file per day per batch, and late rows apart from
+    their days.  This job rewrites the current rows of every day that has rows of
+    at least ``min_batches`` batches outside of earlier rewrites, or was rewritten
+    before and got new ones (or of the given ``days``), sorted by the table key.
+    Rows and rollups are unchanged.  Returns the raw table.
     """
     store = FlowStore(spark, store_root)
-    state = store.retention_state()
-    raw = store.read_folder("flows", StructType(), [("day", "date"), ("batch_id", "long")])
-    per_day = raw.groupBy("day").agg(F.countDistinct("batch_id").alias("batches"))
+    state = store.state()
+    rewritten = sorted({d for r in state["rewrites"] for d in r["days"]})
+    day = F.to_date("ts").cast("string").alias("day")
+    new = store.unmerged_flows(state).groupBy(day).agg(F.countDistinct("batch_id").alias("batches"))
     if days is not None:
-        per_day = per_day.filter(F.col("day").isin([str(d) for d in days]))
+        new = new.filter(F.col("day").isin([str(d) for d in days]))
     else:
-        per_day = per_day.filter(F.col("batches") >= min_batches)
-    if state.get("drop_days_before"):
-        per_day = per_day.filter(F.col("day") >= F.lit(state["drop_days_before"]).cast("date"))
-    chosen = sorted(r["day"].isoformat() for r in per_day.collect())
+        new = new.filter((F.col("batches") >= min_batches) | F.col("day").isin(rewritten))
+    if state["keep_from"]:
+        new = new.filter(F.col("day") >= state["keep_from"][:10])
+    chosen = sorted(r["day"] for r in new.collect())
     if chosen:
-        gen = int(state.get("version", 0)) + 1
-        covered = {day: store.coverage("flows", day) for day in chosen}
         after = dt.date.fromisoformat(chosen[-1]) + dt.timedelta(days=1)
-        current = store.flows(chosen[0], after.isoformat()).withColumn("day", F.to_date("ts")).filter(F.col("day").isin(chosen))
-        (
-            current.withColumn("gen", F.lit(gen).cast("long"))
-            .repartitionByRange("day", "ts")
-            .sortWithinPartitions("day", "gen", *SORT_KEY)
-            .write.mode("append")
-            .option("compression", "zstd")
-            .partitionBy("day", "gen")
-            .parquet(store.path("flows_rewrites"))
-        )
-        rewritten = dict(state.get("rewritten") or {})
-        for day in chosen:
-            rewritten[day] = covered[day] | {"gen": gen}
-        state["rewritten"] = rewritten
-        store.save_retention_state(state)
+        current = store.flows(chosen[0], after.isoformat()).filter(F.to_date("ts").cast("string").isin(chosen))
+        store.save_state(store.rewrite_days(state, chosen, current))
     return store.flows()
 
-
 def truncate_flows(spark: SparkSession, store_root: str) -> DataFrame:
     """Empty the raw table only; rollups keep their totals.  One row: table name and row count."""
     store = FlowStore(spark, store_root)
-    state = store.retention_state()
-    state.update({"truncated": store.coverage("flows"), "rewritten": {}})
-    store.save_retention_state(state)
+    state = store.hiding(store.state(), store.stored_batches("flows"), ["flows"])
+    store.save_state(state | {"rewrites": [], "is_truncated": True})
     return store.flows().agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("flows").alias("table_name"), "row_count"
     )
 
-
 def compact_rollup(spark: SparkSession, store_root: str, kind: str) -> DataFrame:
     """Collapse a rollup to one row per key as a new base, stamped with the last batch covered.
 
-    Deltas up to that batch are retired: readers skip them once the base
-    exists.  Compacting again without new deltas writes nothing.
+    Readers take the base in place of the rows of the batches merged, and add those
+    of all others.  Compacting again without new batches writes nothing.
     """
-    if kind not in ("talker", "minute"):
+    if kind not in ROLLUPS:
         raise ValueError("kind must be 'talker' or 'minute'")
     store = FlowStore(spark, store_root)
     partials = store.talker_rollup() if kind == "talker" else store.minute_rollup()
     covered = partials.agg(F.max("batch_id")).first()[0]
-    if covered is None:
-        covered = -1
     merged = merge_talker_partials(partials) if kind == "talker" else merge_minute_partials(partials)
-    store.write_base(kind, merged.withColumn("batch_id", F.lit(covered).cast("long")))
+    store.write_merged(kind, merged.withColumn("batch_id", F.lit(-1 if covered is None else covered).cast("long")))
     base = store.talker_rollup() if kind == "talker" else store.minute_rollup()
     return base.withColumnRenamed("batch_id", "covered_through")
 
-
 def rebuild_rollups_from_flows(spark: SparkSession, store_root: str) -> DataFrame:
     """Explicit repair: recompute both rollups from the raw rows still held.
 
@@ -284,6 +240,10 @@ def rebuild_rollups_from_flows(spark: SparkSession, store_root: str) -> DataFram
     """
     store = FlowStore(spark, store_root)
     flows = store.flows()
-    store.write_base("talker", talker_partials(flows, by_batch=True), is_merged=False)
-    store.write_base("minute", minute_partials(flows, by_batch=True), is_merged=False)
+    state = store.state()
+    for kind, partials in (("talker", talker_partials), ("minute", minute_partials)):
+        batches = joined(store.rollup_batches(kind, state), store.stored_batches("flows"), *[r["batches"] for r in state["rewrites"]])
+        batches = without(batches, state["hidden"][f"{kind}_deltas"])
+        state = store.rewrite_partials(state, kind, partials(flows, by_batch=True), batches)
+    store.save_state(state)
     return merge_talker_partials(store.talker_rollup())

@@ -3,63 +3,67 @@
 Layout under the store root::
 
     flows/day=<UTC date>/batch_id=<n>/        raw rows, sorted by ts within files
-    flows_rewrites/day=<d>/gen=<g>/           days rewritten by expiry or day compaction
+    flows/day=1970-01-01/batch_id=<n>/        a batch's rows that came days late, of all days together
+    flows_rewrites/day=<d>/gen=<g>/           days rewritten by expiry, day compaction, repair or import
     rejects/batch_id=<n>/                     quarantined messages or lines
     talker_deltas/batch_id=<n>/               per-source partial sums of one batch
     minute_deltas/batch_id=<n>/               per-minute partial sums of one batch
-    talker_base/version=<v>/                  compacted or rebuilt per-source rollup
-    minute_base/version=<v>/                  compacted or rebuilt per-minute rollup
-    _state/version=<v>/                       what bases, rewrites and truncation cover (tiny JSON)
+    talker_base/version=<v>/                  other rows of the per-source rollup: merged, rebuilt, imported
+    minute_base/version=<v>/                  the same for the per-minute rollup
+    _state/version=<v>/                       which batches the rewrites and bases stand for (tiny JSON)
 
 Every write of a batch uses dynamic partition overwrite keyed by its batch
-id, so replaying a batch replaces its own output and never adds to it; what an
-earlier run of the batch wrote and the new one does not is excluded in
-``_state``.  Readers take the current rollup base plus the deltas it does not
-cover, so compaction writes a new base path and never overwrites one that may be
-read.  Retention
-and truncation are recorded as partition-level exclusions in ``_state``;
-readers turn them into partition filters, so expired days are never read.
-No maintenance job deletes files.
+id, so replaying a batch replaces its own output and never adds to it.  The
+state names the batches that each rewrite and base stands for, one by one: a
+later batch counts whatever its id, and a batch that is written again counts by
+its new rows only.  Readers turn the state into partition filters.  Nothing is
+overwritten that may be read, and no job deletes files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
-
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from flowtide import schemas
 from flowtide.operators.rollups import minute_partials, talker_partials
 from flowtide.session import use_utc
+from flowtide.sources.batch_ranges import Ranges, is_in, joined, overlap, ranges_of, single, without
 
 SORT_KEY = ["ts", "src_ip", "dst_ip", "dst_port", "protocol"]
-# Batches of backfilled days have ids from here on, all others below.
+# Batches of backfilled days have ids from here on, imported ones from the second number on, all others below.
 BACKFILL_BATCH_BASE = 1_000_000_000_000
+IMPORT_BATCH_BASE = 2_000_000_000_000
+# Rows stored more than this many days after their event share one folder per batch, under a day that holds nothing else.
+LATE_DAYS = 2
+LATE = dt.date(1970, 1, 1)
 # Ranged reads list the day folders of ranges up to this many days by name.
 MAX_LISTED_DAYS = 400
 REJECT_COLUMNS = "topic string, partition int, offset bigint, agent string, line string, reason string"
 TALKER_DELTA_COLS = ["src_ip", "total_bytes", "total_packets", "last_seen"]
 MINUTE_DELTA_COLS = ["minute", "total_bytes", "total_packets"]
+BATCH_TABLES = ("flows", "rejects", "talker_deltas", "minute_deltas")
+ROLLUPS = {"talker": schemas.TALKER_ROLLUP, "minute": schemas.MINUTE_ROLLUP}
 
 
-def _day_literal(day) -> F.Column:
+def _day_literal(day) -> Column:
     return F.to_date(F.lit(str(day)))
 
 
-def _is_covered(covered: dict) -> F.Column:
-    """Whether ``batch_id`` is covered: ordinary batches up to the last one, backfilled days one by one."""
-    batch = F.col("batch_id")
-    return F.when(batch < BACKFILL_BATCH_BASE, batch <= int(covered["through"])).otherwise(batch.isin(covered["backfills"]))
+def _folder_day() -> Column:
+    """The ``day`` folder of a raw row: its UTC day, or ``LATE``."""
+    day = F.to_date("ts")
+    return F.when(day < F.date_sub(F.to_date("ingested_at"), LATE_DAYS), F.lit(LATE)).otherwise(day)
 
 
-def _join_covered(one: dict, other: dict | None) -> dict:
-    other = other or {"through": -1, "backfills": []}
-    return {"through": max(one["through"], other["through"]), "backfills": sorted({*one["backfills"], *other["backfills"]})}
+def _is_missing(error: Exception) -> bool:
+    return any(text in str(error) for text in ("PATH_NOT_FOUND", "does not exist", "matches 0 files"))
 
 
 class FlowStore:
@@ -90,7 +94,7 @@ class FlowStore:
         try:
             return self.spark.read.schema(full).option("basePath", self.path(name)).parquet(target)
         except Exception as exc:  # a store table that was never written is empty
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "matches 0 files" in str(exc):
+            if _is_missing(exc):
                 return self.spark.createDataFrame([], full)
             raise
 
@@ -123,39 +127,80 @@ class FlowStore:
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
         return self
 
-    # ------------------------------------------------------------ state of the raw table
-    def retention_state(self) -> dict:
-        state_df = self.read_folder("_state", StructType().add("state", "string"), [("version", "long")])
-        latest = state_df.orderBy(F.desc("version")).limit(1).collect()
-        if not latest:
-            return {"version": 0, "drop_days_before": None, "rewritten": {}, "truncated": None}
-        state = json.loads(latest[0]["state"])
-        state["version"] = latest[0]["version"]
-        return state
-
-    def save_retention_state(self, state: dict) -> None:
-        version = int(state.get("version", 0)) + 1
+    # ------------------------------------------------------------ state
+    def state(self) -> dict:
+        """What the store's folders stand for.
+
+        ``keep_from``: older raw rows have expired.  ``rewrites``: generations of
+        rewritten days, with the days and batches whose raw rows they replace.
+        ``hidden``: per table, batches that count as not written (truncated,
+        withdrawn, or not complete yet).  ``replaced``: partitions that a batch's
+        earlier run wrote and its last did not.  ``partials`` and ``merged``: per
+        rollup, a base with rows of each batch, and one with a row per key, which is
+        only a shortcut.  ``originals``: generations with rows that no other folder
+        ever held.
+        """
+        rows = self.read_folder("_state", StructType().add("state", "string"), [("version", "long")])
+        latest = rows.orderBy(F.desc("version")).limit(1).collect()
+        empty = {"version": 0, "keep_from": None, "rewrites": [], "originals": [], "replaced": {}, "partials": {}, "merged": {}}
+        state = empty | {"hidden": {name: [] for name in BATCH_TABLES}, "is_truncated": False}
+        return state | json.loads(latest[0]["state"]) | {"version": latest[0]["version"]} if latest else state
+
+    def save_state(self, state: dict) -> None:
+        """Save the next version; fails if another job saved one since ``state`` was read."""
         body = json.dumps({k: v for k, v in state.items() if k != "version"}, sort_keys=True)
-        self.spark.createDataFrame([(body,)], "state string").coalesce(1).write.mode("errorifexists").parquet(
-            self.path(f"_state/version={version}")
-        )
+        target = self.path(f"_state/version={int(state['version']) + 1}")
+        self.spark.createDataFrame([(body,)], "state string").coalesce(1).write.mode("errorifexists").parquet(target)
+
+    def stored_batches(self, name: str) -> Ranges:
+        """The ids of all batches with a folder in a table."""
+        partitions = [("day", "date"), ("batch_id", "long")] if name == "flows" else [("batch_id", "long")]
+        return ranges_of(self.read_folder(name, StructType(), partitions))
+
+    def _known_batches(self, state: dict) -> Ranges:
+        """All batches that rewrites and bases stand for, or that are hidden."""
+        bases = [*state["partials"].values(), *state["merged"].values(), *state["rewrites"]]
+        return joined(*[b["batches"] for b in bases], *state["hidden"].values())
+
+    def max_batch_id(self) -> int | None:
+        """Largest id of an ordinary batch that the store has seen."""
+        seen = joined(self._known_batches(self.state()), *[self.stored_batches(name) for name in BATCH_TABLES])
+        ordinary = without(seen, [[BACKFILL_BATCH_BASE, 1 << 62]])
+        return ordinary[-1][1] if ordinary else None
+
+    @staticmethod
+    def reopened(state: dict, batches: Ranges) -> dict:
+        """The state in which ``batches`` count by what their own folders hold."""
+        less = lambda entry: entry | {"batches": without(entry["batches"], batches)}
+        return state | {
+            "rewrites": [less(r) for r in state["rewrites"]],
+            "partials": {kind: less(base) for kind, base in state["partials"].items()},
+            "merged": {kind: base for kind, base in state["merged"].items() if not overlap(base["batches"], batches)},
+            "hidden": {name: without(hidden, batches) for name, hidden in state["hidden"].items()},
+        }
+
+    @staticmethod
+    def hiding(state: dict, batches: Ranges, tables=BATCH_TABLES) -> dict:
+        """The state in which ``batches`` count as not written."""
+        return state | {"hidden": state["hidden"] | {name: joined(state["hidden"][name], batches) for name in tables}}
 
     # ------------------------------------------------------------ raw table
     def append_flows(self, flows: DataFrame, batch_id: int | None = None) -> None:
         """Append flows (ts .. ingested_at) under ``batch_id``; a rerun replaces that batch.
 
-        Rows are rebalanced by day: adaptive execution splits a day that is
+        Rows are rebalanced by folder: adaptive execution splits a day that is
         too large for one task and packs small days together, without a
         sampling pass.  Files are sorted by the table key, so row-group
-        statistics skip on ``ts``.  When ``batch_id`` is None the rows carry
-        their own.
+        statistics skip on ``ts``.  Rows that come days late would make a tiny
+        file for each of their days; they stay together until the days are
+        compacted.  When ``batch_id`` is None the rows carry their own.
         """
         if batch_id is not None:
             flows = flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         cols = [f.name for f in schemas.RAW_FLOW.fields]
         out = (
             flows.select(*cols)
-            .withColumn("day", F.to_date("ts"))
+            .withColumn("day", _folder_day())
             .hint("rebalance", "day")
             .sortWithinPartitions("day", "batch_id", *SORT_KEY)
         )
@@ -165,40 +210,52 @@ class FlowStore:
         """The raw table (ts .. batch_id), optionally limited to start <= ts < end.
 
         Time bounds also become ``day`` predicates, so only the day partitions
-        a range touches are listed and read.
+        a range touches are listed and read, besides rows that came late.
         """
-        state = self.retention_state()
-        days = None
-        if start is not None and end is not None:
-            first, last = _as_utc(start).date(), _last_day(end)
-            if (last - first).days <= MAX_LISTED_DAYS:
-                days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-        raw = self.read_folder("flows", schemas.RAW_FLOW, [("day", "date")], days)
-        rewrites = self.read_folder("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "long")], days)
-        keep_raw = F.lit(True)
-        keep_rw = F.lit(False)
-        if state.get("drop_days_before"):
-            keep_raw = keep_raw & (F.col("day") >= _day_literal(state["drop_days_before"]))
-        for day, info in (state.get("rewritten") or {}).items():
-            keep_raw = keep_raw & ~((F.col("day") == _day_literal(day)) & _is_covered(info))
-            keep_rw = keep_rw | ((F.col("day") == _day_literal(day)) & (F.col("gen") == int(info["gen"])))
-        if state.get("truncated"):
-            keep_raw = keep_raw & ~_is_covered(state["truncated"])
-        for day, batch in (state.get("replaced") or {}).get("flows", []):
-            keep_raw = keep_raw & ~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch))
-        cols = [f.name for f in schemas.RAW_FLOW.fields] + ["day"]
-        table = raw.filter(keep_raw).select(*cols).unionByName(rewrites.filter(keep_rw).select(*cols))
+        rows = self._flows(self.state(), start, end)
         bounds = F.lit(True)
         if start is not None:
-            s = _as_utc(start)
-            bounds = bounds & (F.col("day") >= _day_literal(s.date())) & (F.col("ts") >= F.lit(s))
+            bounds = bounds & (F.col("ts") >= F.lit(_as_utc(start)))
         if end is not None:
-            e = _as_utc(end)
-            bounds = bounds & (F.col("day") <= _day_literal(_last_day(end))) & (F.col("ts") < F.lit(e))
-        return table.filter(bounds).drop("day")
+            bounds = bounds & (F.col("ts") < F.lit(_as_utc(end)))
+        return rows.filter(bounds)
+
+    def _flows(self, state: dict, start=None, end=None) -> DataFrame:
+        """Current raw rows in the day folders from ``start`` to ``end``, and all that came late."""
+        first = None if start is None else _as_utc(start).date()
+        last = None if end is None else _last_day(end)
+        days = None
+        if first and last and (last - first).days <= MAX_LISTED_DAYS:
+            days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        oldest = _as_utc(state["keep_from"]) if state["keep_from"] else None
+        first = max((d for d in (first, oldest and oldest.date()) if d), default=None)
+        kept = F.lit(False)
+        for entry in state["rewrites"]:
+            kept = kept | ((F.col("gen") == entry["gen"]) & F.col("day").isin(_dates(entry["days"])) & is_in(entry["batches"]))
+        rewritten = self.read_folder("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "string")], days).filter(kept)
+        raw = self.unmerged_flows(state, days)
+        if first:
+            raw = raw.filter((F.col("day") == F.lit(LATE)) | (F.col("day") >= F.lit(first)))
+            rewritten = rewritten.filter(F.col("day") >= F.lit(first))
+        if last:
+            raw, rewritten = (rows.filter(F.col("day") <= F.lit(last)) for rows in (raw, rewritten))
+        cols = [f.name for f in schemas.RAW_FLOW.fields]
+        rows = raw.select(*cols).unionByName(rewritten.select(*cols))
+        return rows.filter(F.col("ts") >= F.lit(oldest)) if oldest else rows
+
+    def unmerged_flows(self, state: dict, days: list | None = None) -> DataFrame:
+        """Current rows of the batches' own folders, with their ``day``: those that no rewritten day stands for."""
+        raw = self.read_folder("flows", schemas.RAW_FLOW, [("day", "date")], None if days is None else [LATE, *days])
+        kept = ~is_in(state["hidden"]["flows"])
+        for entry in state["rewrites"]:
+            here, days_in = is_in(entry["batches"]), _dates(entry["days"])
+            kept = kept & ~(F.col("day").isin(days_in) & here) & ~((F.col("day") == F.lit(LATE)) & F.to_date("ts").isin(days_in) & here)
+        for day, batch in state["replaced"].get("flows", []):
+            kept = kept & ~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch))
+        return raw.filter(kept)
 
     def batch_flows(self, batch_id: int) -> DataFrame:
-        """Raw rows one batch wrote, listing only that batch's folders (``day=*/batch_id=<n>``)."""
+        """Raw rows that the last run of a batch wrote, listing only that batch's folders (``day=*/batch_id=<n>``)."""
         full = StructType(list(schemas.RAW_FLOW.fields)).add("day", "date")
         cols = [f.name for f in schemas.RAW_FLOW.fields]
         try:
@@ -208,27 +265,40 @@ class FlowStore:
                 .parquet(self.path(f"flows/day=*/batch_id={int(batch_id)}"))
             )
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "matches 0 files" in str(exc):
+            if _is_missing(exc):
                 return self.spark.createDataFrame([], schemas.RAW_FLOW)
             raise
-        for day, batch in (self.retention_state().get("replaced") or {}).get("flows", []):
+        for day, batch in self.state()["replaced"].get("flows", []):
             rows = rows.filter(~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch)))
         return rows.select(*cols)
 
-    def coverage(self, name: str, day=None) -> dict:
-        """All batches a table holds: the last ordinary id, and every backfilled day's id."""
-        partitions = [("day", "date"), ("batch_id", "long")] if name == "flows" else [("batch_id", "long")]
-        ids = self.read_folder(name, StructType(), partitions)
-        if day is not None:
-            ids = ids.filter(F.col("day") == _day_literal(day))
-        is_backfill = F.col("batch_id") >= BACKFILL_BATCH_BASE
-        found = ids.agg(F.max(F.when(~is_backfill, F.col("batch_id"))).alias("through"), F.collect_set(F.when(is_backfill, F.col("batch_id"))).alias("backfills")).first()
-        return {"through": -1 if found["through"] is None else found["through"], "backfills": sorted(found["backfills"])}
+    def rewrite_days(self, state: dict, days: list[str], rows: DataFrame, batches: Ranges | None = None) -> dict:
+        """Write ``rows`` as the new content of whole UTC days, and return the state in which they are.
 
-    def max_batch_id(self) -> int | None:
-        """Largest id of an ordinary batch in the raw table, rejects or rollup deltas (partition values only)."""
-        top = max(self.coverage(name)["through"] for name in ("flows", "talker_deltas", "minute_deltas", "rejects"))
-        return None if top < 0 else top
+        They stand for all batches stored so far, or for ``batches`` where their rows
+        are in no other folder.  Saving the state is left to the caller, so that it
+        can change together with other parts.
+        """
+        gen = uuid.uuid4().hex[:12]
+        (
+            rows.withColumn("day", F.to_date("ts"))
+            .withColumn("gen", F.lit(gen))
+            .hint("rebalance", "day")
+            .sortWithinPartitions("day", *SORT_KEY)
+            .write.mode("append")
+            .option("compression", "zstd")
+            .partitionBy("day", "gen")
+            .parquet(self.path("flows_rewrites"))
+        )
+        others = state["rewrites"]
+        if batches is None:
+            here = [r["batches"] for r in others if set(r["days"]) & set(days)]
+            batches = without(joined(self.stored_batches("flows"), *here), state["hidden"]["flows"])
+            others = [r | {"days": [d for d in r["days"] if d not in set(days)]} for r in others]
+        else:
+            state = state | {"originals": [*state["originals"], gen]}
+        entry = {"gen": gen, "days": sorted(days), "batches": batches}
+        return state | {"rewrites": [*[r for r in others if r["days"]], entry]}
 
     # ------------------------------------------------------------ rejects and rollups
     def write_rejects(self, rejects: DataFrame, batch_id: int | None = None) -> None:
@@ -236,26 +306,29 @@ class FlowStore:
             rejects = rejects.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         self._write_partitions(rejects.hint("rebalance", "batch_id"), "rejects", ["batch_id"])
 
+    def _current(self, name: str, rows: DataFrame, state: dict) -> DataFrame:
+        """Rows of a table of batches without those hidden or replaced."""
+        replaced = single(batch for _, batch in state["replaced"].get(name, []))
+        return rows.filter(~is_in(joined(state["hidden"][name], replaced)))
+
     def rejects(self) -> DataFrame:
         """Quarantined messages (topic, partition, offset) and agent lines (agent, line) with their reasons."""
         rows = self.read_folder("rejects", StructType.fromDDL(REJECT_COLUMNS), [("batch_id", "long")])
-        return rows.filter(~F.col("batch_id").isin(self._replaced("rejects")))
+        return self._current("rejects", rows, self.state())
 
-    def _replaced(self, name: str) -> list[int]:
-        return [batch for _, batch in (self.retention_state().get("replaced") or {}).get(name, [])]
-
-    def _record_replaced(self, written: dict[str, DataFrame], batch_ids: list[int]) -> None:
-        """Exclude partitions of ``batch_ids`` that an earlier run wrote and this one did not."""
-        state = self.retention_state()
+    def _record_rerun(self, written: dict[str, DataFrame], batch_ids: list[int]) -> None:
+        """Let ``batch_ids`` count by their last run: exclude partitions that only an earlier run wrote."""
+        state = self.state()
         replaced = {}
         for name, rows in written.items():
             keys = ["day", "batch_id"] if name == "flows" else ["batch_id"]
             stored = self.read_folder(name, StructType(), [(k, "date" if k == "day" else "long") for k in keys])
             old = stored.filter(F.col("batch_id").isin(batch_ids)).select(*keys).distinct().join(rows.select(*keys).distinct(), keys, "left_anti")
-            others = [x for x in (state.get("replaced") or {}).get(name, []) if x[1] not in batch_ids]
+            others = [x for x in state["replaced"].get(name, []) if x[1] not in batch_ids]
             replaced[name] = others + [[str(r["day"]) if name == "flows" else None, r["batch_id"]] for r in old.collect()]
-        if replaced != (state.get("replaced") or {name: [] for name in written}):
-            self.save_retention_state(state | {"replaced": replaced})
+        after = self.reopened(state, single(batch_ids)) | {"replaced": replaced}
+        if after != state | {"replaced": state["replaced"] or {name: [] for name in written}}:
+            self.save_state(after)
 
     def _was_written(self, batch_id: int) -> bool:
         for pattern in (f"rejects/batch_id={batch_id}", f"talker_deltas/batch_id={batch_id}"):
@@ -263,7 +336,7 @@ class FlowStore:
                 if self.spark.read.schema("reason string").parquet(self.path(pattern)).inputFiles():
                     return True
             except Exception as exc:  # never written
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                if not _is_missing(exc):
                     raise
         return False
 
@@ -275,54 +348,77 @@ class FlowStore:
         """
         if batch_id is not None:
             flows = flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        # Rebalancing by batch keeps each batch's deltas in one file (split only
-        # when a batch is large), instead of one file per batch per task.
-        talkers = talker_partials(flows, by_batch=True).hint("rebalance", "batch_id")
-        minutes = minute_partials(flows, by_batch=True).hint("rebalance", "batch_id")
-        self._write_partitions(talkers.select(*TALKER_DELTA_COLS, "batch_id"), "talker_deltas", ["batch_id"])
-        self._write_partitions(minutes.select(*MINUTE_DELTA_COLS, "batch_id"), "minute_deltas", ["batch_id"])
+        self.load_rollups(talker_partials(flows, by_batch=True), minute_partials(flows, by_batch=True))
+
+    def load_rollups(self, talkers: DataFrame, minutes: DataFrame) -> None:
+        """Store partial rows of both rollups as deltas, keeping their batch ids.
+
+        Rebalancing by batch keeps each batch's deltas in one file (split only
+        when a batch is large), instead of one file per batch per task.
+        """
+        self._write_partitions(talkers.select(*TALKER_DELTA_COLS, "batch_id").hint("rebalance", "batch_id"), "talker_deltas", ["batch_id"])
+        self._write_partitions(minutes.select(*MINUTE_DELTA_COLS, "batch_id").hint("rebalance", "batch_id"), "minute_deltas", ["batch_id"])
+
+    def _base(self, kind: str, version: str) -> DataFrame:
+        return self.spark.read.schema(ROLLUPS[kind]).parquet(self.path(f"{kind}_base/version={version}"))
+
+    def partials(self, kind: str, state: dict, others_than: Ranges = ()) -> DataFrame:
+        """The rollup's rows of each batch, without the batches ``others_than``."""
+        cols = [f.name for f in ROLLUPS[kind].fields]
+        deltas = self.read_folder(f"{kind}_deltas", ROLLUPS[kind], [("batch_id", "long")]).select(*cols)
+        rows = self._current(f"{kind}_deltas", deltas, state)
+        base = state["partials"].get(kind)
+        if base:
+            kept = self._base(kind, base["version"]).select(*cols).filter(is_in(base["batches"]))
+            rows = rows.filter(~is_in(base["batches"])).unionByName(kept)
+        return rows.filter(~is_in(list(others_than))) if others_than else rows
 
     def _rollup(self, kind: str) -> DataFrame:
-        schema = schemas.TALKER_ROLLUP if kind == "talker" else schemas.MINUTE_ROLLUP
-        cols = [f.name for f in schema.fields]
-        deltas = self.read_folder(f"{kind}_deltas", schema, [("batch_id", "long")]).select(*cols)
-        deltas = deltas.filter(~F.col("batch_id").isin(self._replaced(f"{kind}_deltas")))
-        base = (self.retention_state().get("bases") or {}).get(kind)
-        if base is None:
-            return deltas
-        current = self.spark.read.schema(schema).parquet(self.path(f"{kind}_base/version={base['version']}"))
-        return current.select(*cols).unionByName(deltas.filter(~_is_covered(base)))
+        state = self.state()
+        merged = state["merged"].get(kind)
+        if merged is None:
+            return self.partials(kind, state)
+        rows = self._base(kind, merged["version"]).select(*ROLLUPS[kind].fieldNames())
+        return rows.unionByName(self.partials(kind, state, merged["batches"]))
 
     def talker_rollup(self) -> DataFrame:
-        """Partial per-source rows: current base plus the deltas it does not cover."""
+        """Partial per-source rows: current bases plus the deltas they do not cover."""
         return self._rollup("talker")
 
     def minute_rollup(self) -> DataFrame:
         return self._rollup("minute")
 
-    def load_rollups(self, talker_rollup: DataFrame, minute_rollup: DataFrame) -> None:
-        """Store existing rollup partial rows as deltas, keeping their batch ids."""
-        talkers = talker_rollup.select(*TALKER_DELTA_COLS, "batch_id").hint("rebalance", "batch_id")
-        minutes = minute_rollup.select(*MINUTE_DELTA_COLS, "batch_id").hint("rebalance", "batch_id")
-        self._write_partitions(talkers, "talker_deltas", ["batch_id"])
-        self._write_partitions(minutes, "minute_deltas", ["batch_id"])
-
-    def write_base(self, kind: str, merged: DataFrame, is_merged: bool = True) -> bool:
-        """Make ``merged`` the rollup's base in place of all batches stored so far.
-
-        A merged base has one row per key; a rebuilt one may keep a row per batch.
-        Returns False, without writing, where a merged base covers the same batches
-        already.
+    def _write_base(self, kind: str, rows: DataFrame) -> str:
+        version = uuid.uuid4().hex[:12]
+        rows.select(*ROLLUPS[kind].fieldNames()).write.option("compression", "zstd").parquet(self.path(f"{kind}_base/version={version}"))
+        return version
+
+    def rewrite_partials(self, state: dict, kind: str, rows: DataFrame, batches: Ranges) -> dict:
+        """Write ``rows`` as all that ``batches`` add to a rollup, and return the state in which they are."""
+        base = state["partials"].get(kind)
+        kept = without(base["batches"], batches) if base else []
+        if kept:
+            rows = rows.unionByName(self._base(kind, base["version"]).filter(is_in(kept)).select(*rows.columns))
+        entry = {"version": self._write_base(kind, rows), "batches": joined(kept, batches)}
+        merged = {k: m for k, m in state["merged"].items() if k != kind}
+        return state | {"partials": state["partials"] | {kind: entry}, "merged": merged}
+
+    def rollup_batches(self, kind: str, state: dict) -> Ranges:
+        """All batches that a rollup counts."""
+        base = state["partials"].get(kind, {"batches": []})
+        return joined(without(self.stored_batches(f"{kind}_deltas"), state["hidden"][f"{kind}_deltas"]), base["batches"])
+
+    def write_merged(self, kind: str, merged: DataFrame) -> bool:
+        """Let readers take ``merged``, with one row per key, in place of the rows of all batches stored so far.
+
+        Returns False, without writing, where it stands for the same batches already.
         """
-        state = self.retention_state()
-        bases = state.get("bases") or {}
-        now = bases.get(kind)
-        covered = _join_covered(self.coverage(f"{kind}_deltas"), now)
-        if is_merged and now and now["is_merged"] and _join_covered(now, None) == covered:
+        state = self.state()
+        covered = self.rollup_batches(kind, state)
+        if (state["merged"].get(kind) or {}).get("batches") == covered:
             return False
-        version = int(state["version"]) + 1
-        merged.write.mode("errorifexists").option("compression", "zstd").parquet(self.path(f"{kind}_base/version={version}"))
-        self.save_retention_state(state | {"bases": bases | {kind: covered | {"version": version, "is_merged": is_merged}}})
+        entry = {"version": self._write_base(kind, merged), "batches": covered}
+        self.save_state(state | {"merged": state["merged"] | {kind: entry}})
         return True
 
     # ------------------------------------------------------------ batch ingest
@@ -339,7 +435,8 @@ class FlowStore:
 
         if isinstance(batch_id, int):
             batch_ids, batch_id = [batch_id], F.lit(batch_id)
-        ran_before = [b for b in batch_ids or [] if self._was_written(b)]
+        known = self._known_batches(self.state())
+        ran_before = [b for b in batch_ids or [] if overlap(known, [[b, b]]) or self._was_written(b)]
         classified = classified.withColumn("batch_id", batch_id.cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bad = classified.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason", "batch_id")
@@ -348,12 +445,16 @@ class FlowStore:
             self.append_flows(good)
             self.write_rollup_deltas(good)
             if ran_before:
-                good = good.withColumn("day", F.to_date("ts"))
-                self._record_replaced({"flows": good, "rejects": bad, "talker_deltas": good, "minute_deltas": good}, ran_before)
+                good = good.withColumn("day", _folder_day())
+                self._record_rerun({"flows": good, "rejects": bad, "talker_deltas": good, "minute_deltas": good}, ran_before)
         finally:
             classified.unpersist()
 
 
+def _dates(days: list[str]) -> list[dt.date]:
+    return [dt.date.fromisoformat(d) for d in days]
+
+
 def _last_day(end) -> dt.date:
     """The last UTC day with instants before ``end``."""
     return (_as_utc(end) - dt.timedelta(microseconds=1)).date()

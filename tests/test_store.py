@@ -48,8 +48,8 @@ def test_expiry_rewrites_the_boundary_day(spark, scratch):
     assert kept.count() == 7
     kept = store_jobs.expire_flows(spark, scratch, as_of + dt.timedelta(seconds=1), 180)
     assert kept.count() == 6
-    state = store.retention_state()
-    assert state["drop_days_before"] == "2025-10-01" and "2025-10-01" in state["rewritten"]
+    state = store.state()
+    assert state["keep_from"] == "2025-10-01T00:00:01+00:00" and [r["days"] for r in state["rewrites"]] == [["2025-10-01"]]
 
 
 def test_truncate_keeps_schema_and_rollups(spark, scratch):
@@ -74,7 +74,7 @@ def test_compaction_changes_no_answer_and_is_idempotent(spark, scratch):
     assert _rows(traffic.top_talkers(store.talker_rollup(), 10)) == q1
     assert _rows(traffic.bandwidth_bits(store.minute_rollup())) == q3
     assert store_jobs.compact_rollup(spark, scratch, "talker").count() == 4
-    assert store.write_base("talker", rollups.merge_talker_partials(store.talker_rollup()), 3) is False
+    assert store.write_merged("talker", store.talker_rollup()) is False
 
 
 def test_rebuild_then_reconcile_is_clean(spark, scratch):
@@ -143,7 +143,7 @@ def test_day_compaction_keeps_rows_and_composes_with_expiry(spark, scratch):
     before = _rows(store.flows())
     after = store_jobs.compact_flow_days(spark, scratch)
     assert _rows(after) == before
-    assert set(store.retention_state()["rewritten"]) == {"2026-04-10", "2025-10-01"}
+    assert [r["days"] for r in store.state()["rewrites"]] == [["2025-10-01", "2026-04-10"]]
     assert _rows(store_jobs.compact_flow_days(spark, scratch)) == before
     kept = store_jobs.expire_flows(spark, scratch, dt.datetime(2026, 4, 10, 10, 5, 30, tzinfo=UTC), 180)
     assert kept.count() == 12
