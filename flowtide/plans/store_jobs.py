@@ -23,7 +23,8 @@ from flowtide.sources.store import BACKFILL_BATCH_BASE, ROLLUPS, FlowStore
 STORED_COLS = [f.name for f in schemas.STORED_FLOW.fields]
 
 
-def _millis(at: dt.datetime | str | None) -> dt.datetime:
+def as_millis(at: dt.datetime | str | None) -> dt.datetime:
+    """An instant in UTC cut to whole milliseconds; None is now."""
     if at is None:
         at = dt.datetime.now(dt.timezone.utc)
     if isinstance(at, str):
@@ -56,7 +57,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, store_root: str, b
     ``batch_id``; running the same batch id again replaces its output.
     """
     store = FlowStore(spark, store_root)
-    stamped = stamp_ingest_time(classify(decode_messages(messages)), _millis(at))
+    stamped = stamp_ingest_time(classify(decode_messages(messages)), as_millis(at))
     store.ingest(stamped, batch_id, ["topic", "partition", "offset"])
     return store.batch_flows(batch_id).select(*STORED_COLS)
 
@@ -77,7 +78,7 @@ def ingest_agent_lines(spark: SparkSession, lines_folder: str, store_root: str,
     """Batch job: parse agent JSON lines, quarantine bad ones, store the accepted flows."""
     store = FlowStore(spark, store_root)
     lines = read_agent_lines(spark, lines_folder)
-    stamped = stamp_ingest_time(classify(parse_agent_lines(lines)), _millis(at))
+    stamped = stamp_ingest_time(classify(parse_agent_lines(lines)), as_millis(at))
     store.ingest(stamped, batch_id, ["agent", "line"])
     return store.batch_flows(batch_id).select(*STORED_COLS)
 
@@ -135,7 +136,7 @@ def backfill_from_archive(spark: SparkSession, archive_root: str, days, store_ro
     archive = spark.read.schema(_archive_schema()).parquet(archive_root)
     chosen = archive.filter(F.col("day").isin([d.isoformat() for d in wanted]))
     batch = F.lit(BACKFILL_BATCH_BASE) + F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
-    stamped = stamp_ingest_time(classify(decode_messages(chosen)), _millis(at))
+    stamped = stamp_ingest_time(classify(decode_messages(chosen)), as_millis(at))
     ids = [backfill_batch_id(d) for d in wanted]
     store.ingest(stamped, batch, ["topic", "partition", "offset"], ids)
     flows = store.flows().filter(F.col("batch_id").isin(ids)).groupBy("batch_id").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -42,3 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/flowtide/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a new shared folder and read it back, so that later steps neither repeat nor change it."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

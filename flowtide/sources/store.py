@@ -254,6 +254,13 @@ class FlowStore:
             kept = kept & ~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch))
         return raw.filter(kept)
 
+    def written_flows(self) -> DataFrame:
+        """All raw rows in the store's files, removed ones too, without the second copies that rewritten days hold."""
+        originals = self.state()["originals"]
+        rewritten = self.read_folder("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "string")])
+        cols = schemas.RAW_FLOW.fieldNames()
+        return self.read_folder("flows", schemas.RAW_FLOW, []).select(*cols).unionByName(rewritten.filter(F.col("gen").isin(originals)).select(*cols))
+
     def batch_flows(self, batch_id: int) -> DataFrame:
         """Raw rows that the last run of a batch wrote, listing only that batch's folders (``day=*/batch_id=<n>``)."""
         full = StructType(list(schemas.RAW_FLOW.fields)).add("day", "date")
