@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("compact", help="compact a rollup into a new base")
     p.add_argument("--store", required=True)
-    p.add_argument("--kind", choices=["talker", "minute"], required=True)
+    p.add_argument("--kind", choices=["talker", "minute", "daily"], required=True)
 
     p = sub.add_parser("compact-days", help="merge each day's per-batch raw files")
     p.add_argument("--store", required=True)

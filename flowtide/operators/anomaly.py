@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 
 from flowtide.functions import ewma_blocks
 from flowtide.functions.shipping import ship_by_value
-from flowtide.operators.rollups import checked_sum, merge_minute_partials
+from flowtide.operators.rollups import checked_sum, merge_minute_partials, minute_partials
 from flowtide.operators.scans import prefix_compose
 from flowtide.operators.traffic import as_of_seconds, ts_literal
 
@@ -77,6 +77,31 @@ def spikes_from_totals(totals: DataFrame, lookback_minutes: int = 60, z: float =
     ).select("minute", "total_bytes", "baseline_mean", "baseline_stddev", "zscore")
 
 
+def spike_causes(flows: DataFrame, lookback_minutes: int = 60, z: float = 3.0) -> DataFrame:
+    """For each spike minute of the raw flows: its sources, the busiest source, and the destination that received most.
+
+    Flows of other minutes drop out before any grouping, and those of a spike minute
+    are summed per source and destination first, so a minute under attack is spread
+    over tasks.  Ties go to the smaller address.
+    """
+    spikes = spikes_from_totals(minute_bytes(minute_partials(flows)), lookback_minutes, z).select("minute", "total_bytes")
+    busy = flows.select(F.date_trunc("minute", "ts").alias("minute"), "src_ip", "dst_ip", "bytes").join(spikes.select("minute"), "minute", "left_semi")
+    pairs = busy.groupBy("minute", "src_ip", "dst_ip").agg(checked_sum("bytes").alias("bytes"))
+    most = lambda ip, *more: F.min(F.struct((-F.col("bytes")).alias("less"), ip, *more))
+    sources = pairs.groupBy("minute", "src_ip").agg(checked_sum("bytes").alias("bytes")).groupBy("minute").agg(
+        F.count(F.lit(1)).alias("sources"), most("src_ip").alias("source")
+    )
+    targets = pairs.groupBy("minute", "dst_ip").agg(checked_sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("senders")).groupBy("minute").agg(
+        most("dst_ip", "senders").alias("target")
+    )
+    return spikes.join(sources, "minute").join(targets, "minute").select(
+        "minute", "total_bytes", "sources",
+        F.col("source.src_ip").alias("top_src_ip"), (-F.col("source.less")).alias("top_src_bytes"),
+        F.col("target.dst_ip").alias("top_dst_ip"), (-F.col("target.less")).alias("top_dst_bytes"),
+        F.col("target.senders").alias("top_dst_sources"),
+    )
+
+
 def ewma_bandwidth_baseline(minute_rollup: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponentially smoothed merged bytes per present minute, in minute order.
 

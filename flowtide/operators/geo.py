@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtide.functions.ipv4 import ipv4_to_long
@@ -61,3 +61,29 @@ def geo_top_talkers(talker_rollup: DataFrame, ranges: DataFrame, k: int = 5) ->
         matched, ["region", "country"], [F.desc("total_bytes"), F.asc("src_ip")], k, tiebreak="src_ip"
     )
     return ranked.select("region", "country", F.col("rank").cast("int").alias("rank"), "src_ip", "total_bytes")
+
+
+WINDOW_SECONDS = 300
+
+
+def region_capacity(flows: DataFrame, ranges: DataFrame, left_out_percent: int = 5) -> DataFrame:
+    """Per region and month of its sources' flows: the peak rate in bits a second, and the highest after the busiest 5 %.
+
+    Rates hold for windows of five minutes, and all windows of the month count.  Those
+    without flows are not created: they rank after all others, so a rank beyond the
+    windows with flows means a rate of 0.  A region has at most 8,928 windows a month
+    to rank, however many flows.  Unmatched sources form the region null.
+    """
+    window = F.floor(F.unix_seconds("ts") / WINDOW_SECONDS)
+    rates = (
+        match_ranges(flows.select("src_ip", "bytes", window.alias("window")), ranges, keep=["region"])
+        .groupBy("region", "window")
+        .agg((checked_sum("bytes") * F.lit(8.0) / WINDOW_SECONDS).alias("bps"))
+        .withColumn("month", F.trunc(F.timestamp_seconds(F.col("window") * WINDOW_SECONDS), "month"))
+    )
+    rank = F.row_number().over(Window.partitionBy("region", "month").orderBy(F.desc("bps")))
+    windows = F.dayofmonth(F.last_day("month")) * (86400 // WINDOW_SECONDS)
+    is_next = F.col("rank") == F.floor(windows * left_out_percent / 100) + 1
+    return rates.withColumn("rank", rank).groupBy("region", "month").agg(
+        F.coalesce(F.max(F.when(is_next, F.col("bps"))), F.lit(0.0)).alias("p95_bps"), F.max("bps").alias("peak_bps")
+    )

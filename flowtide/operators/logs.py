@@ -154,10 +154,15 @@ def log_level(line: Column) -> Column:
     return F.when(obj.isNotNull(), json_level).when(bracket.isin(LEVEL_NAMES), bracket)
 
 
+def error_lines(logs: DataFrame) -> DataFrame:
+    """Lines of level ERROR or CRITICAL."""
+    return logs.filter(log_level(F.col("line")).isin(ERROR_LEVELS))
+
+
 def error_log_counts(logs: DataFrame) -> DataFrame:
     """Hourly count of ERROR/CRITICAL lines per container."""
     return (
-        logs.filter(log_level(F.col("line")).isin(ERROR_LEVELS))
+        error_lines(logs)
         .groupBy("container", F.date_trunc("hour", "ts").alias("hour"))
         .agg(F.count(F.lit(1)).alias("errors"))
     )

@@ -1,6 +1,6 @@
 """Partial aggregates of flows and their final merge.
 
-The per-source and per-minute rollups are stored as partial rows (one per
+The per-source, per-minute and per-day rollups are stored as partial rows (one per
 key per written batch).  A sum of partial sums is the sum, and a max of
 partial maxima is the max, so any split of the rows merges to the same
 answer.  Sums go through decimal(20,0) and back to bigint with an ANSI cast,
@@ -42,6 +42,25 @@ def minute_partials(flows: DataFrame, by_batch: bool = False) -> DataFrame:
     )
 
 
+def daily_partials(flows: DataFrame, by_batch: bool = False) -> DataFrame:
+    """Per UTC day of ts and src_ip: total_bytes, total_packets and last_seen."""
+    keys = [F.col("batch_id")] if by_batch else []
+    return flows.groupBy(*keys, F.to_date("ts").alias("day"), "src_ip").agg(
+        checked_sum("bytes").alias("total_bytes"),
+        checked_sum("packets").alias("total_packets"),
+        F.max("ts").alias("last_seen"),
+    )
+
+
+def merge_daily_partials(partials: DataFrame) -> DataFrame:
+    """Collapse partial per-day rows into one row per day and src_ip."""
+    return partials.groupBy("day", "src_ip").agg(
+        checked_sum("total_bytes").alias("total_bytes"),
+        checked_sum("total_packets").alias("total_packets"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def merge_talker_partials(partials: DataFrame) -> DataFrame:
     """Collapse partial per-source rows into one row per src_ip."""
     return partials.groupBy("src_ip").agg(

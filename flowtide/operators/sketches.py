@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.operators.rollups import checked_sum
+from flowtide.functions import heavy_sums
+from flowtide.functions.shipping import ship_by_value
 
 # HLL sketch size: 2^14 registers give ~0.8% relative standard error, so a
 # 5% bound holds with a wide margin; small counts stay exact in list mode.
@@ -41,18 +42,19 @@ def approx_flow_size_quantiles(flows: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_hitters(flows: DataFrame, phi: float = 0.01) -> DataFrame:
-    """Sources carrying at least ``phi`` of all bytes, with their share.
+def approx_heavy_hitters(flows: DataFrame, phi: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """Sources carrying at least ``phi`` of all bytes, with their share, in one pass of bounded memory.
 
-    Per-source byte sums are a partial/final hash aggregate (spilling, so
-    memory per task stays bounded); the grand total is a scalar subquery
-    over those sums, so the raw rows are read once.  Shares are exact,
-    which satisfies any approximation bound.
+    Every task keeps the ``1 / error`` largest sums of what it reads, and what it
+    drops on the way makes each of them at most ``error`` of the task's bytes too
+    small.  The summaries add up, with at most that error in the shares.  So no source
+    that reaches ``phi`` is missing, and none under ``phi - error`` is returned.
     """
-    if not 0 < phi <= 1:
-        raise ValueError("phi must be in (0, 1]")
-    per_source = flows.groupBy("src_ip").agg(checked_sum("bytes").alias("b"))
-    total = per_source.agg(checked_sum("b").alias("t")).scalar()
-    return per_source.filter(F.col("b") >= F.lit(phi) * total).select(
-        "src_ip", (F.col("b") / total).cast("double").alias("est_share")
-    )
+    if not 0 < error < phi <= 1:
+        raise ValueError("phi must be in (0, 1], and error between 0 and phi")
+    ship_by_value(heavy_sums)
+    summaries = flows.select("src_ip", "bytes").mapInArrow(heavy_sums.summarise(int(1 / error) + 1), "src_ip string, bytes double, total double")
+    sums = summaries.groupBy("src_ip").agg(F.sum("bytes").alias("bytes"), F.sum("total").alias("total"))
+    all_bytes = sums.agg(F.sum("total")).scalar()
+    share = F.try_divide("bytes", all_bytes).alias("est_share")
+    return sums.filter("total IS NULL").select("src_ip", share).filter(F.col("est_share") >= phi - error)

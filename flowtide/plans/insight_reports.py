@@ -38,6 +38,14 @@ def geo_top_talkers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_top_talkers(read_table(spark, tables_dir, "talker_rollup"), read_table(spark, tables_dir, "geo_ranges"), 5)
 
 
+def region_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo.region_capacity(_flows(spark, tables_dir), read_table(spark, tables_dir, "geo_ranges"))
+
+
+def spike_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.spike_causes(_flows(spark, tables_dir), 60, 3.0)
+
+
 def detect_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.detect_spikes(read_table(spark, tables_dir, "minute_rollup"), 60, 3.0)
 
@@ -80,6 +88,36 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY region, country ORDER BY to
 SELECT region, country, rank, src_ip, total_bytes FROM r WHERE rank <= 5
 """
 
+REGION_CAPACITY_SQL = f"""
+WITH r AS (
+  SELECT g.region, time_bucket(INTERVAL 5 MINUTE, f.ts AT TIME ZONE 'UTC') AS slot, 8 * sum(f.bytes) / 300.0 AS bps
+  FROM network_metrics f LEFT JOIN geo_ranges g ON {_IP_NUMBER.format(c='f.src_ip')} BETWEEN g.ip_from AND g.ip_to GROUP BY ALL),
+m AS (SELECT region, CAST(date_trunc('month', slot) AS DATE) AS month, list(bps ORDER BY bps DESC) AS rates FROM r GROUP BY ALL)
+SELECT region, month, CAST(coalesce(rates[CAST(floor(288 * day(last_day(month)) / 20) AS INTEGER) + 1], 0) AS DOUBLE) AS p95_bps,
+       CAST(rates[1] AS DOUBLE) AS peak_bps FROM m
+"""
+
+_SPIKES_SQL = """w AS (
+  SELECT minute, total_bytes,
+    count(total_bytes) OVER lb AS n, avg(total_bytes) OVER lb AS baseline_mean, stddev_samp(total_bytes) OVER lb AS baseline_stddev
+  FROM m WINDOW lb AS (ORDER BY minute RANGE BETWEEN INTERVAL 60 MINUTES PRECEDING AND INTERVAL 1 SECOND PRECEDING)),
+s AS (SELECT minute, total_bytes, baseline_mean, baseline_stddev, (total_bytes - baseline_mean) / baseline_stddev AS zscore
+      FROM w WHERE n >= 2 AND baseline_stddev > 0 AND (total_bytes - baseline_mean) / baseline_stddev >= 3)"""
+_FLOW_MINUTES_SQL = "m AS (SELECT date_trunc('minute', ts) AS minute, CAST(sum(bytes) AS BIGINT) AS total_bytes FROM network_metrics GROUP BY 1)"
+
+FLOW_SPIKES_SQL = f"WITH {_FLOW_MINUTES_SQL}, {_SPIKES_SQL} SELECT * FROM s"
+
+SPIKE_CAUSES_SQL = f"""
+WITH {_FLOW_MINUTES_SQL}, {_SPIKES_SQL},
+f AS (SELECT date_trunc('minute', ts) AS minute, src_ip, dst_ip, bytes FROM network_metrics),
+a AS (SELECT minute, src_ip, CAST(sum(bytes) AS BIGINT) AS b, row_number() OVER (PARTITION BY minute ORDER BY sum(bytes) DESC, src_ip) AS r FROM f GROUP BY minute, src_ip),
+d AS (SELECT minute, dst_ip, CAST(sum(bytes) AS BIGINT) AS b, count(DISTINCT src_ip) AS n,
+             row_number() OVER (PARTITION BY minute ORDER BY sum(bytes) DESC, dst_ip) AS r FROM f GROUP BY minute, dst_ip)
+SELECT s.minute, s.total_bytes, (SELECT count(*) FROM a x WHERE x.minute = s.minute) AS sources, a.src_ip AS top_src_ip, a.b AS top_src_bytes,
+       d.dst_ip AS top_dst_ip, d.b AS top_dst_bytes, d.n AS top_dst_sources
+FROM s JOIN a ON a.minute = s.minute AND a.r = 1 JOIN d ON d.minute = s.minute AND d.r = 1
+"""
+
 HOURLY_LOOKBACK_SPIKES_SQL = """
 WITH m AS (SELECT minute, CAST(sum(total_bytes) AS BIGINT) AS total_bytes FROM minute_rollup GROUP BY minute),
 w AS (

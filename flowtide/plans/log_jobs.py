@@ -12,14 +12,9 @@ from flowtide.operators.traffic import as_of_seconds, ts_literal
 from flowtide.session import use_utc
 
 
-def collect_service_logs(spark: SparkSession, raw_logs: DataFrame, log_root: str, as_of=None, hours: int = 168, collection: str = "all") -> DataFrame:
-    """Label raw container lines and store the last ``hours`` of them by UTC day.
-
-    Rows older than the cutoff are never written.  ``collection`` names the
-    piece of the log that ``raw_logs`` holds: a new name adds lines to their
-    days, and the same name again replaces that piece only.  Returns the stored table as readers see it.
-    """
-    use_utc(spark)
+def store_logs(raw_logs: DataFrame, log_root: str, as_of=None, hours: int = 168, collection: str = "all") -> None:
+    """Add the last ``hours`` of raw container lines to their days in the log table, in place of the piece ``collection``."""
+    use_utc(raw_logs.sparkSession)
     kept = label_logs(expire_logs(raw_logs, as_of, hours))
     (
         kept.withColumns({"day": F.to_date("ts"), "collection": F.lit(collection)})
@@ -29,6 +24,16 @@ def collect_service_logs(spark: SparkSession, raw_logs: DataFrame, log_root: str
         .partitionBy("day", "collection")
         .parquet(log_root)
     )
+
+
+def collect_service_logs(spark: SparkSession, raw_logs: DataFrame, log_root: str, as_of=None, hours: int = 168, collection: str = "all") -> DataFrame:
+    """Label raw container lines and store the last ``hours`` of them by UTC day.
+
+    Rows older than the cutoff are never written.  ``collection`` names the
+    piece of the log that ``raw_logs`` holds: a new name adds lines to their
+    days, and the same name again replaces that piece only.  Returns the stored table as readers see it.
+    """
+    store_logs(raw_logs, log_root, as_of, hours, collection)
     return read_logs(spark, log_root, as_of, hours)
 
 

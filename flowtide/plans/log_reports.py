@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtide.operators import logs
+from flowtide.operators import incidents, logs
 from flowtide.sources.tables import read_table
 
 # Clock for the retention views over the bundled log table.
@@ -53,6 +53,10 @@ def error_log_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.error_log_counts(_labelled(spark, tables_dir))
 
 
+def error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.error_incidents(_labelled(spark, tables_dir), 60)
+
+
 def expire_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.expire_logs(read_table(spark, tables_dir, "service_logs"), LOG_AS_OF, 168)
 
@@ -123,17 +127,29 @@ top AS (SELECT trace_id FROM t WHERE trace_id IS NOT NULL GROUP BY trace_id ORDE
 SELECT ts, container, line FROM t WHERE trace_id = (SELECT trace_id FROM top) ORDER BY ts, line
 """
 
-HOURLY_ERROR_LINES_SQL = f"""
-WITH l AS (SELECT *, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS body FROM ({_LABELLED})),
+_ERROR_LINES = f"""l AS (SELECT *, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS body FROM ({_LABELLED})),
 lv AS (
   SELECT container, ts,
     CASE WHEN starts_with(body, '{{') AND ends_with(body, '}}') AND json_valid(body)
          THEN upper(coalesce(json_extract_string(body, '$.level'), json_extract_string(body, '$.levelname')))
          WHEN regexp_extract(line, '\\[([^\\]]*)\\]', 1) IN ('DEBUG', 'INFO', 'WARNING', 'WARN', 'ERROR', 'CRITICAL', 'FATAL')
          THEN regexp_extract(line, '\\[([^\\]]*)\\]', 1) END AS level
-  FROM l)
+  FROM l),
+e AS (SELECT container, ts FROM lv WHERE level IN ('ERROR', 'CRITICAL'))"""
+
+HOURLY_ERROR_LINES_SQL = f"""
+WITH {_ERROR_LINES}
 SELECT container, date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS errors
-FROM lv WHERE level IN ('ERROR', 'CRITICAL') GROUP BY 1, 2
+FROM e GROUP BY 1, 2
+"""
+
+ERROR_INCIDENTS_SQL = f"""
+WITH {_ERROR_LINES},
+b AS (SELECT *, coalesce(ts - lag(ts) OVER (ORDER BY ts) > INTERVAL 60 MINUTE, true) AS begins FROM e),
+i AS (SELECT *, sum(begins::INT) OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS incident FROM b)
+SELECT min(ts) AS started, max(ts) AS ended, count(*) AS errors, count(DISTINCT container) AS containers,
+       min(container) FILTER (WHERE ts = first_ts) AS first_container
+FROM (SELECT *, min(ts) OVER (PARTITION BY incident) AS first_ts FROM i) GROUP BY incident
 """
 
 LAST_WEEK_LOGS_SQL = """

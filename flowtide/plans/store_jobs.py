@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from flowtide import schemas
 from flowtide.operators.messages import classify, decode_messages, parse_agent_lines, stamp_ingest_time
-from flowtide.operators.rollups import merge_minute_partials, merge_talker_partials, minute_partials, talker_partials
+from flowtide.operators.rollups import merge_daily_partials, merge_minute_partials, merge_talker_partials
+from flowtide.operators import traffic
 from flowtide.operators.traffic import as_of_seconds
 from flowtide.session import use_utc
 from flowtide.sources.batch_ranges import joined, without
-from flowtide.sources.store import BACKFILL_BATCH_BASE, ROLLUPS, FlowStore
+from flowtide.sources.store import BACKFILL_BATCH_BASE, PARTIALS, FlowStore
 
+MERGES = {"talker": merge_talker_partials, "minute": merge_minute_partials, "daily": merge_daily_partials}
 STORED_COLS = [f.name for f in schemas.STORED_FLOW.fields]
 
 
@@ -222,18 +224,28 @@ def compact_rollup(spark: SparkSession, store_root: str, kind: str) -> DataFrame
     Readers take the base in place of the rows of the batches merged, and add those
     of all others.  Compacting again without new batches writes nothing.
     """
-    if kind not in ROLLUPS:
-        raise ValueError("kind must be 'talker' or 'minute'")
+    if kind not in MERGES:
+        raise ValueError(f"kind must be one of {sorted(MERGES)}")
     store = FlowStore(spark, store_root)
-    partials = store.talker_rollup() if kind == "talker" else store.minute_rollup()
+    partials = store.rollup(kind)
     covered = partials.agg(F.max("batch_id")).first()[0]
-    merged = merge_talker_partials(partials) if kind == "talker" else merge_minute_partials(partials)
-    store.write_merged(kind, merged.withColumn("batch_id", F.lit(-1 if covered is None else covered).cast("long")))
-    base = store.talker_rollup() if kind == "talker" else store.minute_rollup()
-    return base.withColumnRenamed("batch_id", "covered_through")
+    store.write_merged(kind, MERGES[kind](partials).withColumn("batch_id", F.lit(-1 if covered is None else covered).cast("long")))
+    return store.rollup(kind).withColumnRenamed("batch_id", "covered_through")
+
+def top_talkers_between(spark: SparkSession, store_root: str, start, end, limit: int = 10) -> DataFrame:
+    """Top sources by bytes within a half-open time range; whole UTC days are answered from the daily rollup."""
+    store = FlowStore(spark, store_root)
+    bounds = [dt.datetime.fromisoformat(str(x)) for x in (start, end)]
+    bounds = [x if x.tzinfo else x.replace(tzinfo=dt.timezone.utc) for x in bounds]
+    first, last = (x.astimezone(dt.timezone.utc) for x in bounds)
+    if first.time() != dt.time(0) or last.time() != dt.time(0):
+        return traffic.top_talkers_between(store.flows(first, last), first, last, limit)
+    days = store.daily_rollup().filter((F.col("day") >= F.lit(first.date())) & (F.col("day") < F.lit(last.date())))
+    return traffic.top_by_bytes(merge_talker_partials(days), limit)
+
 
 def rebuild_rollups_from_flows(spark: SparkSession, store_root: str) -> DataFrame:
-    """Explicit repair: recompute both rollups from the raw rows still held.
+    """Explicit repair: recompute all rollups from the raw rows still held.
 
     The new bases keep one partial row per (batch, key), so the per-batch
     reconciliation still lines up afterwards.  Totals of expired raw rows
@@ -242,7 +254,7 @@ def rebuild_rollups_from_flows(spark: SparkSession, store_root: str) -> DataFram
     store = FlowStore(spark, store_root)
     flows = store.flows()
     state = store.state()
-    for kind, partials in (("talker", talker_partials), ("minute", minute_partials)):
+    for kind, partials in PARTIALS.items():
         batches = joined(store.rollup_batches(kind, state), store.stored_batches("flows"), *[r["batches"] for r in state["rewrites"]])
         batches = without(batches, state["hidden"][f"{kind}_deltas"])
         state = store.rewrite_partials(state, kind, partials(flows, by_batch=True), batches)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flowtide import schemas
 from flowtide.operators.messages import accepted, classify, decode_messages
-from flowtide.operators.rollups import minute_partials, talker_partials
 from flowtide.plans.store_jobs import as_millis
 from flowtide.session import saved
 from flowtide.sources.batch_ranges import is_in, joined, overlap, ranges_of, single, without
-from flowtide.sources.store import BATCH_TABLES, ROLLUPS, FlowStore
+from flowtide.sources.store import BATCH_TABLES, PARTIALS, FlowStore
 
 FLOW = [f.name for f in schemas.FLOW.fields]
 RAW = [f.name for f in schemas.RAW_FLOW.fields]
@@ -86,7 +85,7 @@ def _without_surplus(store: FlowStore, state: dict, surplus: DataFrame) -> dict:
         "batch_id", "ts", "src_ip", *[((F.col("kept") - F.col("copies")) * F.col(c)).alias(c) for c in ("bytes", "packets")]
     )
     batches = ranges_of(removed)
-    for kind, partials in (("talker", talker_partials), ("minute", minute_partials)):
+    for kind, partials in PARTIALS.items():
         rows = store.partials(kind, state).filter(is_in(batches)).unionByName(partials(removed, by_batch=True))
         state = store.rewrite_partials(state, kind, rows, batches)
     return state

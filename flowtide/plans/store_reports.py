@@ -11,9 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from flowtide.operators import rollups, traffic
-from flowtide.plans import log_jobs, store_jobs
+from flowtide.plans import log_jobs, store_jobs, store_repair, store_transfer
 from flowtide.plans.traffic_reports import REPORT_AS_OF
 from flowtide.session import work_folder
 from flowtide.sources.store import FlowStore
@@ -29,7 +28,7 @@ def _loaded_store(spark: SparkSession, tables_dir: str, purpose: str, raw: bool
     if raw:
         store.append_flows(read_table(spark, tables_dir, "network_metrics"))
     if rolled:
-        store.load_rollups(read_table(spark, tables_dir, "talker_rollup"), read_table(spark, tables_dir, "minute_rollup"))
+        store.load_rollups(talker=read_table(spark, tables_dir, "talker_rollup"), minute=read_table(spark, tables_dir, "minute_rollup"))
     return store
 
 
@@ -92,6 +91,37 @@ def rebuild_rollups_from_flows(spark: SparkSession, tables_dir: str) -> DataFram
     return store_jobs.rebuild_rollups_from_flows(spark, store.root)
 
 
+def talker_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the totals of every batch of flows, then merge them per day and source."""
+    store = FlowStore(spark, work_folder(spark, "daily-rollup"))
+    store.load_rollups(daily=rollups.daily_partials(read_table(spark, tables_dir, "network_metrics"), by_batch=True))
+    return rollups.merge_daily_partials(store.daily_rollup())
+
+
+def import_existing_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the folder's raw table and both rollups over into a new store."""
+    tables = [read_table(spark, tables_dir, name) for name in ("network_metrics", "talker_rollup", "minute_rollup")]
+    return store_transfer.import_existing_store(spark, *tables, work_folder(spark, "imported-store"))
+
+
+def purge_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expire half a year of flows at noon, then write the store without them."""
+    store = _loaded_store(spark, tables_dir, "unpurged", rolled=False)
+    store_jobs.expire_flows(spark, store.root, REPORT_AS_OF + dt.timedelta(hours=12), 180)
+    return store_transfer.purge_flows(spark, store.root, work_folder(spark, "purged"))
+
+
+def withdraw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every batch of flows, compact the rollups, and take every tenth batch back."""
+    flows = read_table(spark, tables_dir, "network_metrics")
+    store = _loaded_store(spark, tables_dir, "withdrawn", rolled=False)
+    store.write_rollup_deltas(flows)
+    for kind in ("talker", "minute"):
+        store_jobs.compact_rollup(spark, store.root, kind)
+    faulty = [r["batch_id"] for r in flows.filter("batch_id % 10 = 0").select("batch_id").distinct().collect()]
+    return store_repair.withdraw_batches(spark, store.root, faulty)
+
+
 def top_talkers_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_folder(spark, "e2e-talkers")
     store_jobs.ingest_flow_messages(spark, table_path(tables_dir, "flow_messages"), root, batch_id=1, at=INGEST_AT)
@@ -109,8 +139,6 @@ def collect_service_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_jobs.collect_service_logs(spark, read_table(spark, tables_dir, "service_logs"), root, REPORT_AS_OF, 168)
 
 
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements computing the same answers over the same tables.
 
@@ -157,3 +185,25 @@ SELECT ts,
        nullif(log_stream, '') AS stream, line
 FROM service_logs WHERE ts >= TIMESTAMPTZ '2026-04-03 00:00:00+00'
 """
+
+DAILY_TALKERS_SQL = """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, src_ip, CAST(sum(bytes) AS BIGINT) AS total_bytes, CAST(sum(packets) AS BIGINT) AS total_packets,
+       max(ts) AS last_seen FROM network_metrics GROUP BY 1, 2
+"""
+
+IMPORTED_TABLES_SQL = """
+SELECT 'flows' AS table_name, count(*) AS row_count, CAST(sum(bytes) AS BIGINT) AS total_bytes, CAST(sum(packets) AS BIGINT) AS total_packets FROM network_metrics
+UNION ALL SELECT 'talker_rollup', count(DISTINCT src_ip), CAST(sum(total_bytes) AS BIGINT), CAST(sum(total_packets) AS BIGINT) FROM talker_rollup
+UNION ALL SELECT 'minute_rollup', count(DISTINCT minute), CAST(sum(total_bytes) AS BIGINT), CAST(sum(total_packets) AS BIGINT) FROM minute_rollup
+"""
+
+PURGED_DAYS_SQL = """
+WITH f AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, date_trunc('second', ts) + INTERVAL 180 DAY <= TIMESTAMPTZ '2026-04-10 12:00:00+00' AS gone FROM network_metrics)
+SELECT day, count(*) FILTER (gone) AS rows_removed, count(*) FILTER (NOT gone) AS rows_left FROM f GROUP BY day
+"""
+
+WITHOUT_TENTH_BATCHES_SQL = """
+SELECT src_ip, CAST(coalesce(sum(bytes) FILTER (batch_id % 10 <> 0), 0) AS BIGINT) AS total_bytes,
+       CAST(coalesce(sum(packets) FILTER (batch_id % 10 <> 0), 0) AS BIGINT) AS total_packets, max(ts) FILTER (batch_id % 10 <> 0) AS last_seen
+FROM network_metrics GROUP BY src_ip HAVING bool_or(batch_id % 10 = 0)
+"""

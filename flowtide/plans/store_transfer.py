@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide import schemas
-from flowtide.operators.rollups import checked_sum, merge_minute_partials, merge_talker_partials
+from flowtide.operators.rollups import checked_sum, daily_partials, merge_minute_partials, merge_talker_partials
 from flowtide.sources.batch_ranges import Ranges, joined, ranges_of
-from flowtide.sources.store import IMPORT_BATCH_BASE, FlowStore
+from flowtide.sources.store import IMPORT_BATCH_BASE, ROLLUPS, FlowStore
 
 IMPORTED = [[IMPORT_BATCH_BASE, 2 * IMPORT_BATCH_BASE - 1]]
 
@@ -17,11 +17,11 @@ def _days(flows: DataFrame) -> list[str]:
     return sorted(str(r["day"]) for r in flows.select(F.to_date("ts").alias("day")).distinct().collect())
 
 
-def _adopt(store: FlowStore, flows: DataFrame, talkers: DataFrame, minutes: DataFrame, batches: dict[str, Ranges], marks: dict) -> None:
+def _adopt(store: FlowStore, flows: DataFrame, rollups: dict[str, DataFrame], batches: dict[str, Ranges], marks: dict) -> None:
     """Write rows of other tables as the store's own; they count together, once the state is saved."""
     state = store.state()
     state = store.rewrite_days(state, _days(flows), flows, batches["flows"])
-    for kind, rows in (("talker", talkers), ("minute", minutes)):
+    for kind, rows in rollups.items():
         state = store.rewrite_partials(state, kind, rows, batches[kind])
     store.save_state(state | marks)
 
@@ -38,7 +38,8 @@ def import_existing_store(
 ) -> DataFrame:
     """Take over a deployment's raw table and both rollups, each from its own table.
 
-    Raw rows don't add to the rollups, whose history is longer.  Imported batches get
+    Raw rows don't add to these rollups, whose history is longer; the daily rollup,
+    which the deployment lacks, begins with them.  Imported batches get
     numbers of their own, so later ingests count whatever their id.  A store takes
     one import: a repeated one changes nothing, and one that stopped halfway left
     nothing that counts.  Returns the store's three tables with their row count
@@ -46,8 +47,9 @@ def import_existing_store(
     """
     store = FlowStore(spark, store_root).init()
     if not store.state().get("has_import"):
-        numbered = [rows.withColumn("batch_id", _own_number()) for rows in (flows.select(*schemas.RAW_FLOW.fieldNames()), talker_rollup, minute_rollup)]
-        _adopt(store, *numbered, {"flows": IMPORTED, "talker": IMPORTED, "minute": IMPORTED}, {"has_import": True})
+        flows, talkers, minutes = [rows.withColumn("batch_id", _own_number()) for rows in (flows.select(*schemas.RAW_FLOW.fieldNames()), talker_rollup, minute_rollup)]
+        rollups = {"talker": talkers, "minute": minutes, "daily": daily_partials(flows, by_batch=True)}
+        _adopt(store, flows, rollups, dict.fromkeys(["flows", *rollups], IMPORTED), {"has_import": True})
     return store_totals(store)
 
 
@@ -79,12 +81,12 @@ def purge_flows(spark: SparkSession, store_root: str, target_root: str) -> DataF
     state = store.state()
     if target.state().get("purged_from") != store.root:
         flows = store.flows()
-        batches = {kind: store.rollup_batches(kind, state) for kind in ("talker", "minute")} | {"flows": ranges_of(flows)}
-        batches["flows"] = joined(batches["flows"], batches["talker"], batches["minute"])
+        batches = {kind: store.rollup_batches(kind, state) for kind in ROLLUPS}
+        batches["flows"] = joined(ranges_of(flows), *batches.values())
         target.write_rejects(store.rejects())
-        rollups = [store.partials(kind, state) for kind in ("talker", "minute")]
+        rollups = {kind: store.partials(kind, state) for kind in ROLLUPS}
         marks = {"purged_from": store.root, "keep_from": state["keep_from"], "has_import": state.get("has_import", False), "is_truncated": state["is_truncated"]}
-        _adopt(target, flows, *rollups, batches, marks)
+        _adopt(target, flows, rollups, batches, marks)
     per_day = [
         rows.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias(name))
         for rows, name in ((store.written_flows(), "written"), (target.written_flows(), "rows_left"))

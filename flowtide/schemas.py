@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     LongType,
     StringType,
     StructField,
+    DateType,
     StructType,
     TimestampType,
 )
@@ -62,6 +63,8 @@ MINUTE_ROLLUP = StructType(
     ]
 )
 
+DAILY_ROLLUP = StructType([StructField("day", DateType()), *TALKER_ROLLUP.fields])
+
 AGENT_LINE = StructType([StructField("agent", StringType()), StructField("line", StringType())])
 
 SERVICE_LOG = StructType(

@@ -1,4 +1,4 @@
-"""The flow store: a raw flow table, rejects and two rollups as Parquet folders.
+"""The flow store: a raw flow table, rejects and three rollups as Parquet folders.
 
 Layout under the store root::
 
@@ -8,8 +8,9 @@ Layout under the store root::
     rejects/batch_id=<n>/                     quarantined messages or lines
     talker_deltas/batch_id=<n>/               per-source partial sums of one batch
     minute_deltas/batch_id=<n>/               per-minute partial sums of one batch
+    daily_deltas/batch_id=<n>/                per-source partial sums of one batch for each UTC day
     talker_base/version=<v>/                  other rows of the per-source rollup: merged, rebuilt, imported
-    minute_base/version=<v>/                  the same for the per-minute rollup
+    minute_base/, daily_base/                 the same for the other rollups
     _state/version=<v>/                       which batches the rewrites and bases stand for (tiny JSON)
 
 Every write of a batch uses dynamic partition overwrite keyed by its batch
@@ -32,7 +33,7 @@ from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from flowtide import schemas
-from flowtide.operators.rollups import minute_partials, talker_partials
+from flowtide.operators.rollups import daily_partials, minute_partials, talker_partials
 from flowtide.session import use_utc
 from flowtide.sources.batch_ranges import Ranges, is_in, joined, overlap, ranges_of, single, without
 
@@ -46,10 +47,9 @@ LATE = dt.date(1970, 1, 1)
 # Ranged reads list the day folders of ranges up to this many days by name.
 MAX_LISTED_DAYS = 400
 REJECT_COLUMNS = "topic string, partition int, offset bigint, agent string, line string, reason string"
-TALKER_DELTA_COLS = ["src_ip", "total_bytes", "total_packets", "last_seen"]
-MINUTE_DELTA_COLS = ["minute", "total_bytes", "total_packets"]
-BATCH_TABLES = ("flows", "rejects", "talker_deltas", "minute_deltas")
-ROLLUPS = {"talker": schemas.TALKER_ROLLUP, "minute": schemas.MINUTE_ROLLUP}
+ROLLUPS = {"talker": schemas.TALKER_ROLLUP, "minute": schemas.MINUTE_ROLLUP, "daily": schemas.DAILY_ROLLUP}
+PARTIALS = {"talker": talker_partials, "minute": minute_partials, "daily": daily_partials}
+BATCH_TABLES = ("flows", "rejects", *(f"{kind}_deltas" for kind in ROLLUPS))
 
 
 def _day_literal(day) -> Column:
@@ -109,7 +109,7 @@ class FlowStore:
 
     # ------------------------------------------------------------ creation
     def init(self) -> "FlowStore":
-        """Create the raw table, rejects and both rollup delta tables if missing.
+        """Create the raw table, rejects and all rollup delta tables if missing.
 
         Each is written once as an empty Parquet table with its fixed
         schema; existing tables are left alone, so this is safe to repeat.
@@ -117,9 +117,7 @@ class FlowStore:
         empty = {
             "flows": StructType(list(schemas.RAW_FLOW.fields)).add("day", "date"),
             "rejects": StructType(list(schemas.REJECT.fields)).add("batch_id", "long"),
-            "talker_deltas": schemas.TALKER_ROLLUP,
-            "minute_deltas": schemas.MINUTE_ROLLUP,
-        }
+        } | {f"{kind}_deltas": schema for kind, schema in ROLLUPS.items()}
         for name, schema in empty.items():
             existing = self.read_folder(name, StructType(), [])
             if existing.inputFiles():
@@ -144,7 +142,10 @@ class FlowStore:
         latest = rows.orderBy(F.desc("version")).limit(1).collect()
         empty = {"version": 0, "keep_from": None, "rewrites": [], "originals": [], "replaced": {}, "partials": {}, "merged": {}}
         state = empty | {"hidden": {name: [] for name in BATCH_TABLES}, "is_truncated": False}
-        return state | json.loads(latest[0]["state"]) | {"version": latest[0]["version"]} if latest else state
+        if latest:
+            saved = json.loads(latest[0]["state"])
+            state = state | saved | {"hidden": state["hidden"] | saved["hidden"], "version": latest[0]["version"]}
+        return state
 
     def save_state(self, state: dict) -> None:
         """Save the next version; fails if another job saved one since ``state`` was read."""
@@ -348,23 +349,23 @@ class FlowStore:
         return False
 
     def write_rollup_deltas(self, flows: DataFrame, batch_id: int | None = None) -> None:
-        """Per-source and per-minute partial sums of one batch, stored under its id.
+        """Partial sums of one batch for every rollup, stored under its id.
 
         With ``batch_id`` None the flows carry their own ``batch_id`` and one
         delta per (batch, key) is written for every batch present.
         """
         if batch_id is not None:
             flows = flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        self.load_rollups(talker_partials(flows, by_batch=True), minute_partials(flows, by_batch=True))
+        self.load_rollups(**{kind: partials(flows, by_batch=True) for kind, partials in PARTIALS.items()})
 
-    def load_rollups(self, talkers: DataFrame, minutes: DataFrame) -> None:
-        """Store partial rows of both rollups as deltas, keeping their batch ids.
+    def load_rollups(self, **rows: DataFrame) -> None:
+        """Store partial rows of rollups (``talker``, ``minute``, ``daily``) as deltas, keeping their batch ids.
 
         Rebalancing by batch keeps each batch's deltas in one file (split only
         when a batch is large), instead of one file per batch per task.
         """
-        self._write_partitions(talkers.select(*TALKER_DELTA_COLS, "batch_id").hint("rebalance", "batch_id"), "talker_deltas", ["batch_id"])
-        self._write_partitions(minutes.select(*MINUTE_DELTA_COLS, "batch_id").hint("rebalance", "batch_id"), "minute_deltas", ["batch_id"])
+        for kind, partials in rows.items():
+            self._write_partitions(partials.select(*ROLLUPS[kind].fieldNames()).hint("rebalance", "batch_id"), f"{kind}_deltas", ["batch_id"])
 
     def _base(self, kind: str, version: str) -> DataFrame:
         return self.spark.read.schema(ROLLUPS[kind]).parquet(self.path(f"{kind}_base/version={version}"))
@@ -380,7 +381,8 @@ class FlowStore:
             rows = rows.filter(~is_in(base["batches"])).unionByName(kept)
         return rows.filter(~is_in(list(others_than))) if others_than else rows
 
-    def _rollup(self, kind: str) -> DataFrame:
+    def rollup(self, kind: str) -> DataFrame:
+        """Partial rows of a rollup: current bases plus the deltas they do not cover."""
         state = self.state()
         merged = state["merged"].get(kind)
         if merged is None:
@@ -389,11 +391,14 @@ class FlowStore:
         return rows.unionByName(self.partials(kind, state, merged["batches"]))
 
     def talker_rollup(self) -> DataFrame:
-        """Partial per-source rows: current bases plus the deltas they do not cover."""
-        return self._rollup("talker")
+        return self.rollup("talker")
 
     def minute_rollup(self) -> DataFrame:
-        return self._rollup("minute")
+        return self.rollup("minute")
+
+    def daily_rollup(self) -> DataFrame:
+        """Partial rows per source and UTC day."""
+        return self.rollup("daily")
 
     def _write_base(self, kind: str, rows: DataFrame) -> str:
         version = uuid.uuid4().hex[:12]
@@ -430,7 +435,7 @@ class FlowStore:
 
     # ------------------------------------------------------------ batch ingest
     def ingest(self, classified: DataFrame, batch_id, reject_cols: list[str], batch_ids: list[int] | None = None) -> None:
-        """Write classified records: rejects, raw rows and both rollup deltas.
+        """Write classified records: rejects, raw rows and the deltas of all rollups.
 
         ``classified`` holds decoded records with ``reason`` and
         ``ingested_at``.  ``batch_id`` is one id for the whole batch, or a
@@ -453,7 +458,7 @@ class FlowStore:
             self.write_rollup_deltas(good)
             if ran_before:
                 good = good.withColumn("day", _folder_day())
-                self._record_rerun({"flows": good, "rejects": bad, "talker_deltas": good, "minute_deltas": good}, ran_before)
+                self._record_rerun({name: bad if name == "rejects" else good for name in BATCH_TABLES}, ran_before)
         finally:
             classified.unpersist()
 

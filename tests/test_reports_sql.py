@@ -39,11 +39,14 @@ PAIRS = [
     (lg.extract_trace_ids, lg.TRACE_IDS_SQL, False),
     (lg.trace_log_lookup, lg.BUSIEST_TRACE_LINES_SQL, True),
     (lg.error_log_counts, lg.HOURLY_ERROR_LINES_SQL, False),
+    (lg.error_incidents, lg.ERROR_INCIDENTS_SQL, False),
     (lg.expire_logs, lg.LAST_WEEK_LOGS_SQL, False),
     (lg.request_stats, lg.REQUEST_STATS_SQL, False),
     (lg.request_error_rates, lg.DAILY_REQUEST_ERRORS_SQL, False),
     (ins.geo_heatmap, ins.REGION_TRAFFIC_SQL, False),
     (ins.geo_top_talkers, ins.TOP_FIVE_PER_PLACE_SQL, False),
+    (ins.region_capacity, ins.REGION_CAPACITY_SQL, False),
+    (ins.spike_causes, ins.SPIKE_CAUSES_SQL, False),
     (ins.detect_spikes, ins.HOURLY_LOOKBACK_SPIKES_SQL, False),
     (ins.ewma_bandwidth_baseline, ins.SMOOTHED_BYTES_SQL, True),
 ]
@@ -58,6 +61,10 @@ STORE_PAIRS = [
     (st.compact_minute_rollup, st.COMPACTED_MINUTES_SQL),
     (st.rebuild_rollups_from_flows, st.REBUILT_TALKERS_SQL),
     (st.collect_service_logs, st.COLLECTED_LOGS_SQL),
+    (st.talker_daily_rollup, st.DAILY_TALKERS_SQL),
+    (st.import_existing_store, st.IMPORTED_TABLES_SQL),
+    (st.purge_flows, st.PURGED_DAYS_SQL),
+    (st.withdraw_batches, st.WITHOUT_TENTH_BATCHES_SQL),
 ]
 
 

@@ -80,8 +80,8 @@ def test_compaction_changes_no_answer_and_is_idempotent(spark, scratch):
 def test_rebuild_then_reconcile_is_clean(spark, scratch):
     store, flows = _loaded(spark, scratch)
     store.load_rollups(
-        spark.createDataFrame([("10.9.9.9", 5, 1, _t("2026-01-01 00:00:00"), 1)], "src_ip string, total_bytes bigint, total_packets bigint, last_seen timestamp, batch_id bigint"),
-        spark.createDataFrame([], "minute timestamp, total_bytes bigint, total_packets bigint, batch_id bigint"),
+        talker=spark.createDataFrame([("10.9.9.9", 5, 1, _t("2026-01-01 00:00:00"), 1)], "src_ip string, total_bytes bigint, total_packets bigint, last_seen timestamp, batch_id bigint"),
+        minute=spark.createDataFrame([], "minute timestamp, total_bytes bigint, total_packets bigint, batch_id bigint"),
     )
     assert rollups.reconcile_talker_rollup(store.flows(), store.talker_rollup()).count() > 0
     rebuilt = store_jobs.rebuild_rollups_from_flows(spark, scratch)
