@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a model of the labelled ones takes for toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = toxic_segments.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxic_segments.train(toxic_segments.labelled_texts(docs, labels))
     return toxic_segments.score_toxicity(docs, model).filter(F.col("score") < TOXIC).select(docs.columns)
 
 

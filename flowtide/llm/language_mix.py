@@ -32,7 +32,7 @@ _FOLDED = np.zeros(0x110000, dtype=np.uint32)
 def _folded_letters() -> np.ndarray:
     """Every code point's lower-case letter, and 0 for anything but letters."""
     if not _FOLDED[ord("a")]:
-        letters = [i for i in range(0x30000) if chr(i).isalpha()]
+        letters = [i for i in range(0x110000) if chr(i).isalpha()]
         _FOLDED[letters] = [ord(chr(i).lower()[0]) for i in letters]
     return _FOLDED
 

@@ -125,7 +125,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxic_segments.ToxicityModel:
     """A model of the labelled documents, without the held-out quarter."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter(_fold(4) != 2).select("doc_id", "toxic")
-    return toxic_segments.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxic_segments.train(toxic_segments.labelled_texts(docs, labels))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

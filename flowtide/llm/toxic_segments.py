@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtide.llm.arrow_text import Words, mix, text_slices, with_columns, with_fields
+from flowtide.llm.staging import staged
 
 BUCKET_BITS = 18
 PREFIXES = (None, 6, 4)
@@ -29,6 +30,7 @@ KNOWN_TEXTS = 30
 DRIFT = 0.25
 CHANCE = 0.05
 MOST_UNSEEN = 0.2
+MOST_LABELS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,23 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, texts: np.ndarray) -> np.nda
     return np.where((sure > 0) | (total >= KNOWN_TEXTS), odds * sure, np.nan)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> DataFrame:
+    """One document of each distinct text and label: text and toxic, for at most ``most`` labels, chosen by a hash of their ids.
+
+    Only ids and digests of texts are compared.  The chosen ids are few enough to be
+    sent to every task, which then finds their texts where it reads the documents.
+    """
+    known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    digest = F.xxhash64("text", F.length("text")).alias("digest")
+    texts = docs.select("doc_id", "text")
+    marked = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", digest)
+    first = marked.groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
+    return texts.join(F.broadcast(staged(first, "labelled-texts")), "doc_id").select("text", "toxic")
+
+
 def train(labelled: DataFrame) -> ToxicityModel:
-    """Learn from all distinct texts of ``labelled`` (text, toxic 0 or 1).
+    """Learn from the rows of ``labelled`` (text, toxic 0 or 1), which should hold no text twice.
 
     Features count once per text, so neither copies nor a long text that repeats
     its words make them look typical of a class.  The share of toxic texts sets the
@@ -97,7 +114,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
         seen = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch({"bucket": pa.array(seen, pa.int32()), "clean": pa.array(sums[0, seen]), "toxic": pa.array(sums[1, seen])})
 
-    rows = labelled.filter("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")).dropDuplicates()
+    rows = labelled.filter("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     sums = rows.mapInArrow(count, "bucket int, clean int, toxic int").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     found = sums.toArrow()
     counts = np.zeros((2, width + 1), dtype=np.float32)

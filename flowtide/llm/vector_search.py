@@ -23,13 +23,16 @@ CELLS = 16
 READ_AT_ONCE = 64
 MOST_PARTS = 2000
 LARGEST = 2.0**24
+ROUNDING = 1e-12
 BLOCK_SCHEMA = "size int, ids binary, low binary, width binary, cells binary, exact binary"
 
 
 def _pack(ids: np.ndarray, exact: np.ndarray) -> pa.RecordBatch:
+    """A block of vectors; those with components too large for short integers keep them as 64-bit floats, which hold whole numbers exactly."""
     low = exact.min(axis=0)
-    width = (exact.max(axis=0) - low) // CELLS + 1
-    cells = ((exact - low) // width).astype(np.uint8)
+    width = np.floor(exact.max(axis=0) / CELLS - low / CELLS) + 1
+    cells = np.clip((exact / width - low / width), 0, CELLS - 1).astype(np.uint8)
+    exact = exact.astype(np.int32 if np.abs(exact).max(initial=0) < LARGEST else np.float64)
     return pa.record_batch({"size": pa.array([exact.shape[1]], pa.int32())} | {
         name: pa.array([values.tobytes()], pa.binary())
         for name, values in (("ids", ids), ("low", low), ("width", width), ("cells", cells), ("exact", exact))
@@ -37,21 +40,24 @@ def _pack(ids: np.ndarray, exact: np.ndarray) -> pa.RecordBatch:
 
 
 def _quantise(scale: float):
+    def blocks_of(ids: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        large = np.abs(values).max(axis=1, initial=0) >= LARGEST
+        for rows in (~large, large):
+            if rows.any():
+                yield _pack(ids[rows], values[rows])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("vec_id").to_numpy()
             lists = batch.column("embedding")
             sizes = np.diff(lists.offsets.to_numpy())
-            values = np.floor(lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale)
+            values = np.floor(np.nan_to_num(lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale))
             begins = np.cumsum(sizes) - sizes
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 for start in range(0, len(rows), BLOCK_ROWS):
                     part = rows[start : start + BLOCK_ROWS]
-                    exact = values[begins[part][:, None] + np.arange(size)]
-                    if exact.size and np.abs(exact).max() >= LARGEST:
-                        raise ValueError("vector components are too large for exact scores")
-                    yield _pack(ids[part], exact.astype(np.int32))
+                    yield from blocks_of(ids[part], values[begins[part][:, None] + np.arange(size)])
 
     return run
 
@@ -68,8 +74,23 @@ def vector_file(vectors: DataFrame, scale: float) -> DataFrame:
 
 
 def _read(row: dict, prefix: str, name: str, kind: type) -> np.ndarray:
-    values = np.frombuffer(row[prefix + name], dtype=kind)
-    return values if name in ("ids", "low", "width") else values.reshape(-1, row[prefix + "size"]) if row[prefix + "size"] else values.reshape(len(row[prefix + "ids"]) // 8, 0)
+    """One column of vectors of a block, as a row for each vector."""
+    count, size = len(row[prefix + "ids"]) // 8, row[prefix + "size"]
+    return np.frombuffer(row[prefix + name], dtype=kind).reshape(count, size)
+
+
+def _exact(row: dict, prefix: str) -> np.ndarray:
+    is_short = len(row[prefix + "exact"]) * 2 == len(row[prefix + "ids"]) * row[prefix + "size"]
+    return _read(row, prefix, "exact", np.int32 if is_short else np.float64)
+
+
+def _scores(exact: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products; those beyond the range of a long become its largest or smallest value."""
+    if exact.dtype == query.dtype == np.int32:
+        return exact.astype(np.int64) @ query.astype(np.int64)
+    query = [int(x) for x in query.tolist()]
+    sums = [sum(int(x) * y for x, y in zip(row, query)) for row in exact.tolist()]
+    return np.array([min(max(s, -(1 << 63) + 1), (1 << 63) - 1) for s in sums], dtype=np.int64)
 
 
 def _best(query: np.ndarray, own_id: int, ids: np.ndarray, exact: np.ndarray, upper: np.ndarray, lower: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +106,7 @@ def _best(query: np.ndarray, own_id: int, ids: np.ndarray, exact: np.ndarray, up
             break
         part = order[start : start + READ_AT_ONCE]
         rows = np.concatenate((rows, part))
-        scores = np.concatenate((scores, exact[part].astype(np.int64) @ query.astype(np.int64)))
+        scores = np.concatenate((scores, _scores(exact[part], query)))
         best = np.lexsort((ids[rows], -scores))[:k]
         rows, scores = rows[best], scores[best]
     return rows, scores
@@ -96,16 +117,18 @@ def _search(k: int):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                query_ids, queries = _read(row, "q_", "ids", np.int64), _read(row, "q_", "exact", np.int32)
-                ids, exact, cells = _read(row, "", "ids", np.int64), _read(row, "", "exact", np.int32), _read(row, "", "cells", np.uint8)
-                low, width = _read(row, "", "low", np.int32).astype(np.float64), _read(row, "", "width", np.int32).astype(np.float64)
-                cells = cells.astype(np.float64)
+                query_ids, ids, low, width = (np.frombuffer(row[n], t) for n, t in (("q_ids", "i8"), ("ids", "i8"), ("low", "f8"), ("width", "f8")))
+                queries, exact = _exact(row, "q_"), _exact(row, "")
+                cells = _read(row, "", "cells", np.uint8).astype(np.float64)
+                largest = np.maximum(np.abs(low), np.abs(low + CELLS * width))
                 found = []
                 for start in range(0, len(queries), 128):
                     q = queries[start : start + 128].astype(np.float64)
-                    base = (q * width) @ cells.T + (q @ low)[:, None]
-                    upper = base + (np.maximum(q, 0) @ (width - 1))[:, None]
-                    lower = base + (np.minimum(q, 0) @ (width - 1))[:, None]
+                    with np.errstate(over="ignore", invalid="ignore"):
+                        base = (q * width) @ cells.T + (q @ low)[:, None]
+                        rounding = ROUNDING * (np.abs(q) @ largest)
+                        upper = np.nan_to_num(base + (np.maximum(q, 0) @ width + rounding)[:, None], nan=np.inf, posinf=np.inf, neginf=np.inf)
+                        lower = np.nan_to_num(base + (np.minimum(q, 0) @ width - rounding)[:, None], nan=-np.inf, posinf=-np.inf, neginf=-np.inf)
                     for j in range(len(q)):
                         rows, scores = _best(queries[start + j], query_ids[start + j], ids, exact, upper[j], lower[j], k)
                         found.append((np.full(len(rows), query_ids[start + j]), ids[rows], scores))
@@ -119,6 +142,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0) ->
     """The k highest inner products of every query vector with all other vectors of its length.
 
     Returns query_id, rank (from 1), vec_id and score; equal scores rank by vec_id.
+    Scores beyond the range of a long count as its largest or smallest value.
     Every block of queries meets every block of vectors once, and each meeting
     yields at most k rows per query.
     """

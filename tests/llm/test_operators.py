@@ -1,6 +1,7 @@
 """The corpus operators against brute force, round trips and held-out labels, on small made-up rows."""
 
 import itertools
+import math
 import os
 import random
 
@@ -146,6 +147,32 @@ def test_toxic_passages_are_found_and_clean_texts_left_alone(spark):
     assert all(r["score"] < 0.3 and not r["segments"] for r in got[1:])
 
 
+def test_labelled_texts_hold_each_text_once_per_label(spark):
+    docs = _docs(spark, ["a", "a", "b", None, "a", "c", None])
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (3, 0), (4, 0), (5, None), (6, 0), (99, 1)], "doc_id bigint, toxic int")
+    got = toxic_segments.labelled_texts(docs, labels).collect()
+    assert sorted((r["text"] or "", r["toxic"]) for r in got) == [("", 0), ("a", 0), ("a", 1), ("b", 0)]
+    assert toxic_segments.labelled_texts(docs, labels, most=2).count() <= 2
+
+
+def test_vectors_with_huge_components_get_exact_scores(spark):
+    pick = random.Random(6)
+    size = lambda i: 10.0 ** pick.choice([0, 1, 6] if i % 3 else [0, 7])
+    rows = [(i, [round(pick.uniform(-1, 1) * size(i), 3) for _ in range(5)]) for i in range(120)] + [(120, [1e300, 1.0, 1.0, 1.0, 1.0]), (121, [0.0] * 5)]
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows}
+    got = vector_search.top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 10 == 0, 4).collect()
+    long = lambda x: max(-(2**63) + 1, min(x, 2**63 - 1))
+    for q in range(0, 121, 10):
+        best = sorted((-long(sum(a * b for a, b in zip(whole[q], v))), i) for i, v in whole.items() if i != q)[:4]
+        assert sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == q) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
+def test_letters_of_every_plane_count(spark):
+    texts = ["\U00030000\U00030001\U00031234 " * 30, "the house and the garden " * 9]
+    model = language_mix.train(spark.createDataFrame([(texts[0], "zh"), (texts[1], "en")], "text string, lang string"))
+    assert [r["lang_pred"] for r in language_mix.identify(_docs(spark, texts), model).collect()] == ["zh", "en"]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_segments_equal_a_recursive_search(seed):
     scores = np.random.default_rng(seed).integers(-4, 5, 40).astype(float)
