@@ -63,8 +63,22 @@ def _cased_words(words: Words) -> np.ndarray:
     return hashes
 
 
-def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
-    """The most frequent words in lower case, sorted by their bytes.
+def repeated_words(words: Words) -> tuple[pa.Array, pa.Array]:
+    """Words in lower case that occur more than once in a slice of text, and how often."""
+    _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
+    many = (n > 1) & (words.ends[first] - words.starts[first] <= LONGEST_LEXICON_WORD)
+    lower = _LOWER[words.data]
+    found = [lower[a:b].tobytes() for a, b in zip(words.starts[first[many]], words.ends[first[many]])]
+    return pa.array(found, pa.binary()), pa.array(n[many], pa.int64())
+
+
+def most_frequent(counted: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
+    """The most frequent words of ``counted`` (word, n), sorted by their bytes."""
+    return sorted(counted.orderBy(F.desc("n"), "word").limit(limit).select("word").toArrow().column("word").to_pylist())
+
+
+def frequent_words(docs: DataFrame) -> list[bytes]:
+    """The most frequent words of all texts.
 
     Tasks report words that occur more than once in a slice of text, so words
     near the limit may be missing; the choice only affects speed.
@@ -72,15 +86,10 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            words = Words(part.column("text"), split_marks=True)
-            _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-            many = (n > 1) & (words.ends[first] - words.starts[first] <= LONGEST_LEXICON_WORD)
-            lower = _LOWER[words.data]
-            found = [lower[a:b].tobytes() for a, b in zip(words.starts[first[many]], words.ends[first[many]])]
-            yield pa.record_batch({"word": pa.array(found, pa.binary()), "n": pa.array(n[many], pa.int64())})
-
-    counted = docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(counted.orderBy(F.desc("n"), "word").limit(limit).select("word").toArrow().column("word").to_pylist())
+            found, n = repeated_words(Words(part.column("text"), split_marks=True))
+            yield pa.record_batch({"word": found, "n": n})
+
+    return most_frequent(docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def publish_lexicon(spark: SparkSession, words: list[bytes], tokenizer: Tokenizer) -> str:
@@ -168,18 +177,17 @@ def decode_ids(ids: np.ndarray, offsets: np.ndarray, model: bytes) -> pa.Array:
     return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), tokens), pa.scalar(" ", pa.large_string()))
 
 
-def encoder_factory(docs: DataFrame, tokenizer_file: str):
-    """Prepare the lexicon for ``docs`` and return a function that makes an ``Encoder`` within a task."""
-    spark = docs.sparkSession
+def encoder_factory(spark: SparkSession, words: list[bytes], tokenizer_file: str):
+    """Prepare a lexicon of frequent words and return a function that makes an ``Encoder`` within a task."""
     model = Path(tokenizer_file).read_bytes()
-    name = publish_lexicon(spark, frequent_words(docs), load_tokenizer(model))
+    name = publish_lexicon(spark, words, load_tokenizer(model))
     shipped = spark.sparkContext.broadcast(model)
     return lambda: Encoder(shipped.value, name)
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every text: doc_id and ids, one row per row of ``docs``; null and empty texts have no ids."""
-    make = encoder_factory(docs, tokenizer_file)
+    make = encoder_factory(docs.sparkSession, frequent_words(docs), tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = make()

@@ -11,6 +11,7 @@ is cut into sequences whose lengths are powers of two, so nothing is padded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtide.llm.arrow_text import Words, text_slices, with_columns, with_fields
-from flowtide.llm.bpe_codec import encoder_factory
+from flowtide.llm.bpe_codec import encoder_factory, most_frequent, repeated_words
 from flowtide.llm.staging import staged
 
 TERM_BITS = 18
 SHARD_TOKENS = 1 << 20
+SHARDS_PER_TASK = 3
+LIKELY_NEIGHBOURS = 32
 KEY_TERMS = 3
 COMMON = 0.01
 K1, B = 1.2, 0.75
@@ -39,40 +42,55 @@ def _bm25(weights: np.ndarray, times: np.ndarray, sizes: np.ndarray, mean_words:
     return weights * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes / max(mean_words, 1)))
 
 
-def term_weights(docs: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
-    """Inverse document frequency of every hashed word, the mean number of words, and which words are common, over all documents.
+@dataclass(frozen=True)
+class Terms:
+    """Inverse document frequency of every hashed word, the mean and total number of words, and which words are common.
 
     Common words are in as many documents as fill a shard, or in the share ``COMMON`` of all if that is less.
     """
 
+    weights: np.ndarray
+    mean_words: float
+    all_words: int
+    common: np.ndarray
+
+
+def corpus_words(docs: DataFrame) -> tuple[Terms, list[bytes]]:
+    """In one pass over all texts, what the index needs to know of their words, and the most frequent ones for the encoder."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((1 << TERM_BITS) + 2, dtype=np.int64)
         for part in text_slices(batches):
-            words = Words(part.column("text"))
+            words = Words(part.column("text"), split_marks=True)
             owner = np.repeat(np.arange(part.num_rows), np.diff(words.first))
             once = np.unique(owner << TERM_BITS | _terms(words)) & ((1 << TERM_BITS) - 1)
             sums[:-2] += np.bincount(once, minlength=1 << TERM_BITS)
             sums[-2:] += part.num_rows, len(words.hashes)
+            found, n = repeated_words(words)
+            yield pa.record_batch({"term": pa.nulls(len(n), pa.int32()), "word": found, "n": n})
         seen = np.flatnonzero(sums)
-        yield pa.record_batch({"term": pa.array(seen, pa.int32()), "n": pa.array(sums[seen])})
+        yield pa.record_batch({"term": pa.array(seen, pa.int32()), "word": pa.nulls(len(seen), pa.binary()), "n": pa.array(sums[seen])})
 
-    found = docs.select("text").mapInArrow(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counted = docs.select("text").mapInArrow(count, "term int, word binary, n bigint").groupBy("term", "word").agg(F.sum("n").alias("n"))
+    counted = staged(counted, "word-counts")
+    found = counted.filter("term IS NOT NULL").select("term", "n").toArrow()
     counts = np.zeros((1 << TERM_BITS) + 2)
     counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
     n, total = counts[-2:]
     mean_words = float(total / max(n, 1))
     common = counts[:-2] >= max(2, min(SHARD_TOKENS / max(mean_words, 1), COMMON * n))
-    return np.log1p((n - counts[:-2] + 0.5).clip(0.5) / (counts[:-2] + 0.5)).astype(np.float32), mean_words, common
+    weights = np.log1p((n - counts[:-2] + 0.5).clip(0.5) / (counts[:-2] + 0.5)).astype(np.float32)
+    return Terms(weights, mean_words, int(total), common), most_frequent(counted.filter("term IS NULL"))
 
 
-def topic_keys(words: Words, weights: np.ndarray, mean_words: float, common: np.ndarray) -> np.ndarray:
+def topic_keys(words: Words, corpus: Terms) -> np.ndarray:
     """The heaviest common words of each text, packed into one number with the heaviest first; 0 for missing ones."""
     sizes = np.diff(words.first)
     terms = _terms(words)
-    chosen = common[terms]
+    chosen = corpus.common[terms]
     pairs, times = np.unique((np.repeat(np.arange(len(sizes)), sizes) << TERM_BITS | terms)[chosen], return_counts=True)
     owner, term = pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
-    heaviest = np.lexsort((-_bm25(weights[term], times, sizes[owner], mean_words), owner))
+    heaviest = np.lexsort((-_bm25(corpus.weights[term], times, sizes[owner], corpus.mean_words), owner))
     first = np.searchsorted(owner, np.arange(len(sizes) + 1))
     keys = np.zeros(len(sizes), dtype=np.int64)
     for k in range(KEY_TERMS):
@@ -81,32 +99,34 @@ def topic_keys(words: Words, weights: np.ndarray, mean_words: float, common: np.
     return keys
 
 
-def by_topic(docs: DataFrame, weights: Broadcast) -> DataFrame:
+def by_topic(docs: DataFrame, corpus: Broadcast) -> DataFrame:
     """Sort ``docs`` (doc_id, text) over all tasks by their topic keys.
 
     Rows with equal keys also have a running number, so that Spark can deal a very common key to several tasks.
+    The number of tasks follows that of words, so each has a few shards to fill at any size of the corpus.
     """
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 0
         for part in text_slices(batches):
-            keys = topic_keys(Words(part.column("text")), *weights.value)
+            keys = topic_keys(Words(part.column("text"), split_marks=True), corpus.value)
             yield with_columns(part, {"topic": pa.array(keys), "row": pa.array(np.arange(n, n + len(keys)))})
             n += len(keys)
 
     keyed = staged(docs.mapInArrow(add_keys, with_fields(docs, "topic bigint, row bigint")), "topic-keys")
-    return keyed.sort("topic", "row").select("doc_id", "text")
+    tasks = corpus.value.all_words // (SHARDS_PER_TASK * SHARD_TOKENS) + 1
+    return keyed.repartitionByRange(tasks, "topic", "row").sortWithinPartitions("topic", "row").select("doc_id", "text")
 
 
 class Shard:
     """An inverted index with the BM25 weight of every word in every document of the shard."""
 
-    def __init__(self, terms: list[np.ndarray], weights: np.ndarray, mean_words: float) -> None:
+    def __init__(self, terms: list[np.ndarray], corpus: Terms) -> None:
         sizes = np.array([len(t) for t in terms])
         owner = np.repeat(np.arange(len(terms)), sizes)
         pairs, times = np.unique(np.concatenate(terms) * len(terms) + owner, return_counts=True)
         term, self.documents = np.divmod(pairs, len(terms))
-        self.weights = _bm25(weights[term], times, sizes[self.documents], mean_words)
+        self.weights = _bm25(corpus.weights[term], times, sizes[self.documents], corpus.mean_words)
         starts = np.flatnonzero(np.diff(term, prepend=-1))
         lengths = np.diff(np.append(starts, len(term)))
         by_document = np.argsort(self.documents, kind="stable")
@@ -114,15 +134,21 @@ class Shard:
         self.lists = np.split(list_of, np.cumsum(np.bincount(self.documents, minlength=len(terms)))[:-1])
         self.starts, self.lengths = starts, lengths
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """All unused documents, best match for the seed first; equal scores keep their order."""
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """All unused documents, best match for the seed first; equal scores keep their order.
+
+        A few fill a window, so the others are only sorted where those were not enough.
+        """
         own = self.lists[seed]
         sizes = self.lengths[own]
         ends = np.cumsum(sizes)
         at = np.repeat(self.starts[own] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
         scores = np.bincount(self.documents[at], weights=self.weights[at], minlength=len(unused))
         left = np.flatnonzero(unused)
-        return left[np.argsort(-scores[left], kind="stable")]
+        scores = scores[left]
+        least = np.partition(scores, -LIKELY_NEIGHBOURS)[-LIKELY_NEIGHBOURS] if len(left) > LIKELY_NEIGHBOURS else -1.0
+        for part in (scores >= least, scores < least):
+            yield from left[part][np.argsort(-scores[part], kind="stable")].tolist()
 
 
 class _Windows:
@@ -175,11 +201,12 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
     ids (little-endian 32-bit), doc_tokens, sequence_id and offset in the sequence.
     Null and empty texts consist of ``end_id`` alone.
     """
-    make = encoder_factory(docs, tokenizer_file)
-    shipped = docs.sparkSession.sparkContext.broadcast(term_weights(docs))
+    corpus, frequent = corpus_words(docs)
+    make = encoder_factory(docs.sparkSession, frequent, tokenizer_file)
+    shipped = docs.sparkSession.sparkContext.broadcast(corpus)
 
     def fill(windows: _Windows, ids: list, tokens: list[np.ndarray], terms: list[np.ndarray]) -> None:
-        shard = Shard(terms, *shipped.value[:2])
+        shard = Shard(terms, shipped.value)
         unused = np.ones(len(ids), dtype=bool)
         seed = 0
         while True:
@@ -190,7 +217,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
                         return
                     seed = int(unused.argmax())
                     continue
-            for i in shard.neighbours(seed, unused).tolist():
+            for i in shard.neighbours(seed, unused):
                 seed, unused[i] = i, False
                 if windows.add(ids[i], tokens[i]):
                     break
@@ -202,8 +229,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
         windows = _Windows(window, TaskContext.get().partitionId() << 40)
         ids, tokens, terms, size = [], [], [], 0
         for part in text_slices(batches):
-            flat, offsets, _ = encoder.encode(part.column("text"))
-            words = Words(part.column("text"))
+            flat, offsets, words = encoder.encode(part.column("text"))
             ids += part.column("doc_id").to_pylist()
             tokens += [np.append(flat[a:b], np.int32(end_id)) for a, b in zip(offsets, offsets[1:])]
             terms += np.split(_terms(words), words.first[1:-1])
