@@ -19,12 +19,6 @@ SLICE_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(1, 257, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK = np.zeros(256, dtype=bool)
 _MARK[[ord(c) for c in ".,;:!?()[]*#$%&-"]] = True
 _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
@@ -72,6 +66,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; by sorting, which takes much less time than ``np.unique`` does for integers."""
+    values = np.sort(values)
+    return values[np.concatenate((values[:1] == values[:1], values[1:] != values[:-1]))]
+
+
+def groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the values in their order, where each distinct value begins there and how often it occurs, and the place of one occurrence."""
+    order = np.argsort(values)
+    ranked = values[order]
+    begins = np.concatenate((ranked[:1] == ranked[:1], ranked[1:] != ranked[:-1]))
+    starts = np.flatnonzero(begins)
+    return order, starts, np.diff(starts, append=len(values)), order[starts]
+
+
 def _power(kind: str, base: np.uint64, size: int) -> np.ndarray:
     if len(_powers[kind]) < size:
         steps = np.full(size, base, dtype=np.uint64)
@@ -93,13 +102,14 @@ class Words:
         data, offsets = raw_bytes(texts)
         self.data = data
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_LOWER[data] * _power("up", BASE, len(data) + 1)[: len(data)], out=self._sums[1:], dtype=np.uint64)
+        lower = data + ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
+        np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * _power("up", BASE, len(data) + 1)[: len(data)], out=self._sums[1:], dtype=np.uint64)
         inside = np.zeros(len(data) + 1, dtype=bool)
-        inside[:-1] = ~_SPACE[data]
+        inside[:-1] = (data - np.uint8(9) > 4) & (data != 32)
         edge = np.zeros(len(data) + 1, dtype=bool)
         edge[offsets] = True
         if split_marks and len(data) > 2:
-            letter = _LETTER[data]
+            letter = lower - np.uint8(97) < 26
             accented = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
             letter[1:] |= accented
             edge[1:-1] |= letter[:-1] & _MARK[data[1:]]

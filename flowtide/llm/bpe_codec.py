@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowtide.llm.arrow_text import Words, text_slices
+from flowtide.llm.arrow_text import Words, groups, text_slices
 from flowtide.llm.word_lexicon import WordLexicon
 from flowtide.session import work_folder
 
@@ -65,11 +65,14 @@ def _cased_words(words: Words) -> np.ndarray:
 
 def repeated_words(words: Words) -> tuple[pa.Array, pa.Array]:
     """Words in lower case that occur more than once in a slice of text, and how often."""
-    _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-    many = (n > 1) & (words.ends[first] - words.starts[first] <= LONGEST_LEXICON_WORD)
-    lower = _LOWER[words.data]
-    found = [lower[a:b].tobytes() for a, b in zip(words.starts[first[many]], words.ends[first[many]])]
-    return pa.array(found, pa.binary()), pa.array(n[many], pa.int64())
+    _, _, n, first = groups(words.hashes)
+    sizes = words.ends[first] - words.starts[first]
+    many = (n > 1) & (sizes <= LONGEST_LEXICON_WORD)
+    first, sizes = first[many], sizes[many]
+    ends = np.cumsum(sizes)
+    letters = _LOWER[words.data[np.repeat(words.starts[first] - ends + sizes, sizes) + np.arange(sizes.sum())]]
+    offsets = np.concatenate(([0], ends)).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]), pa.array(n[many], pa.int64())
 
 
 def most_frequent(counted: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
@@ -117,7 +120,7 @@ class Encoder:
 
     def __init__(self, model: bytes, lexicon_name: str) -> None:
         self.tokenizer = load_tokenizer(model)
-        block = np.memmap(SparkFiles.get(lexicon_name), dtype="<i4", mode="r")
+        block = np.asarray(np.memmap(SparkFiles.get(lexicon_name), dtype="<i4", mode="r"))
         n, m = int(block[0]), int(block[1])
         self.offsets, self.ids = block[2 : 2 + n], block[2 + n : 2 + n + m]
         self.lexicon = WordLexicon(block[2 + n + m :])
@@ -136,8 +139,9 @@ class Encoder:
         others = []
         for h, i in new:
             word = words.data[words.starts[i] : words.ends[i]].tobytes().decode()
-            if self.whole_words and word.isalpha() and max(word) < "\u0100":
-                self.merged[h] = [token.id for token in self.model.tokenize(word.lower().translate(_SPELLED))]
+            if self.whole_words and word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+                spelled = word.lower() if word.isascii() else word.lower().translate(_SPELLED)
+                self.merged[h] = [token.id for token in self.model.tokenize(spelled)]
             else:
                 others.append((h, word))
         for (h, _), coding in zip(others, self.tokenizer.encode_batch_fast([w for _, w in others], add_special_tokens=False)):
@@ -147,7 +151,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
         """Ids of all texts in a row, where each text's ids begin (one more entry than texts), and the words."""
         words = Words(texts, split_marks=True)
-        hashes, first, inverse = np.unique(_cased_words(words), return_index=True, return_inverse=True)
+        hashes = _cased_words(words)
+        order, _, counts, first = groups(hashes)
+        inverse = np.empty(len(hashes), dtype=np.int64)
+        inverse[order] = np.repeat(np.arange(len(first)), counts)
+        hashes = hashes[first]
         number = self.lexicon.numbers(_LOWER[words.data], words.starts[first], words.ends[first])
         missing = np.flatnonzero(number < 0)
         merged = self._merge(words, first[missing], hashes[missing].tolist())

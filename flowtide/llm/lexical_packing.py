@@ -19,7 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.llm.arrow_text import Words, text_slices, with_columns, with_fields
+from flowtide.llm.arrow_text import Words, distinct, text_slices, with_columns, with_fields
 from flowtide.llm.bpe_codec import encoder_factory, most_frequent, repeated_words
 from flowtide.llm.staging import staged
 
@@ -63,7 +63,7 @@ def corpus_words(docs: DataFrame) -> tuple[Terms, list[bytes]]:
         for part in text_slices(batches):
             words = Words(part.column("text"), split_marks=True)
             owner = np.repeat(np.arange(part.num_rows), np.diff(words.first))
-            once = np.unique(owner << TERM_BITS | _terms(words)) & ((1 << TERM_BITS) - 1)
+            once = distinct(owner << TERM_BITS | _terms(words)) & ((1 << TERM_BITS) - 1)
             sums[:-2] += np.bincount(once, minlength=1 << TERM_BITS)
             sums[-2:] += part.num_rows, len(words.hashes)
             found, n = repeated_words(words)
