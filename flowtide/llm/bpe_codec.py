@@ -170,6 +170,12 @@ class Encoder:
         return ids, np.concatenate(([0], after))[words.first], words
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(model: bytes, lexicon_name: str) -> Encoder:
+    """One encoder, with the words it remembers, for all tasks that a Python worker runs one after the other."""
+    return Encoder(model, lexicon_name)
+
+
 @functools.cache
 def _vocabulary(model: bytes) -> pa.Array:
     tokenizer = load_tokenizer(model)
@@ -190,7 +196,7 @@ def encoder_factory(spark: SparkSession, words: list[bytes], tokenizer_file: str
     model = Path(tokenizer_file).read_bytes()
     name = publish_lexicon(spark, words, load_tokenizer(model))
     shipped = spark.sparkContext.broadcast(model)
-    return lambda: Encoder(shipped.value, name)
+    return lambda: _encoder(shipped.value, name)
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:

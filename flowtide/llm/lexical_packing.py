@@ -90,7 +90,9 @@ def topic_keys(words: Words, corpus: Terms) -> np.ndarray:
     chosen = corpus.common[terms]
     pairs, times = np.unique((np.repeat(np.arange(len(sizes)), sizes) << TERM_BITS | terms)[chosen], return_counts=True)
     owner, term = pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
-    heaviest = np.lexsort((-_bm25(corpus.weights[term], times, sizes[owner], corpus.mean_words), owner))
+    weight = _bm25(corpus.weights[term], times, sizes[owner], corpus.mean_words).astype(np.float32)
+    lightness = 0xFFFFFFFF - weight.view(np.uint32).astype(np.int64)  # the bits of positive floats sort like the floats
+    heaviest = np.argsort(owner << 32 | lightness)
     first = np.searchsorted(owner, np.arange(len(sizes) + 1))
     keys = np.zeros(len(sizes), dtype=np.int64)
     for k in range(KEY_TERMS):
