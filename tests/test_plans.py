@@ -33,7 +33,8 @@ def test_time_predicates_reach_the_scan(spark, sf001):
     [
         traffic_reports.top_talkers, traffic_reports.bandwidth_per_minute, traffic_reports.throughput,
         traffic_reports.backlog_alerts, log_reports.error_log_counts, log_reports.search_logs,
-        insight_reports.geo_heatmap, insight_reports.detect_spikes, insight_reports.approx_heavy_hitters,
+        insight_reports.geo_heatmap, insight_reports.detect_spikes, insight_reports.region_capacity,
+        log_reports.error_incidents,
     ],
 )
 def test_no_python_in_native_reports(spark, sf001, report):
