@@ -154,9 +154,14 @@ def log_level(line: Column) -> Column:
     return F.when(obj.isNotNull(), json_level).when(bracket.isin(LEVEL_NAMES), bracket)
 
 
+def is_error_line(line: Column) -> Column:
+    """Whether a line's level is ERROR or CRITICAL; null for lines without a level."""
+    return log_level(line).isin(ERROR_LEVELS)
+
+
 def error_lines(logs: DataFrame) -> DataFrame:
     """Lines of level ERROR or CRITICAL."""
-    return logs.filter(log_level(F.col("line")).isin(ERROR_LEVELS))
+    return logs.filter(is_error_line(F.col("line")))
 
 
 def error_log_counts(logs: DataFrame) -> DataFrame:

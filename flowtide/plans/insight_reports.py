@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtide.operators import anomaly, geo, graph, sketches
+from flowtide.operators import anomaly, geo, graph, health, logs, sketches
 from flowtide.plans.traffic_reports import REPORT_AS_OF
 from flowtide.session import checkpoint_root
 from flowtide.sources.tables import read_table
@@ -68,6 +68,15 @@ def talker_peer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.peer_components(_flows(spark, tables_dir))
 
 
+def daily_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.daily_health(
+        _flows(spark, tables_dir),
+        read_table(spark, tables_dir, "flow_messages"),
+        logs.label_logs(read_table(spark, tables_dir, "service_logs")),
+        read_table(spark, tables_dir, "api_requests"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements computing the same answers over the same tables.
 
@@ -138,3 +147,17 @@ e AS (
   SELECT m.i, m.minute, m.total_bytes, 0.1 * m.total_bytes + 0.9 * e.ewma_bytes FROM m JOIN e ON m.i = e.i + 1)
 SELECT minute, total_bytes, ewma_bytes FROM e ORDER BY minute
 """
+
+# All but the rejected messages, which SQL cannot decode; ``error_hours`` is the hourly count of error lines.
+DAILY_HEALTH_SQL = """
+WITH f AS (SELECT CAST(ingested_at AS DATE) AS day, bytes, epoch_ms(ingested_at) - epoch_ms(ts) AS delay FROM network_metrics),
+p AS (SELECT day, count(*) AS stored_flows, CAST(sum(bytes) AS BIGINT) AS stored_bytes, quantile_disc(delay, 0.95) AS delay_p95_ms FROM f GROUP BY day),
+m AS (SELECT CAST(timestamp AS DATE) AS day, count(*) AS messages FROM flow_messages GROUP BY 1),
+l AS (SELECT CAST(ts AS DATE) AS day FROM service_logs GROUP BY 1),
+e AS (SELECT CAST(hour AS DATE) AS day, CAST(sum(errors) AS BIGINT) AS error_lines FROM ({error_hours}) GROUP BY 1),
+r AS (SELECT CAST(ts AS DATE) AS day, count(*) AS requests, count(*) FILTER (status_code BETWEEN 500 AND 599) AS server_errors FROM api_requests GROUP BY 1),
+d AS (SELECT day FROM p UNION SELECT day FROM m UNION SELECT day FROM l UNION SELECT day FROM r)
+SELECT day, coalesce(stored_flows, 0) AS stored_flows, coalesce(stored_bytes, 0) AS stored_bytes, delay_p95_ms, coalesce(messages, 0) AS messages,
+       coalesce(error_lines, 0) AS error_lines, coalesce(requests, 0) AS requests, coalesce(server_errors, 0) AS server_errors
+FROM d LEFT JOIN p USING (day) LEFT JOIN m USING (day) LEFT JOIN e USING (day) LEFT JOIN r USING (day)
+"""
