@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from flowtide.llm.staging import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+LEAST_BUCKETS = 64
+DIGESTS_PER_BUCKET = 4_000_000
+FOLDER = "digests-in-buckets-"
 
 
 def text_digest(text: Column) -> Column:
@@ -23,27 +26,50 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256))
 
 
+def buckets_for(rows: int) -> int:
+    """How many buckets keep an index of so many digests in tasks of moderate size."""
+    return max(LEAST_BUCKETS, -(-rows // DIGESTS_PER_BUCKET))
+
+
 class DigestIndex:
     """Digests of all texts kept so far, with the document that stands for each.
 
-    ``path`` is a shared folder; opening it again continues the same index, with
-    the number of ``buckets`` it was made with.
+    ``path`` is a shared folder; opening it again continues the same index.  The
+    number of buckets is part of the name of the folder inside that holds the
+    digests, so an index keeps the number it was made with, whatever ``buckets`` says later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = LEAST_BUCKETS) -> None:
         self.spark = spark
-        self.table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        self.buckets = self._saved_buckets(path) or int(buckets)
+        folder = f"{path.rstrip('/')}/{FOLDER}{self.buckets}"
+        self.table = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{folder}'"
         )
+        spark.catalog.refreshTable(self.table)
+
+    def _saved_buckets(self, path: str) -> int | None:
+        """The number of buckets of the index at ``path``, if there is one."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{FOLDER}*")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        numbers = {int(status.getPath().getName().removeprefix(FOLDER)) for status in found}
+        if len(numbers) > 1:
+            raise ValueError(f"{path} holds indexes with different numbers of buckets: {sorted(numbers)}")
+        return numbers.pop() if numbers else None
 
     def rows(self) -> DataFrame:
-        return self.spark.table(self.table)
+        """One row per digest: digest and keep_id.
+
+        Two batches that are added at once may both bring a digest; the smaller id then
+        stands for it.  Equal digests share a bucket, so this needs no shuffle.
+        """
+        return self.spark.table(self.table).groupBy("digest").agg(F.min("keep_id").alias("keep_id"))
 
     def append_new(self, groups: DataFrame) -> None:
         """Append the digests of ``groups`` (digest, keep_id; one row each) that the index lacks."""
-        new = groups.select("digest", "keep_id").join(self.rows().hint("merge"), "digest", "left_anti")
+        new = groups.select("digest", "keep_id").join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
         staged(new, "new-digests").write.mode("append").insertInto(self.table)
 
 

@@ -46,8 +46,9 @@ def _digest(text: Column) -> Column:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each text, comparing texts without white space, against a new digest index."""
-    index = exact_dedup.DigestIndex(spark, work_folder(spark, "digest-index"))
-    return exact_dedup.deduplicate(read_documents(spark, folder), index).select(
+    docs = read_documents(spark, folder)
+    index = exact_dedup.DigestIndex(spark, work_folder(spark, "digest-index"), exact_dedup.buckets_for(docs.count()))
+    return exact_dedup.deduplicate(docs, index).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 

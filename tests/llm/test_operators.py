@@ -112,6 +112,17 @@ def test_exact_duplicates_within_and_across_batches(spark, scratch):
     assert {r["doc_id"]: (r["keep_id"], r["kept"]) for r in later} == {9: (5, False), 10: (10, True)}
 
 
+def test_a_reopened_index_keeps_its_buckets_and_one_row_per_digest(spark, scratch):
+    texts = [f"text {i}" for i in range(50)]
+    exact_dedup.deduplicate(_docs(spark, texts), exact_dedup.DigestIndex(spark, scratch + "/index", buckets=4))
+    index = exact_dedup.DigestIndex(spark, scratch + "/index", buckets=7)
+    assert index.buckets == 4
+    known = [(r["digest"], r["keep_id"] + 100) for r in index.rows().collect()]
+    spark.createDataFrame(known, "digest binary, keep_id bigint").write.mode("append").insertInto(index.table)  # as by another batch at the same time
+    again = exact_dedup.deduplicate(_docs(spark, [None] + texts), index).collect()
+    assert len(again) == 51 and all(r["keep_id"] == r["doc_id"] - 1 and not r["kept"] for r in again if r["doc_id"])
+
+
 def test_token_counts_come_from_the_cache_the_second_time(spark, scratch):
     cache = token_counts.TokenCountCache(spark, scratch + "/cache")
     docs, count = _docs(spark, ODD + ["one"]), token_counts.load_counter(WORD_BPE, open(WORD_BPE, "rb").read())
