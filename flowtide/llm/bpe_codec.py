@@ -3,7 +3,8 @@
 The most frequent words are encoded once and compiled into a minimal acyclic
 transducer whose outputs are their token ids.  Every task memory-maps that file,
 finds the distinct words of a slice of texts in it, and merges only the words it
-lacks with the tokenizer itself.  This is exact for tokenizers that never merge
+lacks: plain Latin words all at once by the tokenizer's table of merges, others with the
+tokenizer itself.  This is exact for tokenizers that never merge
 across white space or from a letter to the punctuation after it.
 """
 
@@ -23,6 +24,7 @@ from tokenizers import Tokenizer
 
 from flowtide.llm.arrow_text import Words, groups, text_slices
 from flowtide.llm.word_lexicon import WordLexicon
+from flowtide.llm.word_merges import WordMerges
 from flowtide.session import work_folder
 
 LEXICON_WORDS = 1 << 17
@@ -35,13 +37,9 @@ _LOWER[65:91] += 32
 
 
 def _byte_characters() -> dict[int, str]:
-    """The characters by which byte-level vocabularies spell Latin-1 code points encoded in UTF-8."""
+    """The characters by which byte-level vocabularies spell bytes."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    spelled = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
-    return {c: "".join(spelled[b] for b in chr(c).encode()) for c in range(128, 256)}
-
-
-_SPELLED = _byte_characters()
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
 
 
 def load_tokenizer(model: bytes) -> Tokenizer:
@@ -63,6 +61,16 @@ def _cased_words(words: Words) -> np.ndarray:
     return hashes
 
 
+def _plain_words(lower: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words are not long and consist of a-z and of small letters from U+00DF to U+00FF."""
+    letter = lower - np.uint8(97) < 26
+    accented = (lower[:-1] == 0xC3) & (lower[1:] >= 0x9F) & (lower[1:] != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
+    others = np.concatenate(([0], np.cumsum(~letter)))
+    return (others[starts] == others[ends]) & (ends - starts <= LONGEST_LEXICON_WORD)
+
+
 def repeated_words(words: Words) -> tuple[pa.Array, pa.Array]:
     """Words in lower case that occur more than once in a slice of text, and how often."""
     _, _, n, first = groups(words.hashes)
@@ -125,26 +133,21 @@ class Encoder:
         self.offsets, self.ids = block[2 : 2 + n], block[2 + n : 2 + n + m]
         self.lexicon = WordLexicon(block[2 + n + m :])
         self.merged: dict[int, list[int]] = {}
-        self.model = self.tokenizer.model
-        probe = ("Straße", "ÉTÉ", "x")  # letters go to the merges as one lower-case word in byte spelling
-        self.whole_words = all(
-            self.tokenizer.encode(w, add_special_tokens=False).ids == [t.id for t in self.model.tokenize(w.lower().translate(_SPELLED))] for w in probe
-        )
+        self.merges = WordMerges(model, _byte_characters())
+        if self.merges.usable:  # and if letters reach the merges as one word in lower case
+            probe = [w.encode() for w in ("straße", "été", "x")]
+            ends = np.cumsum([len(w) for w in probe])
+            ids, _ = self.merges.merge(np.frombuffer(b"".join(probe), dtype=np.uint8), ends - [len(w) for w in probe], ends)
+            codings = self.tokenizer.encode_batch([w.decode().replace("é", "É") for w in probe], add_special_tokens=False)
+            self.merges.usable = ids.tolist() == [i for c in codings for i in c.ids]
 
     def _merge(self, words: Words, which: np.ndarray, hashes: list[int]) -> list[list[int]]:
-        """Ids of words that the lexicon lacks; recent ones are remembered."""
+        """Ids of words by the tokenizer; recent ones are remembered."""
         if len(self.merged) > REMEMBERED_WORDS:
             self.merged.clear()
         new = [(h, i) for h, i in zip(hashes, which.tolist()) if h not in self.merged]
-        others = []
-        for h, i in new:
-            word = words.data[words.starts[i] : words.ends[i]].tobytes().decode()
-            if self.whole_words and word.isalpha() and (word.isascii() or max(word) < "\u0100"):
-                spelled = word.lower() if word.isascii() else word.lower().translate(_SPELLED)
-                self.merged[h] = [token.id for token in self.model.tokenize(spelled)]
-            else:
-                others.append((h, word))
-        for (h, _), coding in zip(others, self.tokenizer.encode_batch_fast([w for _, w in others], add_special_tokens=False)):
+        texts = [words.data[words.starts[i] : words.ends[i]].tobytes().decode() for _, i in new]
+        for (h, _), coding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self.merged[h] = coding.ids
         return [self.merged[h] for h in hashes]
 
@@ -156,14 +159,20 @@ class Encoder:
         inverse = np.empty(len(hashes), dtype=np.int64)
         inverse[order] = np.repeat(np.arange(len(first)), counts)
         hashes = hashes[first]
-        number = self.lexicon.numbers(_LOWER[words.data], words.starts[first], words.ends[first])
+        lower = _LOWER[words.data]
+        starts, ends = words.starts[first], words.ends[first]
+        number = self.lexicon.numbers(lower, starts, ends)
         missing = np.flatnonzero(number < 0)
-        merged = self._merge(words, first[missing], hashes[missing].tolist())
+        plain = _plain_words(lower, starts[missing], ends[missing]) if self.merges.usable else np.zeros(len(missing), dtype=bool)
+        plain, others = missing[plain], missing[~plain]
+        plain_ids, plain_sizes = self.merges.merge(lower, starts[plain], ends[plain]) if len(plain) else (self.ids[:0], plain)
+        merged = self._merge(words, first[others], hashes[others].tolist())
         sizes = self.offsets[number + 1] - self.offsets[number]
         begins = self.offsets[number].astype(np.int64)
-        sizes[missing] = own = [len(ids) for ids in merged]
-        begins[missing] = len(self.ids) + np.cumsum([0, *own])[:-1]
-        pool = np.concatenate((self.ids, np.array([i for ids in merged for i in ids], dtype=np.int32)))
+        missing = np.concatenate((plain, others))
+        sizes[missing] = own = np.concatenate((plain_sizes, np.array([len(ids) for ids in merged], dtype=np.int64)))
+        begins[missing] = len(self.ids) + np.cumsum(own) - own
+        pool = np.concatenate((self.ids, plain_ids, np.array([i for ids in merged for i in ids], dtype=np.int32)))
         sizes = sizes[inverse].astype(np.int64)
         after = np.cumsum(sizes)
         ids = pool[np.repeat(begins[inverse] - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from flowtide.llm import bpe_codec, exact_dedup, language_mix, lexical_packing, line_dedup, near_dedup, token_counts, tool_calls, toxic_segments, vector_search
 from flowtide.llm.word_lexicon import WordLexicon
+from flowtide.llm.word_merges import WordMerges
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id bigint, text string, keys string"  # a further column whose name the operators use themselves
@@ -73,6 +74,16 @@ def test_lexicon_finds_its_words_only():
     assert lexicon.numbers(data, ends - [len(w) for w in asked], ends).tolist() == [*range(len(words)), -1, -1, -1]
 
 
+def test_merging_words_at_once_equals_the_tokenizer():
+    model = open(WORD_BPE, "rb").read()
+    merges, tokenizer = WordMerges(model, bpe_codec._byte_characters()), Tokenizer.from_file(WORD_BPE)
+    pick = random.Random(8)
+    words = ["a", "é", "aaaaaaaa", "banananana", "straße"] + ["".join(pick.choices("etaoinshrdluéüß", k=pick.randint(1, 30))) for _ in range(3000)] + ["x"]
+    ends = np.cumsum([len(w.encode()) for w in words])
+    ids, sizes = merges.merge(np.frombuffer("".join(words).encode(), dtype=np.uint8), np.append(0, ends[:-1]), ends)
+    assert merges.usable and [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [c.ids for c in tokenizer.encode_batch(words)]
+
+
 def test_encoding_decoding_and_packing_keep_every_token(spark):
     texts = ODD + [_prose(s, 900) for s in range(6)]
     docs, tokenizer = _docs(spark, texts), Tokenizer.from_file(WORD_BPE)
