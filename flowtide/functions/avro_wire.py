@@ -87,22 +87,23 @@ def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray, keep: np.nd
 def _utf8_ok(data: np.ndarray, start: np.ndarray, length: np.ndarray, keep: np.ndarray) -> np.ndarray:
     """Rows whose string bytes are valid UTF-8 (rows not kept count as valid).
 
-    One array-level cast checks the whole batch; only a batch holding some
-    invalid text falls back to checking its rows one by one.
+    One array-level cast checks the whole batch; only where it fails, the rows
+    with bytes beyond ASCII are checked one by one.
     """
-    arr = _gather(data, start, length, keep)
+    good = np.ones(len(keep), dtype=bool)
     try:
-        arr.cast(pa.large_string())
-        return np.ones(len(keep), dtype=bool)
+        _gather(data, start, length, keep).cast(pa.large_string())
+        return good
     except (pa.ArrowInvalid, UnicodeDecodeError):
         pass
-    good = np.ones(len(keep), dtype=bool)
-    for i, raw in enumerate(arr.to_pylist()):
-        if raw is not None:
-            try:
-                raw.decode("utf-8")
-            except UnicodeDecodeError:
-                good[i] = False
+    beyond = np.concatenate(([0], np.cumsum(data > 127)))
+    start = np.where(keep, start, 0)
+    end = start + np.where(keep, length, 0)
+    for i in np.flatnonzero(beyond[start] != beyond[end]):
+        try:
+            data[start[i] : end[i]].tobytes().decode("utf-8")
+        except UnicodeDecodeError:
+            good[i] = False
     return good
 
 
@@ -175,23 +176,19 @@ def decode_batches(batches, passthrough: list[str]):
 # ---------------------------------------------------------------- encoding
 
 
-def _hex_byte(byte: Column) -> Column:
-    return F.lpad(F.hex(byte), 2, "0")
-
-
 def varint_hex(value: Column) -> Column:
-    """Hex text of the zigzag varint encoding of a long (1 to 10 bytes)."""
+    """Hex text of the zigzag varint encoding of a long (1 to 10 bytes).
+
+    The lambda names the number, so it is computed and planned once and not for every byte.
+    """
     v = value.cast("long")
-    zig = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
     parts = []
     for k in range(10):
-        group = F.shiftrightunsigned(zig, 7 * k).bitwiseAND(0x7F)
-        # Shifts are taken mod 64, so the tenth byte never has a successor.
-        more = (F.shiftrightunsigned(zig, 7 * (k + 1)) != 0) if k < 9 else F.lit(False)
-        byte = group.bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        present = F.lit(k == 0) | (F.shiftrightunsigned(zig, 7 * k) != 0)
-        parts.append(F.when(present, _hex_byte(byte)))
-    return F.concat_ws("", *parts)
+        more = f"if(shiftrightunsigned(z, {7 * k + 7}) != 0, 128, 0)" if k < 9 else "0"  # shifts are taken mod 64
+        byte = f"lpad(hex(shiftrightunsigned(z, {7 * k}) & 127 | {more}), 2, '0')"
+        parts.append(f"if(shiftrightunsigned(z, {7 * k}) != 0, {byte}, '')" if k else byte)
+    zigzag = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+    return F.call_function("transform", F.array(zigzag), F.expr(f"z -> concat({', '.join(parts)})"))[0]
 
 
 def avro_string(text: Column) -> Column:

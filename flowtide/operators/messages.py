@@ -177,7 +177,7 @@ def encode_messages(flows: DataFrame, schema_id: int = 1) -> DataFrame:
     """Flows to (key, value): key 'src-dst' as UTF-8, value a framed Avro record.
 
     ``ts`` is written as ISO text with milliseconds and 'Z'.  Built only from
-    native expressions, so it stays inside whole-stage code generation.
+    native expressions, so no row passes through Python.
     """
     header = avro_wire.frame_header(schema_id)
     body = avro_wire.encode_body(
