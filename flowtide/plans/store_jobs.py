@@ -212,7 +212,8 @@ def compact_flow_days(spark: SparkSession, store_root: str, days=None, min_batch
 def truncate_flows(spark: SparkSession, store_root: str) -> DataFrame:
     """Empty the raw table only; rollups keep their totals.  One row: table name and row count."""
     store = FlowStore(spark, store_root)
-    state = store.hiding(store.state(), store.stored_batches("flows"), ["flows"])
+    state = store.state()
+    state = store.hiding(state, store.stored_batches("flows", state), ["flows"])
     store.save_state(state | {"rewrites": [], "is_truncated": True})
     return store.flows().agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("flows").alias("table_name"), "row_count"
@@ -255,7 +256,7 @@ def rebuild_rollups_from_flows(spark: SparkSession, store_root: str) -> DataFram
     flows = store.flows()
     state = store.state()
     for kind, partials in PARTIALS.items():
-        batches = joined(store.rollup_batches(kind, state), store.stored_batches("flows"), *[r["batches"] for r in state["rewrites"]])
+        batches = joined(store.rollup_batches(kind, state), store.stored_batches("flows", state), *[r["batches"] for r in state["rewrites"]])
         batches = without(batches, state["hidden"][f"{kind}_deltas"])
         state = store.rewrite_partials(state, kind, partials(flows, by_batch=True), batches)
     store.save_state(state)

@@ -9,7 +9,7 @@ from flowtide import schemas
 from flowtide.operators.messages import accepted, classify, decode_messages
 from flowtide.plans.store_jobs import as_millis
 from flowtide.session import saved
-from flowtide.sources.batch_ranges import is_in, joined, overlap, ranges_of, single, without
+from flowtide.sources.batch_ranges import common, is_in, joined, ranges_of, single, without
 from flowtide.sources.store import BATCH_TABLES, PARTIALS, FlowStore
 
 FLOW = [f.name for f in schemas.FLOW.fields]
@@ -104,8 +104,8 @@ def withdraw_batches(spark: SparkSession, store_root: str, batch_ids) -> DataFra
     state = store.state()
     chosen = single(batch_ids)
     sources = saved(store.partials("talker", state).filter(is_in(chosen)).select("src_ip").distinct(), "withdrawn-sources")
-    stored = joined(*[store.stored_batches(name) for name in BATCH_TABLES], *[b["batches"] for b in [*state["rewrites"], *state["partials"].values()]])
-    found = single(b for b in batch_ids if overlap(stored, single([b])))
+    stored = joined(*[store.stored_batches(name, state) for name in BATCH_TABLES], *[b["batches"] for b in [*state["rewrites"], *state["partials"].values()]])
+    found = common(chosen, stored)
     if any(without(found, hidden) for hidden in state["hidden"].values()):
         store.save_state(store.hiding(store.reopened(state, found), found))
     left = store.talker_rollup().join(sources, "src_ip", "left_semi").groupBy("src_ip")

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Ranges = list[list[int]]
+# Ranges with up to this many ids between them are near each other.
+NEAR = 100
 
 
 def ranges_of(ids: DataFrame) -> Ranges:
@@ -31,13 +33,27 @@ def joined(*several: Ranges) -> Ranges:
 
 
 def without(ranges: Ranges, removed: Ranges) -> Ranges:
-    for low, high in removed:
-        ranges = [part for a, b in ranges for part in ([a, min(b, low - 1)], [max(a, high + 1), b]) if part[0] <= part[1]]
-    return joined(ranges)
+    found, removed, at = [], joined(removed), 0
+    for first, last in joined(ranges):
+        while at < len(removed) and removed[at][1] < first:
+            at += 1
+        while at < len(removed) and removed[at][0] <= last and first <= last:
+            low, high = removed[at]
+            if first < low:
+                found.append([first, low - 1])
+            first = high + 1
+            at += high <= last
+        if first <= last:
+            found.append([first, last])
+    return found
+
+
+def common(one: Ranges, other: Ranges) -> Ranges:
+    return without(one, without(one, other))
 
 
 def overlap(one: Ranges, other: Ranges) -> bool:
-    return any(a <= d and c <= b for a, b in one for c, d in other)
+    return bool(common(one, other))
 
 
 def single(ids) -> Ranges:
@@ -45,10 +61,22 @@ def single(ids) -> Ranges:
 
 
 def is_in(ranges: Ranges, column: str = "batch_id") -> Column:
-    """Whether the column's value lies in one of the ranges; never null for values that aren't."""
+    """Whether the column's value lies in one of the ranges; never null for values that aren't.
+
+    Ranges with few ids between them are tested as one, without these ids, so that a
+    table with thousands of gaps in its numbers needs no condition for each.
+    """
     alone = [a for a, b in ranges if a == b]
-    found = F.col(column).isin(alone) if alone else F.lit(False)
+    spans: Ranges = []
+    between: list[int] = []
     for first, last in ranges:
-        if first < last:
-            found = found | F.col(column).between(first, last)
-    return found
+        if first < last and spans and first - spans[-1][1] <= NEAR:
+            between.extend(range(spans[-1][1] + 1, first))
+            spans[-1] = [spans[-1][0], last]
+        elif first < last:
+            spans.append([first, last])
+    inside = " OR ".join(f"{column} BETWEEN {a} AND {b}" for a, b in spans)
+    if between:
+        inside = f"({inside}) AND {column} NOT IN ({','.join(map(str, between))})"
+    listed = f"{column} IN ({','.join(map(str, alone))})" if alone else ""
+    return F.expr(" OR ".join(f"({test})" for test in (listed, inside) if test) or "false")

@@ -4,6 +4,8 @@ Layout under the store root::
 
     flows/day=<UTC date>/batch_id=<n>/        raw rows, sorted by ts within files
     flows/day=1970-01-01/batch_id=<n>/        a batch's rows that came days late, of all days together
+    loaded_flows/day=<d>/load=<l>/            raw rows of many batches that were stored together
+    loaded_talker_deltas/load=<l>/            partial sums of many batches stored together (also minute, daily)
     flows_rewrites/day=<d>/gen=<g>/           days rewritten by expiry, day compaction, repair or import
     rejects/batch_id=<n>/                     quarantined messages or lines
     talker_deltas/batch_id=<n>/               per-source partial sums of one batch
@@ -13,8 +15,10 @@ Layout under the store root::
     minute_base/, daily_base/                 the same for the other rollups
     _state/version=<v>/                       which batches the rewrites and bases stand for (tiny JSON)
 
-Every write of a batch uses dynamic partition overwrite keyed by its batch
-id, so replaying a batch replaces its own output and never adds to it.  The
+Every ingest of a batch uses dynamic partition overwrite keyed by its batch
+id, so replaying a batch replaces its own output and never adds to it.  Tables
+that hold thousands of batches are stored as one load, as a folder for each batch
+and day would cost far more than its rows.  The
 state names the batches that each rewrite and base stands for, one by one: a
 later batch counts whatever its id, and a batch that is written again counts by
 its new rows only.  Readers turn the state into partition filters.  Nothing is
@@ -136,11 +140,12 @@ class FlowStore:
         earlier run wrote and its last did not.  ``partials`` and ``merged``: per
         rollup, a base with rows of each batch, and one with a row per key, which is
         only a shortcut.  ``originals``: generations with rows that no other folder
-        ever held.
+        ever held.  ``loads``: per table, the batches that were stored together, and
+        those of them that still count by it.
         """
         rows = self.read_folder("_state", StructType().add("state", "string"), [("version", "long")])
         latest = rows.orderBy(F.desc("version")).limit(1).collect()
-        empty = {"version": 0, "keep_from": None, "rewrites": [], "originals": [], "replaced": {}, "partials": {}, "merged": {}}
+        empty = {"version": 0, "keep_from": None, "rewrites": [], "originals": [], "loads": {}, "replaced": {}, "partials": {}, "merged": {}}
         state = empty | {"hidden": {name: [] for name in BATCH_TABLES}, "is_truncated": False}
         if latest:
             saved = json.loads(latest[0]["state"])
@@ -153,31 +158,39 @@ class FlowStore:
         target = self.path(f"_state/version={int(state['version']) + 1}")
         self.spark.createDataFrame([(body,)], "state string").coalesce(1).write.mode("errorifexists").parquet(target)
 
-    def stored_batches(self, name: str) -> Ranges:
-        """The ids of all batches with a folder in a table."""
+    def stored_batches(self, name: str, state: dict) -> Ranges:
+        """The ids of all batches in a table, be it in folders of their own or in loads."""
         partitions = [("day", "date"), ("batch_id", "long")] if name == "flows" else [("batch_id", "long")]
-        return ranges_of(self.read_folder(name, StructType(), partitions))
+        return joined(ranges_of(self.read_folder(name, StructType(), partitions)), *self._load_batches(name, state))
+
+    @staticmethod
+    def _load_batches(name: str, state: dict) -> list[Ranges]:
+        return [load["batches"] for load in state["loads"].get(name, [])]
 
     def _known_batches(self, state: dict) -> Ranges:
         """All batches that rewrites and bases stand for, or that are hidden."""
         bases = [*state["partials"].values(), *state["merged"].values(), *state["rewrites"]]
-        return joined(*[b["batches"] for b in bases], *state["hidden"].values())
+        loads = [batches for name in state["loads"] for batches in self._load_batches(name, state)]
+        return joined(*[b["batches"] for b in bases], *loads, *state["hidden"].values())
 
     def max_batch_id(self) -> int | None:
         """Largest id of an ordinary batch that the store has seen."""
-        seen = joined(self._known_batches(self.state()), *[self.stored_batches(name) for name in BATCH_TABLES])
+        state = self.state()
+        seen = joined(self._known_batches(state), *[self.stored_batches(name, state) for name in BATCH_TABLES])
         ordinary = without(seen, [[BACKFILL_BATCH_BASE, 1 << 62]])
         return ordinary[-1][1] if ordinary else None
 
     @staticmethod
-    def reopened(state: dict, batches: Ranges) -> dict:
+    def reopened(state: dict, batches: Ranges, tables=BATCH_TABLES) -> dict:
         """The state in which ``batches`` count by what their own folders hold."""
         less = lambda entry: entry | {"batches": without(entry["batches"], batches)}
+        chosen = lambda kind: f"{kind}_deltas" in tables
         return state | {
-            "rewrites": [less(r) for r in state["rewrites"]],
-            "partials": {kind: less(base) for kind, base in state["partials"].items()},
-            "merged": {kind: base for kind, base in state["merged"].items() if not overlap(base["batches"], batches)},
-            "hidden": {name: without(hidden, batches) for name, hidden in state["hidden"].items()},
+            "rewrites": [less(r) if "flows" in tables else r for r in state["rewrites"]],
+            "loads": {name: [less(load) if name in tables else load for load in loads] for name, loads in state["loads"].items()},
+            "partials": {kind: less(base) if chosen(kind) else base for kind, base in state["partials"].items()},
+            "merged": {kind: base for kind, base in state["merged"].items() if not (chosen(kind) and overlap(base["batches"], batches))},
+            "hidden": {name: without(hidden, batches) if name in tables else hidden for name, hidden in state["hidden"].items()},
         }
 
     @staticmethod
@@ -185,19 +198,61 @@ class FlowStore:
         """The state in which ``batches`` count as not written."""
         return state | {"hidden": state["hidden"] | {name: joined(state["hidden"][name], batches) for name in tables}}
 
+    # ------------------------------------------------------------ loads
+    def _load(self, tables: dict[str, DataFrame]) -> None:
+        """Store rows of any number of batches per table, in place of what the table held of these batches."""
+        state = self.state()
+        load = uuid.uuid4().hex[:12]
+        for name, rows in tables.items():
+            by = ["day", "load"] if name == "flows" else ["load"]
+            rows.withColumn("load", F.lit(load)).write.mode("append").option("compression", "zstd").partitionBy(*by).parquet(self.path(f"loaded_{name}"))
+            written = self.read_folder(f"loaded_{name}", StructType().add("batch_id", "long"), [(k, "date" if k == "day" else "string") for k in by])
+            batches = ranges_of(written.filter(F.col("load") == load))
+            state = self.reopened(state, batches, [name])
+            loads = [*state["loads"].get(name, []), {"load": load, "written": batches, "batches": batches}]
+            state = state | {"loads": state["loads"] | {name: loads}}
+        self.save_state(state)
+
+    def _loaded(self, name: str, schema, state: dict, days: list | None = None, others_than: Ranges = ()) -> DataFrame:
+        """Rows of a table's loads that no later write of their batch has replaced; loads with only ``others_than`` are not read."""
+        kept = F.lit(False)
+        for load in state["loads"].get(name, []):
+            if not load["written"] or without(load["batches"], others_than):
+                replaced = without(load["written"], load["batches"])
+                kept = kept | ((F.col("load") == load["load"]) & ~is_in(replaced))
+        partitions = [("day", "date"), ("load", "string")] if name == "flows" else [("load", "string")]
+        return self.read_folder(f"loaded_{name}", schema, partitions, days).filter(kept).drop("load")
+
+    def _with_loads(self, name: str, rows: DataFrame, schema, state: dict, days: list | None = None, others_than: Ranges = ()) -> DataFrame:
+        """``rows`` of the batches' own folders together with those of loads, each batch from where it was written last."""
+        if not state["loads"].get(name):
+            return rows
+        own = rows.filter(~is_in(joined(*self._load_batches(name, state))))
+        return own.unionByName(self._loaded(name, schema, state, days, others_than).select(*rows.columns))
+
     # ------------------------------------------------------------ raw table
     def append_flows(self, flows: DataFrame, batch_id: int | None = None) -> None:
         """Append flows (ts .. ingested_at) under ``batch_id``; a rerun replaces that batch.
 
+        When ``batch_id`` is None the rows carry their own, and are stored together
+        by day, however many batches they have.
+        """
+        if batch_id is not None:
+            self._write_flows(flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+            return
+        rows = flows.select(*schemas.RAW_FLOW.fieldNames()).withColumn("day", F.to_date("ts"))
+        self._load({"flows": rows.hint("rebalance", "day").sortWithinPartitions("day", *SORT_KEY)})
+
+    def _write_flows(self, flows: DataFrame) -> None:
+        """Write flows into the folders of their batches.
+
         Rows are rebalanced by folder: adaptive execution splits a day that is
         too large for one task and packs small days together, without a
         sampling pass.  Files are sorted by the table key, so row-group
         statistics skip on ``ts``.  Rows that come days late would make a tiny
         file for each of their days; they stay together until the days are
-        compacted.  When ``batch_id`` is None the rows carry their own.
+        compacted.
         """
-        if batch_id is not None:
-            flows = flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         cols = [f.name for f in schemas.RAW_FLOW.fields]
         out = (
             flows.select(*cols)
@@ -245,27 +300,32 @@ class FlowStore:
         return rows.filter(F.col("ts") >= F.lit(oldest)) if oldest else rows
 
     def unmerged_flows(self, state: dict, days: list | None = None) -> DataFrame:
-        """Current rows of the batches' own folders, with their ``day``: those that no rewritten day stands for."""
+        """Current rows as their batches were written, with their ``day``: those that no rewritten day stands for."""
         raw = self.read_folder("flows", schemas.RAW_FLOW, [("day", "date")], None if days is None else [LATE, *days])
         kept = ~is_in(state["hidden"]["flows"])
         for entry in state["rewrites"]:
             here, days_in = is_in(entry["batches"]), _dates(entry["days"])
             kept = kept & ~(F.col("day").isin(days_in) & here) & ~((F.col("day") == F.lit(LATE)) & F.to_date("ts").isin(days_in) & here)
         for day, batch in state["replaced"].get("flows", []):
-            kept = kept & ~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch))
-        return raw.filter(kept)
+            raw = raw.filter(~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch)))
+        return self._with_loads("flows", raw, schemas.RAW_FLOW, state, days).filter(kept)
 
     def written_flows(self) -> DataFrame:
         """All raw rows in the store's files, removed ones too, without the second copies that rewritten days hold."""
-        originals = self.state()["originals"]
+        state = self.state()
         rewritten = self.read_folder("flows_rewrites", schemas.RAW_FLOW, [("day", "date"), ("gen", "string")])
         cols = schemas.RAW_FLOW.fieldNames()
-        return self.read_folder("flows", schemas.RAW_FLOW, []).select(*cols).unionByName(rewritten.filter(F.col("gen").isin(originals)).select(*cols))
+        rows = self.read_folder("flows", schemas.RAW_FLOW, []).select(*cols).unionByName(rewritten.filter(F.col("gen").isin(state["originals"])).select(*cols))
+        loaded = self.read_folder("loaded_flows", schemas.RAW_FLOW, [("day", "date"), ("load", "string")])
+        return rows.unionByName(loaded.filter(F.col("load").isin([load["load"] for load in state["loads"].get("flows", [])])).select(*cols))
 
     def batch_flows(self, batch_id: int) -> DataFrame:
-        """Raw rows that the last run of a batch wrote, listing only that batch's folders (``day=*/batch_id=<n>``)."""
+        """Raw rows that the last run of a batch wrote, listing only that batch's folders (``day=*/batch_id=<n>``) and loads that hold it."""
         full = StructType(list(schemas.RAW_FLOW.fields)).add("day", "date")
         cols = [f.name for f in schemas.RAW_FLOW.fields]
+        state = self.state()
+        if overlap(joined(*self._load_batches("flows", state)), single([batch_id])):
+            return self._loaded("flows", schemas.RAW_FLOW, state).filter(F.col("batch_id") == int(batch_id)).select(*cols)
         try:
             rows = (
                 self.spark.read.schema(full)
@@ -276,7 +336,7 @@ class FlowStore:
             if _is_missing(exc):
                 return self.spark.createDataFrame([], schemas.RAW_FLOW)
             raise
-        for day, batch in self.state()["replaced"].get("flows", []):
+        for day, batch in state["replaced"].get("flows", []):
             rows = rows.filter(~((F.col("day") == _day_literal(day)) & (F.col("batch_id") == batch)))
         return rows.select(*cols)
 
@@ -301,7 +361,7 @@ class FlowStore:
         others = state["rewrites"]
         if batches is None:
             here = [r["batches"] for r in others if set(r["days"]) & set(days)]
-            batches = without(joined(self.stored_batches("flows"), *here), state["hidden"]["flows"])
+            batches = without(joined(self.stored_batches("flows", state), *here), state["hidden"]["flows"])
             others = [r | {"days": [d for d in r["days"] if d not in set(days)]} for r in others]
         else:
             state = state | {"originals": [*state["originals"], gen]}
@@ -354,17 +414,23 @@ class FlowStore:
         With ``batch_id`` None the flows carry their own ``batch_id`` and one
         delta per (batch, key) is written for every batch present.
         """
-        if batch_id is not None:
-            flows = flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        self.load_rollups(**{kind: partials(flows, by_batch=True) for kind, partials in PARTIALS.items()})
+        if batch_id is None:
+            self.load_rollups(**{kind: partials(flows, by_batch=True) for kind, partials in PARTIALS.items()})
+        else:
+            self._write_deltas(flows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
 
     def load_rollups(self, **rows: DataFrame) -> None:
-        """Store partial rows of rollups (``talker``, ``minute``, ``daily``) as deltas, keeping their batch ids.
+        """Store partial rows of rollups (``talker``, ``minute``, ``daily``), keeping their batch ids, however many they are."""
+        self._load({f"{kind}_deltas": partials.select(*ROLLUPS[kind].fieldNames()) for kind, partials in rows.items()})
+
+    def _write_deltas(self, flows: DataFrame) -> None:
+        """Write the partial sums of each batch into its folders.
 
         Rebalancing by batch keeps each batch's deltas in one file (split only
         when a batch is large), instead of one file per batch per task.
         """
-        for kind, partials in rows.items():
+        for kind, sums in PARTIALS.items():
+            partials = sums(flows, by_batch=True)
             self._write_partitions(partials.select(*ROLLUPS[kind].fieldNames()).hint("rebalance", "batch_id"), f"{kind}_deltas", ["batch_id"])
 
     def _base(self, kind: str, version: str) -> DataFrame:
@@ -373,8 +439,11 @@ class FlowStore:
     def partials(self, kind: str, state: dict, others_than: Ranges = ()) -> DataFrame:
         """The rollup's rows of each batch, without the batches ``others_than``."""
         cols = [f.name for f in ROLLUPS[kind].fields]
-        deltas = self.read_folder(f"{kind}_deltas", ROLLUPS[kind], [("batch_id", "long")]).select(*cols)
-        rows = self._current(f"{kind}_deltas", deltas, state)
+        name = f"{kind}_deltas"
+        deltas = self.read_folder(name, ROLLUPS[kind], [("batch_id", "long")]).select(*cols)
+        replaced = single(batch for _, batch in state["replaced"].get(name, []))
+        rows = self._with_loads(name, deltas.filter(~is_in(replaced)), ROLLUPS[kind], state, others_than=others_than)
+        rows = rows.filter(~is_in(state["hidden"][name]))
         base = state["partials"].get(kind)
         if base:
             kept = self._base(kind, base["version"]).select(*cols).filter(is_in(base["batches"]))
@@ -418,7 +487,7 @@ class FlowStore:
     def rollup_batches(self, kind: str, state: dict) -> Ranges:
         """All batches that a rollup counts."""
         base = state["partials"].get(kind, {"batches": []})
-        return joined(without(self.stored_batches(f"{kind}_deltas"), state["hidden"][f"{kind}_deltas"]), base["batches"])
+        return joined(without(self.stored_batches(f"{kind}_deltas", state), state["hidden"][f"{kind}_deltas"]), base["batches"])
 
     def write_merged(self, kind: str, merged: DataFrame) -> bool:
         """Let readers take ``merged``, with one row per key, in place of the rows of all batches stored so far.
@@ -454,8 +523,8 @@ class FlowStore:
             bad = classified.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason", "batch_id")
             self.write_rejects(bad)
             good = accepted(classified, ["ingested_at", "batch_id"])
-            self.append_flows(good)
-            self.write_rollup_deltas(good)
+            self._write_flows(good)
+            self._write_deltas(good)
             if ran_before:
                 good = good.withColumn("day", _folder_day())
                 self._record_rerun({name: bad if name == "rejects" else good for name in BATCH_TABLES}, ran_before)
