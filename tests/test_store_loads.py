@@ -61,6 +61,12 @@ def test_batches_stored_together_are_withdrawn_rerun_and_purged_one_by_one(spark
     assert rows == kept.count() == FlowStore(spark, store.root + "-new").flows().count()
 
 
+def test_rollups_of_many_batches_are_rebuilt_together(spark, store):
+    rebuilt = store_jobs.rebuild_rollups_from_flows(spark, store.root)
+    assert sorted(rebuilt.collect()) == sorted(rollups.talker_partials(_flows(spark)).collect())
+    assert store.talker_rollup().select("batch_id").distinct().count() == BATCHES and _files(store) < BATCHES / 4
+
+
 def test_a_load_replaces_what_the_store_held_of_its_batches(spark, store):
     store.append_flows(_flows(spark).filter("batch_id < 3 AND ts < '2026-04-02'"))
     assert store.flows().count() == 2 * BATCHES - 3 and store.batch_flows(1).count() == 1
